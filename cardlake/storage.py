@@ -153,21 +153,22 @@ class VersionedTable:
         pointer = self._pointer()
         return dict(pointer["state"]) if pointer else {}
 
-    def read(self, schema=None) -> DataFrame:
-        reader = self.spark.read
+    def read(self, schema=None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+        reader = self.spark.read.options(**(options or {}))
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.current_path())
+        return reader.format(fmt).load(self.current_path())
 
-    def commit(self, df: DataFrame, state: dict | None = None, partition_by=None) -> str:
+    def commit(self, df: DataFrame, state: dict | None = None, partition_by=None,
+               fmt: str = "parquet", options: dict | None = None) -> str:
         """Write ``df`` as the next version and switch the pointer to it."""
         pointer = self._pointer()
         version = (pointer["version"] + 1) if pointer else 1
         data_path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(data_path)
+        writer.format(fmt).save(data_path)
         merged = dict(pointer["state"]) if pointer else {}
         merged.update(state or {})
         self._publish(data_path, version, merged)
