@@ -53,22 +53,29 @@ def is_plain_contains(lowered_pattern: Column) -> Column:
 
 
 def ngrams(value: Column, n) -> Column:
-    """All substrings of ``n`` code points of ``value``; empty when shorter or null."""
-    n_col = n if isinstance(n, Column) else F.lit(n)
-    grams = F.transform(F.sequence(F.lit(1), F.length(value) - n_col + 1), lambda i: value.substr(i, n_col))
-    return F.when(F.length(value) >= n_col, grams).otherwise(F.array().cast("array<string>"))
+    """All substrings of ``n`` code points of ``value`` (overlapping); empty when shorter or null.
+
+    One regular-expression pass with a capturing lookahead finds every
+    window, so long values cost linear time.
+    """
+    if isinstance(n, Column):
+        regex = F.concat(F.lit("(?s)(?=(.{"), n.cast("string"), F.lit("}))"))
+    else:
+        regex = F.lit(f"(?s)(?=(.{{{n}}}))")
+    return F.coalesce(F.regexp_extract_all(value, regex, F.lit(1)), F.array().cast("array<string>"))
 
 
-def matches(value: Column, pattern: Column, plain: Column | None = None,
+def matches(lowered_value: Column, lowered_pattern: Column, plain: Column | None = None,
             literal: Column | None = None) -> Column:
-    """Case-insensitive LIKE of ``value`` against a rewritten pattern; null never matches.
+    """Case-insensitive match of a lower-cased value against a lower-cased pattern.
 
-    When the caller knows the pattern is a plain ``%literal%`` it can pass the
-    lower-cased literal, and the match becomes a substring test instead of a
-    regular expression compiled per row.
+    ``ILIKE`` is defined as ``LIKE`` over the lower-cased value and pattern,
+    so lowering each once and using ``LIKE`` gives the same answer. When the
+    pattern is a plain ``%literal%`` the match is a substring test instead of
+    a regular expression compiled per row. A null value never matches.
     """
-    like = F.coalesce(F.ilike(value, pattern), F.lit(False))
+    like = F.coalesce(F.like(lowered_value, lowered_pattern), F.lit(False))
     if plain is None:
         return like
-    contains = F.coalesce(F.lower(value).contains(literal), F.lit(False))
+    contains = F.coalesce(lowered_value.contains(literal), F.lit(False))
     return F.when(plain, contains).otherwise(like)

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake import storage
 from cardlake.functions.patterns import (contains_pattern, contains_pattern_text, is_plain_contains,
                                          literal_runs, matches, ngrams)
 
@@ -40,14 +41,14 @@ def search(df: DataFrame, term: str, columns: Sequence[str] = SEARCH_COLUMNS,
     return df.where(condition).select(*output)
 
 
-def _value_grams(columns: Sequence[str]) -> Column:
-    per_column = [ngrams(F.lower(F.col(c)), n) for c in columns for n in range(1, MAX_GRAM + 1)]
-    return F.array_distinct(F.flatten(F.array(*per_column)))
+def _lowered(c: str) -> str:
+    return f"_l_{c}"
 
 
-def gram_postings(df: DataFrame, key: str, columns: Sequence[str] = SEARCH_COLUMNS) -> DataFrame:
+def gram_postings(values: DataFrame, key: str, lowered_columns: Sequence[str]) -> DataFrame:
     """One row per (gram, key): the distinct 1- to 3-grams of the row's lower-cased values."""
-    return df.select(F.col(key), F.explode(_value_grams(columns)).alias("gram"))
+    grams = [ngrams(F.col(c), n) for c in lowered_columns for n in range(1, MAX_GRAM + 1)]
+    return values.select(F.col(key), F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"))
 
 
 def _prepare_terms(terms: DataFrame, term_col: str) -> DataFrame:
@@ -60,7 +61,7 @@ def _prepare_terms(terms: DataFrame, term_col: str) -> DataFrame:
                                                    lambda r: ngrams(r, n))))
     plain = is_plain_contains(lowered)
     return terms.select(
-        F.col(term_col).alias("term"), pattern.alias("pattern"), plain.alias("plain"),
+        F.col(term_col).alias("term"), lowered.alias("pattern"), plain.alias("plain"),
         F.when(plain, F.element_at(runs, 1)).alias("literal"),
         F.when(longest > 0, grams).alias("grams"))
 
@@ -76,9 +77,16 @@ def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
 
     ``terms`` holds distinct, non-null terms; ``key`` must identify rows of ``df``.
     Output columns: term, key, and ``matched_<column>`` for each searched column.
+    Values are lower-cased once per row and patterns once per term; a
+    case-insensitive LIKE is exactly a LIKE of the two lower-cased strings.
     """
-    prepared = _prepare_terms(terms.select(term_col).where(F.col(term_col).isNotNull()), term_col)
-    values = df.select(key, *columns)
+    spark = df.sparkSession
+    storage.shared_root(spark)
+    # The prepared terms feed size checks and two joins: materialize them once
+    # in the shared checkpoint folder instead of re-reading the log each time.
+    prepared = _prepare_terms(terms.select(term_col).where(F.col(term_col).isNotNull()), term_col).checkpoint()
+    lowered = [_lowered(c) for c in columns]
+    values = df.select(key, *[F.lower(F.col(c)).alias(_lowered(c)) for c in columns])
 
     indexed = prepared.where(F.col("grams").isNotNull())
     wildcard_only = prepared.where(F.col("grams").isNull()).select("term", "pattern", "plain", "literal")
@@ -86,7 +94,7 @@ def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
     term_info = ["term", "pattern", "plain", "literal"]
     term_grams = indexed.select(*term_info, F.explode("grams").alias("gram"))
     wanted = term_grams.select("gram").distinct()
-    postings = gram_postings(values, key, columns)
+    postings = gram_postings(values, key, lowered)
     if _small_enough(wanted):
         wanted = F.broadcast(wanted)
     frequency = (postings.join(wanted, "gram", "left_semi")
@@ -106,15 +114,15 @@ def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
     # Wildcard-only terms ('%', '__', ...) match nearly every row, so their
     # pairs are the answer itself; the join keeps only the matching ones.
     wildcard_hit = None
-    for c in columns:
-        hit = matches(F.col(c), F.col("pattern"))
+    for c in lowered:
+        hit = F.coalesce(F.like(F.col(c), F.col("pattern")), F.lit(False))
         wildcard_hit = hit if wildcard_hit is None else (wildcard_hit | hit)
     if _small_enough(wildcard_only, 10_000):
         wildcard_only = F.broadcast(wildcard_only)
     wildcard_pairs = values.join(wildcard_only, on=wildcard_hit, how="inner")
     pairs = candidates.unionByName(wildcard_pairs)
 
-    flags = [matches(F.col(c), F.col("pattern"), F.col("plain"), F.col("literal")).alias(f"matched_{c}")
+    flags = [matches(F.col(_lowered(c)), F.col("pattern"), F.col("plain"), F.col("literal")).alias(f"matched_{c}")
              for c in columns]
     checked = pairs.select("term", key, *flags)
     any_match = None

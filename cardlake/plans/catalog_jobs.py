@@ -13,7 +13,8 @@ from cardlake.operators import keys, normalize
 from cardlake.schema import CARD_RECORD_COLUMNS, SERVING_COLUMNS, SILVER_CARD_COLUMNS
 from cardlake.sources.tables import card_records, serving_cards
 
-_NOT_NULL_ID = F.col("id").isNotNull()
+def _not_null_id():
+    return F.col("id").isNotNull()
 
 
 # ---------------------------------------------------------------- silver tables
@@ -178,7 +179,7 @@ WHERE NOT EXISTS (SELECT 1 FROM card_records r WHERE r.id = s.card_id)
 
 def trace_card_across_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card: record rows, silver rows, presence in gold before, and whether publishing changes it."""
-    records = normalize.as_landed(card_records(spark, tables_dir)).where(_NOT_NULL_ID)
+    records = normalize.as_landed(card_records(spark, tables_dir)).where(_not_null_id())
     silver_cols = [F.col("id").alias("card_id") if c == "card_id" else F.col(c) for c in SILVER_CARD_COLUMNS]
     ranked = F.struct(*[F.col(c) for c in keys.RECENCY + keys.SERVING_VALUES])
     # Distinct silver rows with their record count and best ranking record,
@@ -235,7 +236,7 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "silver_legalities": normalize.silver_legalities(records),
         "silver_printings": normalize.silver_printings(records),
         "gold": serving_cards(spark, tables_dir).select("card_id")
-        .unionByName(records.where(_NOT_NULL_ID).select(F.col("id").alias("card_id"))).distinct(),
+        .unionByName(records.where(_not_null_id()).select(F.col("id").alias("card_id"))).distinct(),
     }
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("layer"), "rows")
               for name, df in tables.items()]
@@ -282,7 +283,7 @@ FROM card_records GROUP BY 1
 
 def card_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document per card: sorted distinct languages, legal formats and printing set codes."""
-    records = card_records(spark, tables_dir).where(_NOT_NULL_ID)
+    records = card_records(spark, tables_dir).where(_not_null_id())
 
     def tagged(kind: str, values):
         return F.transform(F.filter(values, lambda v: v.isNotNull()),
@@ -327,7 +328,7 @@ FROM ids LEFT JOIN l USING (id) LEFT JOIN f USING (id) LEFT JOIN s USING (id)
 
 def format_legality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cards per (format, legality) over all legalities elements."""
-    legal = normalize.silver_legalities(card_records(spark, tables_dir).where(_NOT_NULL_ID))
+    legal = normalize.silver_legalities(card_records(spark, tables_dir).where(_not_null_id()))
     return legal.groupBy("format", "legality").agg(F.countDistinct("card_id").alias("cards"))
 
 
@@ -339,7 +340,7 @@ FROM (SELECT id, unnest(legalities) AS l FROM card_records WHERE id IS NOT NULL)
 
 def translation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language: cards with a translation and their share of all cards."""
-    records = card_records(spark, tables_dir).where(_NOT_NULL_ID)
+    records = card_records(spark, tables_dir).where(_not_null_id())
     total = records.select(F.countDistinct("id"))
     pairs = (records.select("id", F.explode("foreign_names.language").alias("language"))
              .where(F.col("language").isNotNull()))
@@ -383,7 +384,7 @@ FROM card_records WHERE artist IS NOT NULL GROUP BY artist
 
 def rarity_mix_per_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct printings per (set code, rarity)."""
-    records = card_records(spark, tables_dir).where(_NOT_NULL_ID)
+    records = card_records(spark, tables_dir).where(_not_null_id())
     return records.groupBy("set", "rarity").agg(F.countDistinct("id").alias("cards"))
 
 
@@ -443,7 +444,7 @@ def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_id_rows"))
-    conflicting = (distinct_rows.where(_NOT_NULL_ID).groupBy("snapshot_day", "id").count()
+    conflicting = (distinct_rows.where(_not_null_id()).groupBy("snapshot_day", "id").count()
                    .where(F.col("count") > 1).groupBy("snapshot_day")
                    .agg(F.count(F.lit(1)).alias("conflicting_ids")))
     return per_day.join(conflicting, "snapshot_day", "left").select(
