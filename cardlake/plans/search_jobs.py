@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.patterns import contains_pattern_text
+from cardlake.operators.fuzzy import closest_names
 from cardlake.operators.ranking import top_k_per_group
 from cardlake.operators.search import distinct_terms, match_terms, search
 from cardlake.sources.tables import card_records, search_log, serving_cards
@@ -214,3 +215,10 @@ SELECT DISTINCT card_id, f.language AS language, f.name AS foreign_name FROM e
 WHERE f.name ILIKE regexp_replace('%STEIN%', '(\\[%_\\])|\\(.)', '\1\2', 'gs') ESCAPE '\'
    OR f.text ILIKE regexp_replace('%STEIN%', '(\\[%_\\])|\\(.)', '\1\2', 'gs') ESCAPE '\'
 """
+
+
+def did_you_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each logged term that finds nothing, the served names closest to it by edit distance."""
+    found = _term_matches(spark, tables_dir).select("term").distinct()
+    zero_hit = distinct_terms(search_log(spark, tables_dir)).join(found, "term", "left_anti")
+    return closest_names(zero_hit, serving_cards(spark, tables_dir).select("name"))
