@@ -42,10 +42,12 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
     """
     spark = terms.sparkSession
     storage.shared_root(spark)
-    catalog = (names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-               .select("name", F.lower("name").alias("lname")).withColumn("nlen", F.length("lname"))).checkpoint()
-    remaining = (terms.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull()).distinct()
-                 .select("term", F.lower("term").alias("lterm")).withColumn("tlen", F.length("lterm"))).checkpoint()
+    catalog = storage.materialize(
+        names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
+        .select("name", F.lower("name").alias("lname")).withColumn("nlen", F.length("lname")), "fuzzy-names")
+    remaining = storage.materialize(
+        terms.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull()).distinct()
+        .select("term", F.lower("term").alias("lterm")).withColumn("tlen", F.length("lterm")), "fuzzy-terms")
     found = []
     radius = 0
     while remaining.limit(1).count() > 0:
@@ -68,10 +70,12 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
                   .select("term", "name", F.levenshtein("lterm", "lname").alias("distance"))
                   .where(F.col("distance") <= radius).distinct())
         best = scored.groupBy("term").agg(F.min("distance").alias("best"))
-        winners = (scored.join(best, "term").where(F.col("distance") == F.col("best"))
-                   .select("term", "name", F.col("distance").cast("int").alias("distance"))).checkpoint()
+        winners = storage.materialize(
+            scored.join(best, "term").where(F.col("distance") == F.col("best"))
+            .select("term", "name", F.col("distance").cast("int").alias("distance")), "fuzzy-found")
         found.append(winners)
-        remaining = remaining.join(winners.select("term").distinct(), "term", "left_anti").checkpoint()
+        remaining = storage.materialize(
+            remaining.join(winners.select("term").distinct(), "term", "left_anti"), "fuzzy-remaining")
         radius = 1 if radius == 0 else radius * 2
     if not found:
         return spark.createDataFrame([], "term string, name string, distance int")

@@ -6,8 +6,8 @@ smallest label of its neighbourhood and then the label of its label (which
 halves label chains). All steps are joins and grouped ``min`` aggregates,
 which combine map-side, so a node with a huge degree costs no single task
 its whole neighbourhood. Rounds stop when no label changes; each round's
-labels are checkpointed to the shared folder, which cuts the lineage and
-lets a lost executor recompute at most one round.
+labels are written to the shared folder, which cuts the lineage and lets a
+lost executor recompute at most one round.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     storage.shared_root(spark)
     nodes = nodes.select("node").distinct()
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = (both.where(F.col("src") != F.col("dst")).distinct()
-             .join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
-             .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi")).checkpoint()
+    links = storage.materialize(
+        both.where(F.col("src") != F.col("dst")).distinct()
+        .join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
+        .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"), "graph-links")
     labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(MAX_ROUNDS):
         neighbour_labels = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(
@@ -42,7 +43,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = (proposed.join(proposed.select(F.col("node").alias("label"), F.col("label").alias("hop")),
                                 "label", "left")
                   .select("node", F.least(F.col("label"), F.coalesce("hop", F.col("label"))).alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = storage.materialize(jumped, "graph-labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped

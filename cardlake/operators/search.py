@@ -72,21 +72,28 @@ def _small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
-                columns: Sequence[str] = SEARCH_COLUMNS, term_col: str = "term") -> DataFrame:
+                columns: Sequence[str] = SEARCH_COLUMNS, term_col: str = "term",
+                carry: Sequence[str] = ()) -> DataFrame:
     """One row per (term, row of ``df``) that matches, with a flag per searched column.
 
     ``terms`` holds distinct, non-null terms; ``key`` must identify rows of ``df``.
-    Output columns: term, key, and ``matched_<column>`` for each searched column.
+    Output columns: term, key, the ``carry`` columns of the row, and
+    ``matched_<column>`` for each searched column.
     Values are lower-cased once per row and patterns once per term; a
     case-insensitive LIKE is exactly a LIKE of the two lower-cased strings.
     """
     spark = df.sparkSession
     storage.shared_root(spark)
-    # The prepared terms feed size checks and two joins: materialize them once
-    # in the shared checkpoint folder instead of re-reading the log each time.
-    prepared = _prepare_terms(terms.select(term_col).where(F.col(term_col).isNotNull()), term_col).checkpoint()
+    # The prepared terms feed size checks and two joins: write them once to
+    # the shared folder instead of re-reading the log each time.
+    prepared = storage.materialize(
+        _prepare_terms(terms.select(term_col).where(F.col(term_col).isNotNull()), term_col), "search-terms")
     lowered = [_lowered(c) for c in columns]
-    values = df.select(key, *[F.lower(F.col(c)).alias(_lowered(c)) for c in columns])
+    # Hash-partition the rows by key into the configured shuffle width: the
+    # n-gram extraction and the exact checks are CPU-heavy per row, and the
+    # final join on the key reuses this partitioning instead of shuffling again.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = df.select(key, *carry, *[F.lower(F.col(c)).alias(_lowered(c)) for c in columns]).repartition(width, key)
 
     indexed = prepared.where(F.col("grams").isNotNull())
     wildcard_only = prepared.where(F.col("grams").isNull()).select("term", "pattern", "plain", "literal")
@@ -94,7 +101,7 @@ def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
     term_info = ["term", "pattern", "plain", "literal"]
     term_grams = indexed.select(*term_info, F.explode("grams").alias("gram"))
     wanted = term_grams.select("gram").distinct()
-    postings = gram_postings(values, key, lowered)
+    postings = gram_postings(values.select(key, *lowered), key, lowered)
     if _small_enough(wanted):
         wanted = F.broadcast(wanted)
     frequency = (postings.join(wanted, "gram", "left_semi")
@@ -124,7 +131,7 @@ def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
 
     flags = [matches(F.col(_lowered(c)), F.col("pattern"), F.col("plain"), F.col("literal")).alias(f"matched_{c}")
              for c in columns]
-    checked = pairs.select("term", key, *flags)
+    checked = pairs.select("term", key, *carry, *flags)
     any_match = None
     for c in columns:
         any_match = F.col(f"matched_{c}") if any_match is None else (any_match | F.col(f"matched_{c}"))

@@ -31,7 +31,7 @@ def similar_cards_by_text(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     latest = keys.winners(card_records(spark, tables_dir), values=("text", "name"))
     docs = latest.where(F.col("text").isNotNull() & (F.length(F.trim("text")) > 0))
     storage.shared_root(spark)
-    # The vectors feed the LSH fit and three joins: checkpoint them once.
-    vectors = learn.embed_texts(docs).select("card_id", "unit", "vector").checkpoint()
+    # The vectors feed the LSH fit and three joins: write them once.
+    vectors = storage.materialize(learn.embed_texts(docs).select("card_id", "unit", "vector"), "card-vectors")
     near = learn.nearest_neighbours(vectors, "card_id", k=k)
     return near.select("card_id", "rank", F.col("neighbour").alias("neighbour_id"), "similarity")

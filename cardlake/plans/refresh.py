@@ -12,6 +12,7 @@ restart resumes at the first unfinished day and never applies a day twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,17 +73,25 @@ def publish_silver(spark: SparkSession, bronze: DataFrame, silver_root: str,
     or re-pointed to it; the database is created if absent.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    counts, locations = {}, {}
-    for name, build in normalize.SILVER_TABLES.items():
+
+    def write(name: str, build) -> tuple[str, int, str]:
         table, obs = _count(build(bronze), name)
         path = storage.VersionedTable(spark, f"{silver_root}/{name}").commit(table)
+        return name, obs.get["rows"], path
+
+    # The four tables are independent jobs over the same input; Spark runs
+    # jobs submitted from several threads side by side.
+    with ThreadPoolExecutor(max_workers=len(normalize.SILVER_TABLES)) as pool:
+        written = list(pool.map(lambda item: write(*item), normalize.SILVER_TABLES.items()))
+    counts, locations = {}, {}
+    for name, rows, path in written:
         qualified = f"`{database}`.`{name}`"
         if spark.catalog.tableExists(f"{database}.{name}"):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             spark.catalog.refreshTable(f"{database}.{name}")
         else:
             spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-        counts[name] = obs.get["rows"]
+        counts[name] = rows
         locations[name] = path
     return SilverResult(counts, locations)
 

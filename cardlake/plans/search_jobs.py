@@ -47,9 +47,9 @@ def _term_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_terms_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct logged term with each serving card it finds."""
-    cards = serving_cards(spark, tables_dir).select("card_id", "name", "image_url")
-    return _term_matches(spark, tables_dir).select("term", "card_id").join(cards, "card_id") \
-        .select("term", "card_id", "name", "image_url")
+    terms = distinct_terms(search_log(spark, tables_dir))
+    matches = match_terms(serving_cards(spark, tables_dir), terms, carry=("name", "image_url"))
+    return matches.select("term", "card_id", "name", "image_url")
 
 
 # Distinct logged terms joined to every serving card they match.

@@ -178,3 +178,15 @@ class VersionedTable:
         mkdirs(self.spark, self.root)
         write_text(self.spark, f"{self.root}/{self.POINTER}",
                    json.dumps({"path": data_path, "version": version, "state": state}))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes nothing before this point)
+    and computes the input a single time, unlike an RDD checkpoint of an
+    unpersisted plan.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
