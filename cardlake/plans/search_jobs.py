@@ -103,7 +103,8 @@ WHERE matched_name OR matched_text OR matched_artist
 
 
 def _term_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests = unique_requests(search_log(spark, tables_dir)).where(~_is_blank())
+    # Copies of a request share its term, so blank lines can go before the dedup shuffle.
+    requests = unique_requests(search_log(spark, tables_dir).where(~_is_blank()))
     return requests.groupBy("term").agg(F.count(F.lit(1)).alias("requests"),
                                         F.min("requested_at").alias("first_requested_at"))
 
@@ -177,7 +178,7 @@ FROM req GROUP BY day
 
 def top_search_terms_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most requested terms of each UTC day, ties broken by term."""
-    requests = unique_requests(search_log(spark, tables_dir)).where(~_is_blank())
+    requests = unique_requests(search_log(spark, tables_dir).where(~_is_blank()))
     counts = (requests.groupBy(F.to_date("requested_at").alias("day"), "term")
               .agg(F.count(F.lit(1)).alias("requests")))
     ranked = top_k_per_group(counts, ["day"], [F.col("requests").desc(), F.col("term").asc()], k,

@@ -49,8 +49,8 @@ def heavy_hitter_terms(spark: SparkSession, tables_dir: str, share: float = 0.01
     term costs one partial count per task; the reported counts are exact,
     which is within any stated estimation error.
     """
-    requests = unique_requests(search_log(spark, tables_dir)).where(
-        F.col("term").isNotNull() & (F.length("term") > 0))
+    requests = unique_requests(search_log(spark, tables_dir).where(
+        F.col("term").isNotNull() & (F.length("term") > 0)))
     counts = requests.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     total = requests.select(F.count(F.lit(1)))
     return counts.where(F.col("n") >= F.lit(share) * total.scalar()).select(

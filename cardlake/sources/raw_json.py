@@ -48,9 +48,9 @@ def read_raw_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> D
 
 
 def write_raw_by_day(spark: SparkSession, records: DataFrame, root: str, day_col: str = "snapshot_day") -> None:
-    """Write one snapshot per day in one job, then switch each day's pointer.
+    """Write one snapshot per day in one job, then make each day's folder its current version.
 
-    A day's previous snapshot stays readable until the whole new write has
+    A day's previous snapshot stays current until the whole new write has
     succeeded; days absent from ``records`` keep their snapshot.
     """
     staging = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
@@ -58,13 +58,13 @@ def write_raw_by_day(spark: SparkSession, records: DataFrame, root: str, day_col
      .options(**WRITE_OPTIONS).partitionBy("_day").json(staging))
     for name in storage.list_names(spark, staging):
         if name.startswith("_day="):
-            storage.write_text(spark, f"{root.rstrip('/')}/_days/{name[5:]}", f"{staging}/{name}")
+            storage.VersionedTable(spark, f"{root.rstrip('/')}/days/{name[5:]}").point_to(f"{staging}/{name}")
 
 
 def read_raw(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The current snapshot of every day under ``root``."""
-    days = storage.list_names(spark, f"{root.rstrip('/')}/_days")
-    paths = [storage.read_text(spark, f"{root.rstrip('/')}/_days/{d}") for d in days if not d.startswith(".")]
+    days = storage.list_names(spark, f"{root.rstrip('/')}/days")
+    paths = [storage.VersionedTable(spark, f"{root.rstrip('/')}/days/{d}").current_path() for d in days]
     if not paths:
         return spark.createDataFrame([], schema)
     return read_raw_path(spark, paths, schema)

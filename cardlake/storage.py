@@ -62,8 +62,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     _fs(spark, path).mkdirs(_path(spark, path))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a hidden file, then rename it."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> bool:
+    """Create a small text file atomically: write a hidden file, then rename it into place.
+
+    Without ``replace`` the rename fails when ``path`` already exists, and
+    False is returned: two writers can never both create the same file.
+    """
     fs = _fs(spark, path)
     target = _path(spark, path)
     staging = _path(spark, f"{target.getParent().toString()}/._{target.getName()}.{uuid.uuid4().hex}")
@@ -72,12 +76,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if fs.exists(target):
-        # Object stores and HDFS both replace on rename only after a delete;
-        # readers that race this window retry on a missing pointer.
+    if replace and fs.exists(target):
         fs.delete(target, False)
-    if not fs.rename(staging, target):
-        raise OSError(f"could not publish {path}")
+    if fs.exists(target) or not fs.rename(staging, target):
+        fs.delete(staging, False)
+        return False
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -116,28 +120,35 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 class VersionedTable:
-    """A Parquet table whose current version is named by one pointer file.
-
-    Each commit writes a complete new version folder and then replaces the
-    pointer. Readers always see either the old or the new version, a failed
-    job leaves the pointer untouched, and the first version may be any
-    existing Parquet path (for instance a stored serving table), so nothing
-    is copied up front. The pointer also carries a small ``state`` mapping
+    """A table whose versions are listed in an append-only log of small files.
+
+    Each commit writes a complete new data folder, then creates the next
+    numbered log entry (``_versions/00000007.json``) naming that folder.
+    Creating a file under a new name is atomic, so readers always see a
+    whole version, a failed or stopped job leaves the last version current,
+    and nothing is ever overwritten or deleted. A version may point at any
+    existing path (for instance a stored serving table), so nothing is
+    copied up front. Each entry also carries a small ``state`` mapping
     committed together with the data (for example the last applied day).
     """
 
-    POINTER = "_CURRENT"
+    LOG = "_versions"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _entries(self) -> list[str]:
+        return [n for n in list_names(self.spark, f"{self.root}/{self.LOG}") if n.endswith(".json")]
+
     def _pointer(self) -> dict | None:
-        text = read_text(self.spark, f"{self.root}/{self.POINTER}")
-        return json.loads(text) if text else None
+        entries = self._entries()
+        if not entries:
+            return None
+        return json.loads(read_text(self.spark, f"{self.root}/{self.LOG}/{entries[-1]}"))
 
     def initialized(self) -> bool:
-        return self._pointer() is not None
+        return bool(self._entries())
 
     def initialize(self, data_path: str, state: dict | None = None) -> None:
         if not self.initialized():
@@ -159,12 +170,20 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.format(fmt).load(self.current_path())
 
+    def point_to(self, data_path: str, state: dict | None = None) -> None:
+        """Make an already written folder the next version."""
+        pointer = self._pointer()
+        version = (pointer["version"] + 1) if pointer else 0
+        merged = dict(pointer["state"]) if pointer else {}
+        merged.update(state or {})
+        self._publish(data_path, version, merged)
+
     def commit(self, df: DataFrame, state: dict | None = None, partition_by=None,
                fmt: str = "parquet", options: dict | None = None) -> str:
-        """Write ``df`` as the next version and switch the pointer to it."""
+        """Write ``df`` as the next version and make it current."""
         pointer = self._pointer()
         version = (pointer["version"] + 1) if pointer else 1
-        data_path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        data_path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -175,9 +194,10 @@ class VersionedTable:
         return data_path
 
     def _publish(self, data_path: str, version: int, state: dict) -> None:
-        mkdirs(self.spark, self.root)
-        write_text(self.spark, f"{self.root}/{self.POINTER}",
-                   json.dumps({"path": data_path, "version": version, "state": state}))
+        mkdirs(self.spark, f"{self.root}/{self.LOG}")
+        entry = json.dumps({"path": data_path, "version": version, "state": state})
+        if not write_text(self.spark, f"{self.root}/{self.LOG}/{version:08d}.json", entry):
+            raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -91,3 +91,21 @@ def test_hot_gram_is_exact(spark):
     got = match_terms(df, terms).groupBy("term").agg(F.count("*").alias("n")).collect()
     counts = {r.term: r.n for r in got}
     assert counts == {"red": 300, "card 1%": sum(1 for i in range(300) if str(i).startswith("1")), "blu": 1}
+
+
+def test_random_terms_and_values_match_reference(spark):
+    import random
+    rng = random.Random(11)
+    alphabet = ["a", "B", "é", "%", "_", "\\", " ", "\n", "x", "Ё"]
+
+    def word(lo, hi):
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(lo, hi)))
+
+    rows = [(f"k{i}", word(0, 8), word(0, 12) if i % 3 else None, word(1, 6)) for i in range(150)]
+    df = spark.createDataFrame([(k, n, t, a, None) for k, n, t, a in rows],
+                               "card_id string, name string, text string, artist string, image_url string")
+    terms = sorted({word(1, 4) for _ in range(120)})
+    got = {(r.term, r.card_id) for r in
+           match_terms(df, spark.createDataFrame([(t,) for t in terms], "term string")).collect()}
+    expected = {(t, k) for t in terms for k, n, tx, a in rows if any(like_matches(v, t) for v in (n, tx, a))}
+    assert got == expected
