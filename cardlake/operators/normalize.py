@@ -28,6 +28,18 @@ def as_landed(records: DataFrame, partition_col: str = "set_name") -> DataFrame:
     return records.withColumn(partition_col, null_if_empty(partition_col))
 
 
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Columns of ``schema`` in its order and types: missing ones null, others dropped.
+
+    Nested structs are cast to the schema's struct types, which fills
+    missing nested fields with null only when the input already has them;
+    give raw JSON its schema at read time instead (see ``sources.api``).
+    """
+    present = set(df.columns)
+    return df.select(*[(F.col(f.name).cast(f.dataType) if f.name in present
+                        else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
 def deduplicate(df: DataFrame) -> DataFrame:
     """Distinct whole rows, nested columns included (hash aggregate with map-side combine)."""
     return df.dropDuplicates()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cardlake import storage
 from cardlake.operators import keys, normalize
 from cardlake.schema import CARD_RECORD_COLUMNS, CARD_RECORD_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
+from cardlake.sources import api, raw_json
 
 
 def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -28,6 +29,14 @@ def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def spread(df: DataFrame, n: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Spread rows before a write: round-robin into ``n`` partitions, or a
+    rebalance on ``by`` that adaptive execution sizes and splits when skewed."""
+    if n is not None:
+        return df.repartition(n, *by) if by else df.repartition(n)
+    return df.hint("rebalance", *by)
+
+
 def land_bronze(spark: SparkSession, records: DataFrame, bronze_root: str,
                 partition_cols: tuple[str, ...] = ("set_name",)) -> int:
     """Replace the bronze layer with ``records``, one folder per partition value.
@@ -38,7 +47,7 @@ def land_bronze(spark: SparkSession, records: DataFrame, bronze_root: str,
     """
     landed, obs = _count(normalize.as_landed(records), "bronze")
     storage.VersionedTable(spark, bronze_root).commit(
-        landed.hint("rebalance", *partition_cols), partition_by=list(partition_cols))
+        spread(landed, by=partition_cols), partition_by=list(partition_cols))
     return obs.get["rows"]
 
 
@@ -96,6 +105,11 @@ def publish_silver(spark: SparkSession, bronze: DataFrame, silver_root: str,
     return SilverResult(counts, locations)
 
 
+def read_silver(spark: SparkSession, silver_root: str, name: str) -> DataFrame:
+    """One silver table by its location, without going through the catalog."""
+    return storage.VersionedTable(spark, f"{silver_root}/{name}").read()
+
+
 def write_quarantine(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the records that have no key, all columns unchanged."""
     keys.quarantine(records).write.mode(mode).parquet(path)
@@ -159,3 +173,27 @@ def daily_refresh(spark: SparkSession, records: DataFrame, serving_path: str, ro
         publish_gold(spark, bronze.where(F.col("id").isNotNull()), gold_root,
                      state={"last_day": day.isoformat()})
     return read_gold(spark, gold_root)
+
+
+def records_from_pages(pages: DataFrame) -> DataFrame:
+    """Fetched records (the card_records layout) from raw API responses.
+
+    Each record takes the snapshot day, fetch time and page number of the
+    response it came from; unusable and superseded responses give none.
+    """
+    usable = api.counted_pages(api.classify_pages(pages))
+    elements = usable.select("snapshot_day", "page_no", "fetched_at", F.explode("elements").alias("element"))
+    parsed = api.conform_elements(elements, keep=("snapshot_day", "fetched_at", "page_no"))
+    return parsed.withColumnRenamed("page_no", "page").select(*CARD_RECORD_COLUMNS)
+
+
+def refresh_from_pages(spark: SparkSession, pages: DataFrame, serving_path: str, root: str) -> DataFrame:
+    """The whole refresh from API responses: raw JSON per day, then the daily refresh into gold.
+
+    Raw snapshots are written first and the refresh reads them back, so the
+    layers downstream see exactly what was landed.
+    """
+    raw_root = f"{root}/raw"
+    raw_json.write_raw_by_day(spark, records_from_pages(pages), raw_root)
+    landed = raw_json.read_raw(spark, raw_root, CARD_RECORD_SCHEMA)
+    return daily_refresh(spark, landed, serving_path, root)

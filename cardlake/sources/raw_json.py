@@ -28,13 +28,20 @@ def write_raw(df: DataFrame, path: str) -> None:
     nan_to_null(df).write.mode("errorifexists").options(**WRITE_OPTIONS).json(path)
 
 
-def read_raw_path(spark: SparkSession, path, schema: T.StructType, multiline: bool = False) -> DataFrame:
-    """Read JSON records with a fixed schema; any unreadable record fails the read.
+def read_raw_path(spark: SparkSession, path, schema: T.StructType | None = None,
+                  multiline: bool = False) -> DataFrame:
+    """Read JSON records; any unreadable record fails the read.
 
+    With a ``schema`` the reader skips inference; without one Spark infers
+    the schema in an extra pass (names sorted, integers and fractions widened
+    to double, other mixtures to string, all-null fields to string).
     ``multiline`` reads files that each hold one JSON array (one task per file).
     """
     options = dict(READ_OPTIONS, multiLine=str(multiline).lower())
-    return spark.read.schema(schema).options(**options).json(path)
+    reader = spark.read.options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
 
 
 def write_raw_snapshot(spark: SparkSession, df: DataFrame, root: str) -> str:
