@@ -89,11 +89,13 @@ def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
     prepared = storage.materialize(
         _prepare_terms(terms.select(term_col).where(F.col(term_col).isNotNull()), term_col), "search-terms")
     lowered = [_lowered(c) for c in columns]
-    # Hash-partition the rows by key into the configured shuffle width: the
-    # n-gram extraction and the exact checks are CPU-heavy per row, and the
-    # final join on the key reuses this partitioning instead of shuffling again.
+    # The lower-cased values feed the index, its statistics and the final
+    # check: write them once, spread over the configured shuffle width so the
+    # CPU-heavy n-gram extraction runs on every core even for a small input.
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = df.select(key, *carry, *[F.lower(F.col(c)).alias(_lowered(c)) for c in columns]).repartition(width, key)
+    values = storage.materialize(
+        df.select(key, *carry, *[F.lower(F.col(c)).alias(_lowered(c)) for c in columns]).repartition(width, key),
+        "search-values")
 
     indexed = prepared.where(F.col("grams").isNotNull())
     wildcard_only = prepared.where(F.col("grams").isNull()).select("term", "pattern", "plain", "literal")

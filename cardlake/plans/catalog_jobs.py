@@ -136,16 +136,6 @@ winners AS (
 
 LATEST_PER_KEY_SQL = "WITH " + _WINNERS_SQL + " SELECT * FROM winners"
 
-_UPSERTED_SQL = "WITH " + _WINNERS_SQL + """
-SELECT coalesce(w.card_id, s.card_id) AS card_id,
-       CASE WHEN w.card_id IS NOT NULL THEN w.name ELSE s.name END AS name,
-       CASE WHEN w.card_id IS NOT NULL THEN w.text ELSE s.text END AS text,
-       CASE WHEN w.card_id IS NOT NULL THEN w.artist ELSE s.artist END AS artist,
-       CASE WHEN w.card_id IS NOT NULL THEN w.image_url ELSE s.image_url END AS image_url
-FROM serving_cards s FULL OUTER JOIN winners w ON s.card_id = w.card_id
-"""
-
-
 def upsert_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the serving upsert would do: inserted, updated, unchanged, untouched, quarantined."""
     return keys.upsert_metrics(serving_cards(spark, tables_dir), card_records(spark, tables_dir))

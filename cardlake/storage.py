@@ -178,19 +178,20 @@ class VersionedTable:
         merged.update(state or {})
         self._publish(data_path, version, merged)
 
-    def commit(self, df: DataFrame, state: dict | None = None, partition_by=None,
-               fmt: str = "parquet", options: dict | None = None) -> str:
-        """Write ``df`` as the next version and make it current."""
-        pointer = self._pointer()
-        version = (pointer["version"] + 1) if pointer else 1
-        data_path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+    def stage(self, df: DataFrame, partition_by=None, fmt: str = "parquet", options: dict | None = None) -> str:
+        """Write ``df`` into a new data folder of this table without making it current."""
+        data_path = f"{self.root}/data-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.format(fmt).save(data_path)
-        merged = dict(pointer["state"]) if pointer else {}
-        merged.update(state or {})
-        self._publish(data_path, version, merged)
+        return data_path
+
+    def commit(self, df: DataFrame, state: dict | None = None, partition_by=None,
+               fmt: str = "parquet", options: dict | None = None) -> str:
+        """Write ``df`` as the next version and make it current."""
+        data_path = self.stage(df, partition_by, fmt, options)
+        self.point_to(data_path, state)
         return data_path
 
     def _publish(self, data_path: str, version: int, state: dict) -> None:
