@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import storage
-from cardlake.operators.search import _small_enough, match_terms
+from cardlake.operators.search import WILDCARD_BROADCAST_LIMIT, TermIndex
 
 
 def _pieces(text: Column, length: Column, parts: int) -> Column:
@@ -48,20 +48,25 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
     remaining = storage.materialize(
         terms.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull()).distinct()
         .select("term", F.lower("term").alias("lterm")).withColumn("tlen", F.length("lterm")), "fuzzy-terms")
+    index = TermIndex(catalog.select("name", "lname"), key="name", columns=("lname",))
     found = []
     radius = 0
-    while remaining.limit(1).count() > 0:
+    while True:
         parts = radius + 1
+        sizes = remaining.agg(F.count(F.lit(1)).alias("left"),
+                              F.count(F.when(F.col("tlen") < parts, 1)).alias("short")).first()
+        if sizes["left"] == 0:
+            break
         with_pieces = remaining.select("term", "lterm", "tlen",
                                        F.explode(_pieces(F.col("lterm"), F.col("tlen"), parts)).alias("piece"))
         pieces = with_pieces.where(F.length("piece") > 0).select(_escape_like(F.col("piece")).alias("p")).distinct()
-        hits = match_terms(catalog.select("name", "lname"), pieces, key="name", columns=("lname",), term_col="p")
+        hits = index.match(pieces, term_col="p")
         by_piece = (with_pieces.where(F.length("piece") > 0).select("term", "lterm", "tlen",
                                                                      _escape_like(F.col("piece")).alias("p"))
                     .join(hits.select(F.col("term").alias("p"), "name"), "p").select("term", "lterm", "tlen", "name").distinct()
                     .join(catalog, "name"))
         short = remaining.where(F.col("tlen") < parts)
-        if _small_enough(short, 10_000):
+        if sizes["short"] <= WILDCARD_BROADCAST_LIMIT:
             short = F.broadcast(short)
         everything = short.join(catalog, F.col("nlen") <= F.col("tlen") + radius).select(
             "term", "lterm", "tlen", "name", "lname", "nlen")

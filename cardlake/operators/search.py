@@ -28,6 +28,8 @@ MAX_GRAM = 3
 # Largest number of rows broadcast to every executor by the batch search;
 # above it the join shuffles both sides instead.
 BROADCAST_ROW_LIMIT = 200_000
+# Wildcard-only terms are compared with every row, so fewer of them are broadcast.
+WILDCARD_BROADCAST_LIMIT = 10_000
 
 
 def search(df: DataFrame, term: str, columns: Sequence[str] = SEARCH_COLUMNS,
@@ -66,9 +68,84 @@ def _prepare_terms(terms: DataFrame, term_col: str) -> DataFrame:
         F.when(longest > 0, grams).alias("grams"))
 
 
-def _small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Count-based size check that guards every broadcast of data-sized inputs."""
-    return df.limit(limit + 1).count() <= limit
+class TermIndex:
+    """The searchable values of a table, lower-cased once, for any number of term batches.
+
+    ``key`` must identify rows; ``carry`` columns are returned with matches.
+    """
+
+    def __init__(self, df: DataFrame, key: str = "card_id", columns: Sequence[str] = SEARCH_COLUMNS,
+                 carry: Sequence[str] = ()):
+        spark = df.sparkSession
+        storage.shared_root(spark)
+        self.key, self.columns, self.carry = key, tuple(columns), tuple(carry)
+        # The lower-cased values feed the index, its statistics and the final
+        # check: write them once, spread over the configured shuffle width so
+        # the CPU-heavy n-gram extraction runs on every core even for a small input.
+        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        lowered = [F.lower(F.col(c)).alias(_lowered(c)) for c in self.columns]
+        self.values = storage.materialize(
+            df.select(key, *self.carry, *lowered).repartition(width, key), "search-values")
+
+    def match(self, terms: DataFrame, term_col: str = "term") -> DataFrame:
+        """One row per (term, row) that matches: term, key, carry columns, ``matched_<column>`` flags.
+
+        ``terms`` holds distinct, non-null terms.
+        """
+        key, columns, carry, values = self.key, self.columns, self.carry, self.values
+        # The prepared terms feed size checks and two joins: write them once to
+        # the shared folder instead of re-reading the log each time.
+        prepared = storage.materialize(
+            _prepare_terms(terms.select(term_col).where(F.col(term_col).isNotNull()), term_col), "search-terms")
+        lowered = [_lowered(c) for c in columns]
+        indexed = prepared.where(F.col("grams").isNotNull())
+        wildcard_only = prepared.where(F.col("grams").isNull()).select("term", "pattern", "plain", "literal")
+
+        # One pass over the written terms gives every size the broadcasts need:
+        # term count, wildcard-only count, and total grams (which bounds the
+        # distinct grams wanted from the index).
+        sizes = prepared.agg(F.count(F.lit(1)).alias("terms"),
+                             F.count(F.when(F.col("grams").isNull(), 1)).alias("wild"),
+                             F.coalesce(F.sum(F.size("grams")), F.lit(0)).alias("grams")).first()
+
+        term_info = ["term", "pattern", "plain", "literal"]
+        term_grams = indexed.select(*term_info, F.explode("grams").alias("gram"))
+        wanted = term_grams.select("gram").distinct()
+        postings = gram_postings(values.select(key, *lowered), key, lowered)
+        if sizes["grams"] <= BROADCAST_ROW_LIMIT:
+            wanted = F.broadcast(wanted)
+        frequency = (postings.join(wanted, "gram", "left_semi")
+                     .groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
+        # The rarest gram of each term bounds its candidates; a gram absent from
+        # the index (df 0) means the term cannot match anything.
+        rarest = (term_grams.join(frequency, "gram", "left")
+                  .select(*term_info, F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram").alias("g"))
+                  .groupBy(*term_info).agg(F.min("g").alias("g"))
+                  .where(F.col("g.df") > 0)
+                  .select(*term_info, F.col("g.gram").alias("gram")))
+        if sizes["terms"] <= BROADCAST_ROW_LIMIT:
+            # At most one row per term, so the term count bounds its size.
+            rarest = F.broadcast(rarest)
+        candidates = rarest.join(postings, "gram").drop("gram").join(values, key)
+
+        # Wildcard-only terms ('%', '__', ...) match nearly every row, so their
+        # pairs are the answer itself; the join keeps only the matching ones.
+        wildcard_hit = None
+        for c in lowered:
+            hit = F.coalesce(F.like(F.col(c), F.col("pattern")), F.lit(False))
+            wildcard_hit = hit if wildcard_hit is None else (wildcard_hit | hit)
+        if sizes["wild"] <= WILDCARD_BROADCAST_LIMIT:
+            wildcard_only = F.broadcast(wildcard_only)
+        wildcard_pairs = values.join(wildcard_only, on=wildcard_hit, how="inner")
+        pairs = candidates.unionByName(wildcard_pairs)
+
+        flags = [matches(F.col(_lowered(c)), F.col("pattern"), F.col("plain"), F.col("literal"))
+                 .alias(f"matched_{c}") for c in columns]
+        checked = pairs.select("term", key, *carry, *flags)
+        any_match = None
+        for c in columns:
+            any_match = F.col(f"matched_{c}") if any_match is None else (any_match | F.col(f"matched_{c}"))
+        return checked.where(any_match)
 
 
 def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
@@ -79,65 +156,8 @@ def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
     ``terms`` holds distinct, non-null terms; ``key`` must identify rows of ``df``.
     Output columns: term, key, the ``carry`` columns of the row, and
     ``matched_<column>`` for each searched column.
-    Values are lower-cased once per row and patterns once per term; a
-    case-insensitive LIKE is exactly a LIKE of the two lower-cased strings.
     """
-    spark = df.sparkSession
-    storage.shared_root(spark)
-    # The prepared terms feed size checks and two joins: write them once to
-    # the shared folder instead of re-reading the log each time.
-    prepared = storage.materialize(
-        _prepare_terms(terms.select(term_col).where(F.col(term_col).isNotNull()), term_col), "search-terms")
-    lowered = [_lowered(c) for c in columns]
-    # The lower-cased values feed the index, its statistics and the final
-    # check: write them once, spread over the configured shuffle width so the
-    # CPU-heavy n-gram extraction runs on every core even for a small input.
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    values = storage.materialize(
-        df.select(key, *carry, *[F.lower(F.col(c)).alias(_lowered(c)) for c in columns]).repartition(width, key),
-        "search-values")
-
-    indexed = prepared.where(F.col("grams").isNotNull())
-    wildcard_only = prepared.where(F.col("grams").isNull()).select("term", "pattern", "plain", "literal")
-
-    term_info = ["term", "pattern", "plain", "literal"]
-    term_grams = indexed.select(*term_info, F.explode("grams").alias("gram"))
-    wanted = term_grams.select("gram").distinct()
-    postings = gram_postings(values.select(key, *lowered), key, lowered)
-    if _small_enough(wanted):
-        wanted = F.broadcast(wanted)
-    frequency = (postings.join(wanted, "gram", "left_semi")
-                 .groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
-    # The rarest gram of each term bounds its candidates; a gram absent from
-    # the index (df 0) means the term cannot match anything.
-    rarest = (term_grams.join(frequency, "gram", "left")
-              .select(*term_info, F.struct(F.coalesce("df", F.lit(0)).alias("df"), "gram").alias("g"))
-              .groupBy(*term_info).agg(F.min("g").alias("g"))
-              .where(F.col("g.df") > 0)
-              .select(*term_info, F.col("g.gram").alias("gram")))
-    if _small_enough(prepared):
-        # At most one row per term, so the term count bounds its size.
-        rarest = F.broadcast(rarest)
-    candidates = rarest.join(postings, "gram").drop("gram").join(values, key)
-
-    # Wildcard-only terms ('%', '__', ...) match nearly every row, so their
-    # pairs are the answer itself; the join keeps only the matching ones.
-    wildcard_hit = None
-    for c in lowered:
-        hit = F.coalesce(F.like(F.col(c), F.col("pattern")), F.lit(False))
-        wildcard_hit = hit if wildcard_hit is None else (wildcard_hit | hit)
-    if _small_enough(wildcard_only, 10_000):
-        wildcard_only = F.broadcast(wildcard_only)
-    wildcard_pairs = values.join(wildcard_only, on=wildcard_hit, how="inner")
-    pairs = candidates.unionByName(wildcard_pairs)
-
-    flags = [matches(F.col(_lowered(c)), F.col("pattern"), F.col("plain"), F.col("literal")).alias(f"matched_{c}")
-             for c in columns]
-    checked = pairs.select("term", key, *carry, *flags)
-    any_match = None
-    for c in columns:
-        any_match = F.col(f"matched_{c}") if any_match is None else (any_match | F.col(f"matched_{c}"))
-    return checked.where(any_match)
+    return TermIndex(df, key, columns, carry).match(terms, term_col)
 
 
 def distinct_terms(log: DataFrame, term_col: str = "term") -> DataFrame:

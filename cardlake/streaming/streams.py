@@ -10,6 +10,7 @@ with ``availableNow`` and read their sink afterwards.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,33 +88,92 @@ def _merge_gold(current: DataFrame, incoming: DataFrame) -> DataFrame:
                        *[F.col(f"w.{c}").alias(c) for c in keys.RECENCY])
 
 
+GOLD_BUCKETS = 64
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+class BucketedGold:
+    """Gold kept as hash buckets of card_id, listed in a manifest committed per batch.
+
+    A batch rewrites only the buckets its keys fall into; the manifest in the
+    version log maps each bucket to its current folder, so untouched buckets
+    are neither read nor copied. Choose ``buckets`` so that one bucket holds
+    on the order of a million keys.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = GOLD_BUCKETS):
+        self.spark, self.root, self.buckets = spark, root, buckets
+        self.log = storage.VersionedTable(spark, f"{root}/manifest")
+
+    def initialize(self, serving_path: str) -> None:
+        if self.log.initialized():
+            return
+        start = f"{self.root}/initial-{uuid.uuid4().hex[:8]}"
+        initial = (self.spark.read.schema(GOLD_STATE_SCHEMA).parquet(serving_path).select(*GOLD_RANKED_COLUMNS)
+                   .withColumn("bucket", _bucket("card_id", self.buckets)))
+        initial.write.partitionBy("bucket").parquet(start)
+        manifest = {name[len("bucket="):]: f"{start}/{name}"
+                    for name in storage.list_names(self.spark, start) if name.startswith("bucket=")}
+        self.log.initialize(start, state={"batch": -1, "buckets": manifest})
+
+    def batch(self) -> int:
+        return self.log.state().get("batch", -1)
+
+    def read(self, buckets: list[str] | None = None) -> DataFrame:
+        manifest = self.log.state()["buckets"]
+        paths = [manifest[b] for b in (buckets if buckets is not None else manifest) if b in manifest]
+        if not paths:
+            return self.spark.createDataFrame([], GOLD_STATE_SCHEMA)
+        return self.spark.read.schema(GOLD_STATE_SCHEMA).parquet(*paths).select(*GOLD_RANKED_COLUMNS)
+
+    def apply(self, incoming: DataFrame, batch_id: int) -> None:
+        """Merge one batch's winners into the buckets they touch and commit the new manifest."""
+        keyed = incoming.withColumn("bucket", _bucket("card_id", self.buckets))
+        touched = [str(r[0]) for r in keyed.select("bucket").distinct().collect()]
+        out = f"{self.root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        merged = _merge_gold(self.read(touched), incoming)
+        merged.withColumn("bucket", _bucket("card_id", self.buckets)).write.partitionBy("bucket").parquet(out)
+        manifest = dict(self.log.state()["buckets"])
+        for name in storage.list_names(self.spark, out):
+            if name.startswith("bucket="):
+                manifest[name[len("bucket="):]] = f"{out}/{name}"
+        self.log.point_to(out, state={"batch": batch_id, "buckets": manifest})
+
+
 def gold_upsert_stream(records: DataFrame, run: StreamRun, serving_path: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, buckets: int = GOLD_BUCKETS) -> StreamingQuery:
     """Upsert each batch's winners into gold; the newest record wins whatever the arrival order.
 
     Gold keeps each key's ranking columns, so a record arriving late never
-    overwrites a newer one. Each batch commits a new gold version together
-    with its batch id; a replayed batch finds its id committed and is skipped.
-    Rows without an id are written to a per-batch quarantine folder.
+    overwrites a newer one. Each batch rewrites only the gold buckets its keys
+    fall into and commits the new bucket manifest together with its batch id;
+    a replayed batch finds its id committed and is skipped. Rows without an id
+    are written to a per-batch quarantine folder.
     """
     spark = records.sparkSession
-    gold = storage.VersionedTable(spark, run.path("gold"))
-    gold.initialize(serving_path, state={"batch": -1})
+    gold = BucketedGold(spark, run.path("gold"), buckets)
+    gold.initialize(serving_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= gold.state().get("batch", -1):
+        if batch_id <= gold.batch():
             return
-        keys.quarantine(batch).write.mode("overwrite").parquet(run.path(f"quarantine/batch={batch_id}"))
-        incoming = keys.winners(batch, keep_order=True).select(*GOLD_RANKED_COLUMNS)
-        current = gold.read(GOLD_STATE_SCHEMA).select(*GOLD_RANKED_COLUMNS)
-        gold.commit(_merge_gold(current, incoming), state={"batch": batch_id})
+        # The batch feeds the quarantine and the merge; keep it for the call only.
+        batch.persist()
+        try:
+            keys.quarantine(batch).write.mode("overwrite").parquet(run.path(f"quarantine/batch={batch_id}"))
+            gold.apply(keys.winners(batch, keep_order=True).select(*GOLD_RANKED_COLUMNS), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = records.writeStream.foreachBatch(apply).option("checkpointLocation", run.checkpoint)
     return _run(writer, available_now)
 
 
 def read_stream_gold(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return storage.VersionedTable(spark, run.path("gold")).read(GOLD_STATE_SCHEMA).select(*SERVING_COLUMNS)
+    return BucketedGold(spark, run.path("gold")).read().select(*SERVING_COLUMNS)
 
 
 # ------------------------------------------------------------ search log
@@ -134,15 +194,20 @@ def dedup_log_stream(log: DataFrame, run: StreamRun, available_now: bool = True)
     out = run.path("requests")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("requested_at"))
-        stored = _existing(spark, out)
-        if stored is not None:
-            days = fresh.select("day").distinct()
-            seen = (stored.where(F.col("batch") != batch_id).join(F.broadcast(days), "day", "left_semi")
-                    .select("day", "request_id"))
-            fresh = fresh.join(seen, ["day", "request_id"], "left_anti")
-        (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(out))
+        batch.persist()
+        try:
+            fresh = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("requested_at"))
+            stored = _existing(spark, out)
+            if stored is not None:
+                # A batch spans a few days at most, so the day list is broadcast.
+                days = fresh.select("day").distinct()
+                seen = (stored.where(F.col("batch") != batch_id).join(F.broadcast(days), "day", "left_semi")
+                        .select("day", "request_id"))
+                fresh = fresh.join(seen, ["day", "request_id"], "left_anti")
+            (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(out))
+        finally:
+            batch.unpersist()
 
     writer = log.writeStream.foreachBatch(apply).option("checkpointLocation", run.checkpoint)
     return _run(writer, available_now)
@@ -249,16 +314,20 @@ def collect_pages_stream(pages: DataFrame, run: StreamRun, available_now: bool =
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= index.state().get("batch", -1):
             return
-        classified = api.classify_pages(batch)
-        api.quarantined_pages(classified).write.mode("overwrite").parquet(run.path(f"quarantine/batch={batch_id}"))
-        usable = classified.where(F.col("verdict") == "ok")
-        records = api.conform_elements(api.page_elements(usable), keep=("snapshot_day", "page_no", "page_id"))
-        records.write.mode("overwrite").parquet(run.path(f"records/batch={batch_id}"))
-        ranked = F.struct("fetched_at", "page_id")
-        merged = (index.read(PAGE_INDEX_SCHEMA).unionByName(usable.select(*PAGE_INDEX_SCHEMA.fieldNames()))
-                  .groupBy("snapshot_day", "page_no").agg(F.max(ranked).alias("w"))
-                  .select("snapshot_day", "page_no", "w.fetched_at", "w.page_id"))
-        index.commit(merged, state={"batch": batch_id})
+        classified = api.classify_pages(batch).persist()
+        try:
+            api.quarantined_pages(classified).write.mode("overwrite").parquet(
+                run.path(f"quarantine/batch={batch_id}"))
+            usable = classified.where(F.col("verdict") == "ok")
+            records = api.conform_elements(api.page_elements(usable), keep=("snapshot_day", "page_no", "page_id"))
+            records.write.mode("overwrite").parquet(run.path(f"records/batch={batch_id}"))
+            ranked = F.struct("fetched_at", "page_id")
+            merged = (index.read(PAGE_INDEX_SCHEMA).unionByName(usable.select(*PAGE_INDEX_SCHEMA.fieldNames()))
+                      .groupBy("snapshot_day", "page_no").agg(F.max(ranked).alias("w"))
+                      .select("snapshot_day", "page_no", "w.fetched_at", "w.page_id"))
+            index.commit(merged, state={"batch": batch_id})
+        finally:
+            classified.unpersist()
 
     writer = pages.writeStream.foreachBatch(apply).option("checkpointLocation", run.checkpoint)
     return _run(writer, available_now)
