@@ -32,7 +32,7 @@ def serving(spark, rows: list[tuple]):
 
 
 def like_matches(value: str | None, term: str) -> bool:
-    """Reference matcher written from the search rules, one value and one term at a time."""
+    """Plain-Python matcher written from the search rules, one value and one term at a time."""
     if value is None:
         return False
     pattern = ("%" + term + "%").lower()

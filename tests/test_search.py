@@ -93,7 +93,7 @@ def test_hot_gram_is_exact(spark):
     assert counts == {"red": 300, "card 1%": sum(1 for i in range(300) if str(i).startswith("1")), "blu": 1}
 
 
-def test_random_terms_and_values_match_reference(spark):
+def test_random_terms_and_values_match_plain_python_matcher(spark):
     import random
     rng = random.Random(11)
     alphabet = ["a", "B", "é", "%", "_", "\\", " ", "\n", "x", "Ё"]
