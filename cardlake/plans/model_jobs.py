@@ -23,15 +23,22 @@ def rarity_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_cards_by_text(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """For each card with rules text, its nearest cards by Word2Vec text embedding.
+    """For each card with rules text, the cards with the most similar texts by Word2Vec embedding.
 
-    A card's text is the one of its winning (latest) record; rank 1 is the
-    closest neighbour; similarity is the cosine similarity of the embeddings.
+    A card's text is the one of its winning (latest) record. Texts are
+    embedded and matched once each, however many cards share them, so a
+    text printed on thousands of cards never pairs those cards with each
+    other; each neighbouring text is represented by its smallest card id.
+    Rank 1 is the closest; similarity is the cosine similarity of the embeddings.
     """
-    latest = keys.winners(card_records(spark, tables_dir), values=("text", "name"))
-    docs = latest.where(F.col("text").isNotNull() & (F.length(F.trim("text")) > 0))
+    latest = keys.winners(card_records(spark, tables_dir), values=("text",))
+    cards = latest.where(F.col("text").isNotNull() & (F.length(F.trim("text")) > 0)).select(
+        "card_id", "text", F.xxhash64("text").alias("text_id"))
+    texts = cards.groupBy("text_id", "text").agg(F.min("card_id").alias("representative"))
     storage.shared_root(spark)
     # The vectors feed the LSH fit and three joins: write them once.
-    vectors = storage.materialize(learn.embed_texts(docs).select("card_id", "unit", "vector"), "card-vectors")
-    near = learn.nearest_neighbours(vectors, "card_id", k=k)
-    return near.select("card_id", "rank", F.col("neighbour").alias("neighbour_id"), "similarity")
+    vectors = storage.materialize(learn.embed_texts(texts).select("text_id", "unit", "vector"), "text-vectors")
+    near = learn.nearest_neighbours(vectors, "text_id", k=k)
+    named = near.join(texts.select(F.col("text_id").alias("neighbour"), "representative"), "neighbour")
+    return cards.join(named, "text_id").select(
+        "card_id", "rank", F.col("representative").alias("neighbour_id"), "similarity")
