@@ -7,6 +7,8 @@ printings of one card fall on the same side and the split is reproducible.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (IDF, BucketedRandomProjectionLSH, HashingTF, IndexToString, RegexTokenizer,
@@ -84,8 +86,8 @@ def _cosine(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def nearest_neighbours(vectors: DataFrame, key: str, k: int = 5, bands: int = 6, rows: int = 4,
-                       bucket_length: float = 0.08, min_similarity: float = 0.5) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, key: str, k: int = 5, bands: int = 8, rows: int = 4,
+                       bucket_scale: float = 0.8, min_similarity: float = 0.5) -> DataFrame:
     """Up to ``k`` most similar other rows per row by cosine similarity of unit vectors.
 
     Random-projection LSH gives ``bands * rows`` quantized projections; each
@@ -93,7 +95,11 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int = 5, bands: int = 6,
     (OR) become candidates. Candidates are scored exactly and the top k per
     row are taken with a salted two-step ranking. ``vectors`` holds ``key``,
     ``unit`` (array of doubles) and ``vector`` (the same as an ML vector).
+    A projection of a unit vector spreads about 1/sqrt(dim), so the bucket
+    width is ``bucket_scale / sqrt(dim)``.
     """
+    dim = len(vectors.select("unit").first()[0])
+    bucket_length = bucket_scale / math.sqrt(dim)
     lsh = BucketedRandomProjectionLSH(inputCol="vector", outputCol="hashes", bucketLength=bucket_length,
                                       numHashTables=bands * rows, seed=11)
     hashed = lsh.fit(vectors).transform(vectors)

@@ -108,3 +108,34 @@ def test_rarity_model_learns_a_clear_signal(spark):
     scored = score_rarity(model, prepared).where(F.col("holdout"))
     acc = scored.select(F.avg((F.col("rarity") == F.col("predicted_rarity")).cast("double"))).first()[0]
     assert scored.count() > 20 and acc > 0.9
+
+
+def test_nearest_neighbours_recall_and_exact_scores(spark):
+    import math
+
+    from pyspark.ml.functions import array_to_vector
+
+    from cardlake.operators.learn import nearest_neighbours
+    rng = random.Random(21)
+    centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(8)]
+    rows = []
+    for i in range(240):
+        c = centres[i % 8]
+        v = [x + rng.gauss(0, 0.15) for x in c]
+        norm = math.sqrt(sum(x * x for x in v))
+        rows.append((f"p{i:03d}", [x / norm for x in v]))
+    df = spark.createDataFrame(rows, "key string, unit array<double>").withColumn("vector", array_to_vector("unit"))
+    got = nearest_neighbours(df, "key", k=5).collect()
+    vecs = dict(rows)
+
+    def cos(a, b):
+        return sum(x * y for x, y in zip(vecs[a], vecs[b]))
+
+    for r in got:
+        assert abs(r.similarity - cos(r.key, r.neighbour)) < 1e-9
+    hits = 0
+    for key in vecs:
+        best = sorted((k2 for k2 in vecs if k2 != key), key=lambda k2: -cos(key, k2))[:5]
+        found = {r.neighbour for r in got if r.key == key}
+        hits += len(found & set(best))
+    assert hits / (5 * len(vecs)) > 0.8
