@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import os
 
 import pytest
 
@@ -22,8 +23,13 @@ def _jobs_with_sql():
     return found
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", _jobs_with_sql())
-def test_job_matches_reference_sql(spark, small_dir, job, sql):
-    got = normalized(job(spark, small_dir).collect())
-    expected = normalized(duckdb_rows(small_dir, sql))
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    # "odd" holds the same tables with extra nulls, repeated rows and repeated keys.
+    tables_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"{folder} tables not present")
+    got = normalized(job(spark, tables_dir).collect())
+    expected = normalized(duckdb_rows(tables_dir, sql))
     assert got == expected
