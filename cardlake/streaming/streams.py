@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -223,7 +223,7 @@ def _kept(log: DataFrame) -> DataFrame:
     return log.where(F.col("logged_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATENESS}"))
 
 
-def _hourly_aggregates(requests: DataFrame) -> list:
+def _hourly_aggregates() -> list:
     blank = F.col("term").isNull() | (F.length("term") == 0)
     return [F.count(F.lit(1)).alias("requests"),
             F.count(F.when(blank, 1)).alias("blank_requests"),
@@ -241,7 +241,7 @@ def hourly_counts_stream(log: DataFrame, run: StreamRun, available_now: bool = T
     counted = (_kept(log).withWatermark("requested_at", LATENESS)
                .dropDuplicatesWithinWatermark(["request_id"])
                .groupBy(F.window("requested_at", "1 hour"))
-               .agg(*_hourly_aggregates(log))
+               .agg(*_hourly_aggregates())
                .select(F.col("window.start").alias("window_start"), "requests", "blank_requests", "sessions"))
     writer = (counted.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", run.checkpoint).option("path", run.path("hourly")))
@@ -251,7 +251,7 @@ def hourly_counts_stream(log: DataFrame, run: StreamRun, available_now: bool = T
 def hourly_counts(log: DataFrame) -> DataFrame:
     """The same hourly counts over a bounded log, as a batch job."""
     kept = _kept(log).dropDuplicates(["request_id"])
-    return (kept.groupBy(F.window("requested_at", "1 hour")).agg(*_hourly_aggregates(kept))
+    return (kept.groupBy(F.window("requested_at", "1 hour")).agg(*_hourly_aggregates())
             .select(F.col("window.start").alias("window_start"), "requests", "blank_requests", "sessions"))
 
 
@@ -277,10 +277,29 @@ def _session_columns(df: DataFrame) -> DataFrame:
 
 
 def session_windows(log: DataFrame) -> DataFrame:
-    """The same activity sessions over a bounded log, as a batch job."""
+    """The same activity sessions over a bounded log, as a batch job.
+
+    Sessions are first formed inside hourly chunks of each browser session,
+    so a session id with a large share of all requests is spread over many
+    tasks; consecutive partial sessions are then joined when the gap between
+    them is at most the session gap. The join step sees a few rows per chunk,
+    not one per request.
+    """
     requests = log.where(F.col("session_id").isNotNull()).dropDuplicates(["request_id"])
-    return _session_columns(requests.groupBy("session_id", F.session_window("requested_at", SESSION_GAP))
-                            .agg(*_session_aggregates()))
+    partial = (requests.groupBy("session_id", F.date_trunc("hour", "requested_at").alias("chunk"),
+                                F.session_window("requested_at", SESSION_GAP))
+               .agg(F.min("requested_at").alias("start"), F.max("requested_at").alias("end"),
+                    F.count(F.lit(1)).alias("n"), F.collect_set("term").alias("terms")))
+    ordered = Window.partitionBy("session_id").orderBy("start")
+    gap = F.expr(f"INTERVAL {SESSION_GAP}")
+    opens = F.when(F.lag("end").over(ordered).isNull() | (F.col("start") > F.lag("end").over(ordered) + gap), 1)
+    numbered = partial.withColumn("opens", F.coalesce(opens, F.lit(0))).withColumn(
+        "session_no", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy("session_id", "session_no").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+        F.sum("n").cast("bigint").alias("requests"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("terms")))).cast("bigint").alias("distinct_terms"))
+    return _session_columns(merged)
 
 
 def complete_with_batch(emitted: DataFrame, batch: DataFrame, keys_: list[str]) -> DataFrame:

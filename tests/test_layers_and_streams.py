@@ -114,3 +114,15 @@ def test_hourly_counts_drop_late_lines(spark):
         (dt.datetime(2026, 11, 3, 10, 0), 2, 1, 1)]
 
 
+
+
+def test_sessions_span_hour_boundaries_and_hot_sessions(spark):
+    t = dt.datetime(2026, 11, 3, 10, 50)
+    lines = [(1, 7, t, t, "page", "a"), (2, 7, t + dt.timedelta(minutes=20), t, "page", "b"),
+             (3, 7, t + dt.timedelta(minutes=50, seconds=1), t, "page", "b"),
+             (4, 8, t, t, "api", None)]
+    # One busy session: a request every 10 minutes for two days is a single activity session.
+    lines += [(100 + i, 9, t + dt.timedelta(minutes=10 * i), t, "page", f"t{i % 3}") for i in range(288)]
+    rows = sorted((r.session_id, r.session_start, r.requests, r.distinct_terms)
+                  for r in streams.session_windows(spark.createDataFrame(lines, SEARCH_LOG_SCHEMA)).collect())
+    assert rows == [(7, t, 2, 2), (7, t + dt.timedelta(minutes=50, seconds=1), 1, 1), (8, t, 1, 0), (9, t, 288, 3)]
