@@ -83,3 +83,14 @@ def export_table(df: DataFrame, url: str, table: str, key: str,
         raise
     finally:
         connection.close()
+
+
+def read_table(spark, url: str, table: str, key: str, properties: dict[str, str] | None = None,
+               partitions: int = 1) -> DataFrame:
+    """Read an exported table back over JDBC, in ``partitions`` parallel reads split by a hash of ``key``
+    (PostgreSQL's ``hashtext``; other databases need their own hash function)."""
+    props = dict(properties or {})
+    if partitions <= 1:
+        return spark.read.jdbc(url, _quote(table), properties=props)
+    predicates = [f"MOD(ABS(HASHTEXT({_quote(key)})), {partitions}) = {i}" for i in range(partitions)]
+    return spark.read.jdbc(url, _quote(table), predicates=predicates, properties=props)

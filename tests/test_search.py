@@ -109,3 +109,15 @@ def test_random_terms_and_values_match_plain_python_matcher(spark):
            match_terms(df, spark.createDataFrame([(t,) for t in terms], "term string")).collect()}
     expected = {(t, k) for t in terms for k, n, tx, a in rows if any(like_matches(v, t) for v in (n, tx, a))}
     assert got == expected
+
+
+def test_python_and_column_pattern_rewrites_agree(spark):
+    import random
+
+    from cardlake.functions.patterns import contains_pattern
+    rng = random.Random(17)
+    alphabet = ["a", "%", "_", "\\", "\n", "é", "Z"]
+    terms = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(300)})
+    df = spark.createDataFrame([(t,) for t in terms], "term string")
+    got = {r.term: r.p for r in df.select("term", contains_pattern(F.col("term")).alias("p")).collect()}
+    assert got == {t: contains_pattern_text(t) for t in terms}
