@@ -282,14 +282,15 @@ def session_windows(log: DataFrame) -> DataFrame:
     Sessions are first formed inside hourly chunks of each browser session,
     so a session id with a large share of all requests is spread over many
     tasks; consecutive partial sessions are then joined when the gap between
-    them is at most the session gap. The join step sees a few rows per chunk,
-    not one per request.
+    them is at most the session gap, a step that sees a few rows per chunk.
+    Distinct terms are counted from (session, term) pairs, so no session's
+    terms are ever gathered into one list.
     """
-    requests = log.where(F.col("session_id").isNotNull()).dropDuplicates(["request_id"])
-    partial = (requests.groupBy("session_id", F.date_trunc("hour", "requested_at").alias("chunk"),
-                                F.session_window("requested_at", SESSION_GAP))
+    requests = (log.where(F.col("session_id").isNotNull()).dropDuplicates(["request_id"])
+                .withColumn("chunk", F.date_trunc("hour", "requested_at")))
+    partial = (requests.groupBy("session_id", "chunk", F.session_window("requested_at", SESSION_GAP))
                .agg(F.min("requested_at").alias("start"), F.max("requested_at").alias("end"),
-                    F.count(F.lit(1)).alias("n"), F.collect_set("term").alias("terms")))
+                    F.count(F.lit(1)).alias("n")))
     ordered = Window.partitionBy("session_id").orderBy("start")
     gap = F.expr(f"INTERVAL {SESSION_GAP}")
     opens = F.when(F.lag("end").over(ordered).isNull() | (F.col("start") > F.lag("end").over(ordered) + gap), 1)
@@ -297,9 +298,16 @@ def session_windows(log: DataFrame) -> DataFrame:
         "session_no", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     merged = numbered.groupBy("session_id", "session_no").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"),
-        F.sum("n").cast("bigint").alias("requests"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("terms")))).cast("bigint").alias("distinct_terms"))
-    return _session_columns(merged)
+        F.sum("n").cast("bigint").alias("requests"))
+    # Each request belongs to the partial session of its chunk whose span holds it.
+    spans = numbered.select("session_id", "chunk", "start", "end", "session_no")
+    tagged = requests.join(spans, ["session_id", "chunk"]).where(
+        (F.col("requested_at") >= F.col("start")) & (F.col("requested_at") <= F.col("end")))
+    terms = (tagged.where(F.col("term").isNotNull()).select("session_id", "session_no", "term").distinct()
+             .groupBy("session_id", "session_no").agg(F.count(F.lit(1)).alias("distinct_terms")))
+    sessions = merged.join(terms, ["session_id", "session_no"], "left").withColumn(
+        "distinct_terms", F.coalesce("distinct_terms", F.lit(0)).cast("bigint"))
+    return _session_columns(sessions)
 
 
 def complete_with_batch(emitted: DataFrame, batch: DataFrame, keys_: list[str]) -> DataFrame:
