@@ -223,11 +223,16 @@ def _kept(log: DataFrame) -> DataFrame:
     return log.where(F.col("logged_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATENESS}"))
 
 
-def _hourly_aggregates() -> list:
+def _hourly_aggregates(streaming: bool) -> list:
     blank = F.col("term").isNull() | (F.length("term") == 0)
+    # Streaming aggregations have no exact distinct count, so the stream keeps
+    # each open hour's session ids in state; the batch form counts distinct
+    # values with Spark's two-phase distinct aggregation instead.
+    sessions = (F.size(F.collect_set("session_id")).cast("bigint") if streaming
+                else F.countDistinct("session_id"))
     return [F.count(F.lit(1)).alias("requests"),
             F.count(F.when(blank, 1)).alias("blank_requests"),
-            F.size(F.collect_set("session_id")).cast("bigint").alias("sessions")]
+            sessions.alias("sessions")]
 
 
 def hourly_counts_stream(log: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
@@ -241,7 +246,7 @@ def hourly_counts_stream(log: DataFrame, run: StreamRun, available_now: bool = T
     counted = (_kept(log).withWatermark("requested_at", LATENESS)
                .dropDuplicatesWithinWatermark(["request_id"])
                .groupBy(F.window("requested_at", "1 hour"))
-               .agg(*_hourly_aggregates())
+               .agg(*_hourly_aggregates(streaming=True))
                .select(F.col("window.start").alias("window_start"), "requests", "blank_requests", "sessions"))
     writer = (counted.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", run.checkpoint).option("path", run.path("hourly")))
@@ -251,7 +256,7 @@ def hourly_counts_stream(log: DataFrame, run: StreamRun, available_now: bool = T
 def hourly_counts(log: DataFrame) -> DataFrame:
     """The same hourly counts over a bounded log, as a batch job."""
     kept = _kept(log).dropDuplicates(["request_id"])
-    return (kept.groupBy(F.window("requested_at", "1 hour")).agg(*_hourly_aggregates())
+    return (kept.groupBy(F.window("requested_at", "1 hour")).agg(*_hourly_aggregates(streaming=False))
             .select(F.col("window.start").alias("window_start"), "requests", "blank_requests", "sessions"))
 
 
