@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import keys, normalize
-from cardlake.schema import CARD_RECORD_COLUMNS, SERVING_COLUMNS, SILVER_CARD_COLUMNS
+from cardlake.schema import CARD_RECORD_COLUMNS, RECORD_FIELDS, SILVER_CARD_COLUMNS
 from cardlake.sources.tables import card_records, serving_cards
 
 def _not_null_id():
@@ -404,6 +404,17 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "snapshot_day", "c.column", "rows", "c.nulls", "c.empties")
 
 
+def _null_profile_sql(name: str, type_name: str) -> str:
+    empty = {"string": f'length("{name}") = 0', "array": f'len("{name}") = 0'}.get(type_name, "false")
+    return (f"SELECT snapshot_day, '{name}' AS \"column\", count(*) AS rows, "
+            f'count(*) FILTER (WHERE "{name}" IS NULL) AS nulls, count(*) FILTER (WHERE {empty}) AS empties '
+            f"FROM card_records GROUP BY snapshot_day")
+
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _null_profile_sql(name, data_type.typeName()) for name, data_type in RECORD_FIELDS)
+
+
 def fetch_lag_by_day(spark: SparkSession, tables_dir: str, late_after_seconds: int = 7200) -> DataFrame:
     """Per snapshot day: rows, rows fetched more than ``late_after`` after 18:56 UTC, and the largest lag."""
     records = card_records(spark, tables_dir)
