@@ -62,6 +62,20 @@ def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, rows bigint")
 
 
+SILVER_REFRESH_SQL = """
+SELECT 'cards' AS "table", count(*) AS rows FROM (
+  SELECT DISTINCT id, name, mana_cost, cmc, type, rarity, text, power, toughness, artist, image_url, "set",
+         nullif(set_name, '') FROM card_records)
+UNION ALL SELECT 'foreign_names', count(*) FROM (
+  SELECT DISTINCT id, f.name, f.language, f.text, f.type, f.flavor, f.imageUrl
+  FROM (SELECT id, unnest(foreign_names) AS f FROM card_records))
+UNION ALL SELECT 'legalities', count(*) FROM (
+  SELECT DISTINCT id, l.format, l.legality FROM (SELECT id, unnest(legalities) AS l FROM card_records))
+UNION ALL SELECT 'printings', count(*) FROM (
+  SELECT DISTINCT id, p FROM (SELECT id, unnest(printings) AS p FROM card_records))
+"""
+
+
 def quarantine_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write card records without an id to a quarantine table and return them."""
     path = storage.new_work_dir(spark, "quarantine")
@@ -118,6 +132,16 @@ def upsert_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.read_gold(spark, f"{root}/gold")
 
 
+# The upsert of PUBLISH_GOLD_SQL, or no rows at all when any record lacks an id.
+UPSERT_SERVING_SQL = "WITH " + _WINNERS_SQL + """,
+loadable AS (SELECT NOT EXISTS (SELECT 1 FROM card_records WHERE id IS NULL) AS ok)
+SELECT w.* FROM winners w, loadable WHERE loadable.ok
+UNION ALL
+SELECT s.* FROM serving_cards s, loadable
+WHERE loadable.ok AND NOT EXISTS (SELECT 1 FROM winners w WHERE w.card_id = s.card_id)
+"""
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily refresh of every snapshot day in order and return gold after the last one."""
     root = storage.new_work_dir(spark, "daily")

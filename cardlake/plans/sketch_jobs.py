@@ -55,3 +55,11 @@ def heavy_hitter_terms(spark: SparkSession, tables_dir: str, share: float = 0.01
     total = requests.select(F.count(F.lit(1)))
     return counts.where(F.col("n") >= F.lit(share) * total.scalar()).select(
         "term", F.col("n").cast("double").alias("approx_requests"))
+
+
+HEAVY_HITTER_TERMS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM search_log
+           WHERE term IS NOT NULL AND length(term) > 0 ORDER BY request_id),
+c AS (SELECT term, count(*) AS n FROM r GROUP BY term)
+SELECT term, CAST(n AS DOUBLE) AS approx_requests FROM c WHERE n >= 0.01 * (SELECT count(*) FROM r)
+"""
