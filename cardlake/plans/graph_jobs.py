@@ -26,3 +26,18 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of distinct rules texts that are near copies (word-shingle Jaccard of at least 0.8)."""
     texts = card_records(spark, tables_dir).where(F.col("text").isNotNull()).select("text")
     return near_duplicates(texts, 0.8)
+
+
+# Every node reaches itself and, through undirected variation links, its whole component.
+PRINTING_GROUPS_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT id FROM card_records WHERE id IS NOT NULL),
+links AS (SELECT DISTINCT r.id AS a, r.v AS b
+          FROM (SELECT id, unnest(variations) AS v FROM card_records WHERE id IS NOT NULL) r
+          JOIN nodes n ON n.id = r.v WHERE r.id <> r.v),
+both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(node, other) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT w.b, r.other FROM reach r JOIN both_ways w ON w.a = r.node)
+SELECT node AS id, min(other) AS group_id, count(DISTINCT other) AS group_size FROM reach GROUP BY node
+"""
