@@ -5,8 +5,8 @@ written completely and then switched in, so a failed or stopped job leaves
 the previous layer readable and unchanged. Row counts are observed while
 the data is written (``DataFrame.observe``) instead of re-reading it.
 
-:func:`daily_refresh` runs the days of a snapshot table in order. The gold
-pointer records the last applied day together with the data version, so a
+:func:`daily_refresh` runs the days of a snapshot table in order. Each gold
+version entry records the last applied day together with the data, so a
 restart resumes at the first unfinished day and never applies a day twice.
 """
 

@@ -3,8 +3,8 @@
 Strings are written unescaped as UTF-8, timestamps with microseconds, and a
 null as ``null`` (no field is ever left out). Reads use the fixed record
 schema in FAILFAST mode, so unreadable JSON fails the job instead of turning
-into null rows. Each snapshot is written to a new folder and switched in by
-a pointer only after the write succeeded.
+into null rows. Each snapshot is written to a new folder and becomes current
+through a new version entry only after the write succeeded.
 """
 
 from __future__ import annotations
