@@ -31,10 +31,15 @@ def collect_raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot is switched in only after the whole write has succeeded; the
     returned rows are the snapshot read back with the fixed schema.
     """
-    records, rejected = api.parse_pages(api_pages(spark, tables_dir))
-    root = storage.new_work_dir(spark, "raw")
-    rejected.write.parquet(f"{root}/_quarantine")
-    write_raw_by_day(spark, records, root)
+    # Both writes below need the parsed bodies; parse them once and keep them
+    # only while this job writes.
+    classified = api.classify_pages(api_pages(spark, tables_dir)).persist()
+    try:
+        root = storage.new_work_dir(spark, "raw")
+        api.quarantined_pages(classified).write.parquet(f"{root}/_quarantine")
+        write_raw_by_day(spark, api.conform_elements(api.page_elements(api.counted_pages(classified))), root)
+    finally:
+        classified.unpersist()
     return read_raw(spark, root, PARSED_RECORD_SCHEMA).select(*PARSED_RECORD_SCHEMA.fieldNames())
 
 
