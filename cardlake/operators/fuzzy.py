@@ -8,9 +8,10 @@ join of :func:`cardlake.operators.search.match_terms` (pieces escaped so that
 ``%`` and ``_`` are plain characters); candidates are checked with the exact
 Levenshtein distance. Every name within k is found, so for a term with any
 name within k the smallest distance among the candidates is its true
-minimum. Terms without one try again with a doubled radius. When k reaches
-the term's length a piece may be empty; then every name no longer than
-``len(term) + k`` is a candidate.
+minimum. Terms without one try again with a radius four times larger
+(0, 1, 4, 16, ...): typos are found in the first rounds and far-off terms
+need few rounds. When k reaches the term's length a piece may be empty; then
+every name no longer than ``len(term) + k`` is a candidate.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
         found.append(winners)
         remaining = storage.materialize(
             remaining.join(winners.select("term").distinct(), "term", "left_anti"), "fuzzy-remaining")
-        radius = 1 if radius == 0 else radius * 2
+        radius = 1 if radius == 0 else radius * 4
     if not found:
         return spark.createDataFrame([], "term string, name string, distance int")
     out = found[0]
