@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.functions.time import utc_time_on
 from cardlake.operators import keys, normalize
 from cardlake.schema import CARD_RECORD_COLUMNS, RECORD_FIELDS, SILVER_CARD_COLUMNS
 from cardlake.sources.tables import card_records, serving_cards
@@ -418,7 +419,7 @@ COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
 def fetch_lag_by_day(spark: SparkSession, tables_dir: str, late_after_seconds: int = 7200) -> DataFrame:
     """Per snapshot day: rows, rows fetched more than ``late_after`` after 18:56 UTC, and the largest lag."""
     records = card_records(spark, tables_dir)
-    start = F.to_timestamp(F.concat(F.col("snapshot_day").cast("string"), F.lit(" 18:56:00")))
+    start = utc_time_on(F.col("snapshot_day"), 18, 56)
     lag_micros = F.unix_micros("fetched_at") - F.unix_micros(start)
     with_lag = records.select("snapshot_day", lag_micros.alias("lag"))
     return with_lag.groupBy("snapshot_day").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.patterns import contains_pattern_text
+from cardlake.functions.time import utc_date
 from cardlake.operators.fuzzy import closest_names
 from cardlake.operators.ranking import top_k_per_group
 from cardlake.operators.search import distinct_terms, match_terms, search
@@ -153,7 +154,7 @@ GROUP BY p.card_id
 def search_log_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: requests, blank requests, distinct terms and requests that found nothing."""
     requests = unique_requests(search_log(spark, tables_dir)).withColumn(
-        "day", F.to_date("requested_at"))
+        "day", utc_date(F.col("requested_at")))
     found = _term_matches(spark, tables_dir).select("term").distinct().withColumn("found", F.lit(True))
     blank = _is_blank()
     flagged = requests.join(found, "term", "left")
@@ -179,7 +180,7 @@ FROM req GROUP BY day
 def top_search_terms_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most requested terms of each UTC day, ties broken by term."""
     requests = unique_requests(search_log(spark, tables_dir).where(~_is_blank()))
-    counts = (requests.groupBy(F.to_date("requested_at").alias("day"), "term")
+    counts = (requests.groupBy(utc_date(F.col("requested_at")).alias("day"), "term")
               .agg(F.count(F.lit(1)).alias("requests")))
     ranked = top_k_per_group(counts, ["day"], [F.col("requests").desc(), F.col("term").asc()], k,
                              salt_col="term")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.functions.time import utc_date
 from cardlake.plans.search_jobs import unique_requests
 from cardlake.sources.tables import card_records, search_log
 
@@ -23,7 +24,7 @@ QUANTILE_ACCURACY = 1000
 def approx_distinct_terms_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct non-blank search terms per UTC day."""
     log = search_log(spark, tables_dir).where(F.col("term").isNotNull() & (F.length("term") > 0))
-    return log.groupBy(F.to_date("requested_at").alias("day")).agg(
+    return log.groupBy(utc_date(F.col("requested_at")).alias("day")).agg(
         F.approx_count_distinct("term", DISTINCT_RSD).cast("double").alias("approx_terms"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake import storage
+from cardlake.functions.time import utc_date
 from cardlake.operators import keys, normalize
 from cardlake.schema import CARD_RECORD_COLUMNS, CARD_RECORD_SCHEMA, PARSED_RECORD_SCHEMA, SERVING_COLUMNS
 from cardlake.sources import api
@@ -196,7 +197,7 @@ def dedup_log_stream(log: DataFrame, run: StreamRun, available_now: bool = True)
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            fresh = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("requested_at"))
+            fresh = batch.dropDuplicates(["request_id"]).withColumn("day", utc_date(F.col("requested_at")))
             stored = _existing(spark, out)
             if stored is not None:
                 # A batch spans a few days at most, so the day list is broadcast.
