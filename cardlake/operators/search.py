@@ -61,7 +61,9 @@ def _prepare_terms(terms: DataFrame, term_col: str) -> DataFrame:
     n = F.least(longest, F.lit(MAX_GRAM))
     grams = F.array_distinct(F.flatten(F.transform(F.filter(runs, lambda r: F.length(r) >= n),
                                                    lambda r: ngrams(r, n))))
-    plain = is_plain_contains(lowered)
+    # Plain means exactly one literal run between the two wrapping wildcards;
+    # the empty term ('%%') has no run and goes through LIKE.
+    plain = is_plain_contains(lowered) & (F.size(runs) == 1)
     return terms.select(
         F.col(term_col).alias("term"), lowered.alias("pattern"), plain.alias("plain"),
         F.when(plain, F.element_at(runs, 1)).alias("literal"),

@@ -121,3 +121,12 @@ def test_python_and_column_pattern_rewrites_agree(spark):
     df = spark.createDataFrame([(t,) for t in terms], "term string")
     got = {r.term: r.p for r in df.select("term", contains_pattern(F.col("term")).alias("p")).collect()}
     assert got == {t: contains_pattern_text(t) for t in terms}
+
+
+def test_batch_handles_the_empty_term(spark):
+    df = serving(spark, GOLD)
+    rows = match_terms(df, spark.createDataFrame([("",), ("%",)], "term string")).collect()
+    by_term = {}
+    for r in rows:
+        by_term.setdefault(r.term, set()).add(r.card_id)
+    assert by_term == {"": {"a", "b", "c", "d"}, "%": {"a", "b", "c", "d"}}
