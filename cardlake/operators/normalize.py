@@ -31,9 +31,9 @@ def as_landed(records: DataFrame, partition_col: str = "set_name") -> DataFrame:
 def conform(df: DataFrame, schema) -> DataFrame:
     """Columns of ``schema`` in its order and types: missing ones null, others dropped.
 
-    Nested structs are cast to the schema's struct types, which fills
-    missing nested fields with null only when the input already has them;
-    give raw JSON its schema at read time instead (see ``sources.api``).
+    Top-level columns are cast to the schema's types. A cast cannot add a
+    field missing inside a nested struct, so raw JSON should get its schema
+    when it is read (see ``sources.api`` and ``sources.raw_json``).
     """
     present = set(df.columns)
     return df.select(*[(F.col(f.name).cast(f.dataType) if f.name in present
