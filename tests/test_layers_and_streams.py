@@ -126,3 +126,26 @@ def test_sessions_span_hour_boundaries_and_hot_sessions(spark):
     rows = sorted((r.session_id, r.session_start, r.requests, r.distinct_terms)
                   for r in streams.session_windows(spark.createDataFrame(lines, SEARCH_LOG_SCHEMA)).collect())
     assert rows == [(7, t, 2, 2), (7, t + dt.timedelta(minutes=50, seconds=1), 1, 1), (8, t, 1, 0), (9, t, 288, 3)]
+
+
+def test_streamed_pages_let_later_retries_supersede(spark, scratch):
+    import json
+
+    from cardlake.schema import API_PAGE_SCHEMA
+    from cardlake.sources import api
+    from tests.oracle import normalized
+    # Made-up API responses: page 1 is fetched again later with other content, page 2 fails once.
+    t = dt.datetime(2026, 11, 3, 19, 0)
+    first = [(1, DAY1, 1, t, 200, json.dumps([{"name": "Old", "id": "a"}])),
+             (2, DAY1, 2, t, 500, None)]
+    later = [(3, DAY1, 1, t + dt.timedelta(hours=1), 200, json.dumps([{"name": "New", "id": "a"}, {"id": "b"}])),
+             (4, DAY1, 2, t + dt.timedelta(hours=1), 200, json.dumps([{"name": "Two", "id": "c"}]))]
+    src = f"{scratch}/pages-src"
+    run = streams.StreamRun(f"{scratch}/pages-stream")
+    for rows in (first, later):
+        spark.createDataFrame(rows, API_PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        streams.collect_pages_stream(streams.read_stream(spark, src, API_PAGE_SCHEMA), run)
+    got = streams.read_collected_pages(spark, run)
+    expected, _ = api.parse_pages(spark.createDataFrame(first + later, API_PAGE_SCHEMA))
+    assert normalized(got.collect()) == normalized(expected.collect())
+    assert sorted(r.name or "" for r in got.collect()) == ["", "New", "Two"]
