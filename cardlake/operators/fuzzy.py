@@ -35,11 +35,12 @@ def _escape_like(text: Column) -> Column:
 
 
 def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
-                  name_col: str = "name") -> DataFrame:
+                  name_col: str = "name", start_radius: int = 0) -> DataFrame:
     """(term, name, distance) for every distinct name at the smallest edit distance from each term.
 
     Distance is the Levenshtein distance between the lower-cased strings,
-    counted in code points.
+    counted in code points. ``start_radius`` may skip radii known to find
+    nothing (every term at least that far from every name).
     """
     spark = terms.sparkSession
     storage.shared_root(spark)
@@ -51,7 +52,7 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
         .select("term", F.lower("term").alias("lterm")).withColumn("tlen", F.length("lterm")), "fuzzy-terms")
     index = TermIndex(catalog.select("name", "lname"), key="name", columns=("lname",))
     found = []
-    radius = 0
+    radius = start_radius
     while True:
         parts = radius + 1
         sizes = remaining.agg(F.count(F.lit(1)).alias("left"),
