@@ -139,3 +139,11 @@ def test_nearest_neighbours_recall_and_exact_scores(spark):
         found = {r.neighbour for r in got if r.key == key}
         hits += len(found & set(best))
     assert hits / (5 * len(vecs)) > 0.8
+
+
+def test_closest_names_keeps_exact_equals_with_backslashes(spark):
+    # 'a\\b' finds nothing as a search term ('\\b' means 'b'), yet equals a name exactly.
+    names = spark.createDataFrame([("a\\b",), ("ab",), ("xyz",)], "name string")
+    terms = spark.createDataFrame([("a\\b",)], "term string")
+    rows = sorted(tuple(r) for r in closest_names(terms, names).collect())
+    assert rows == [("a\\b", "a\\b", 0)]
