@@ -219,9 +219,12 @@ LEFT JOIN serving_cards s ON s.card_id = k.card_id LEFT JOIN winners w ON w.card
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per storage layer of a refresh over all card records."""
     records = card_records(spark, tables_dir)
+    # Bronze and quarantine counts come from one pass over the records.
+    landed = records.agg(F.count(F.lit(1)).alias("bronze"),
+                         F.count(F.when(F.col("id").isNull(), 1)).alias("quarantine"))
+    counts = [landed.select(F.lit("bronze").alias("layer"), F.col("bronze").alias("rows")),
+              landed.select(F.lit("quarantine").alias("layer"), F.col("quarantine").alias("rows"))]
     tables = {
-        "bronze": records,
-        "quarantine": keys.quarantine(records),
         "silver_cards": normalize.silver_cards(records),
         "silver_foreign_names": normalize.silver_foreign_names(records),
         "silver_legalities": normalize.silver_legalities(records),
@@ -229,8 +232,8 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "gold": serving_cards(spark, tables_dir).select("card_id")
         .unionByName(records.where(_not_null_id()).select(F.col("id").alias("card_id"))).distinct(),
     }
-    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("layer"), "rows")
-              for name, df in tables.items()]
+    counts += [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("layer"), "rows")
+               for name, df in tables.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
