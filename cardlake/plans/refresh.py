@@ -81,7 +81,8 @@ def publish_silver(spark: SparkSession, bronze: DataFrame, silver_root: str,
     Each table is written as a new version and the catalog table is created
     or re-pointed to it; the database is created if absent.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    # An explicit location keeps the catalog's files with the layer, not in the working directory.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{silver_root}/_database'")
 
     def write(name: str, build) -> tuple[str, int, str]:
         table, obs = _count(build(bronze), name)
