@@ -130,3 +130,18 @@ def test_batch_handles_the_empty_term(spark):
     for r in rows:
         by_term.setdefault(r.term, set()).add(r.card_id)
     assert by_term == {"": {"a", "b", "c", "d"}, "%": {"a", "b", "c", "d"}}
+
+
+def test_batch_without_broadcasts_gives_the_same_answer(spark, monkeypatch):
+    from cardlake.operators import search as search_module
+    df = serving(spark, GOLD)
+    terms = spark.createDataFrame([(t,) for t in TERMS if t], "term string")
+    with_broadcast = sorted((r.term, r.card_id) for r in match_terms(df, terms).collect())
+    monkeypatch.setattr(search_module, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(search_module, "WILDCARD_BROADCAST_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted((r.term, r.card_id) for r in match_terms(df, terms).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled == with_broadcast
