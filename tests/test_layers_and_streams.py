@@ -149,3 +149,19 @@ def test_streamed_pages_let_later_retries_supersede(spark, scratch):
     expected, _ = api.parse_pages(spark.createDataFrame(first + later, API_PAGE_SCHEMA))
     assert normalized(got.collect()) == normalized(expected.collect())
     assert sorted(r.name or "" for r in got.collect()) == ["", "New", "Two"]
+
+
+def test_stream_bronze_lands_each_row_once_across_restarts(spark, scratch):
+    from tests.oracle import normalized
+    df = records(spark, ROWS)
+    src = f"{scratch}/bronze-stream-src"
+    run = streams.StreamRun(f"{scratch}/bronze-stream")
+    df.where(F.col("snapshot_day") == DAY1).coalesce(1).write.parquet(src)
+    streams.land_bronze_stream(streams.read_stream(spark, src, CARD_RECORD_SCHEMA), run)
+    streams.land_bronze_stream(streams.read_stream(spark, src, CARD_RECORD_SCHEMA), run)  # nothing new
+    df.where(F.col("snapshot_day") != DAY1).coalesce(1).write.mode("append").parquet(src)
+    streams.land_bronze_stream(streams.read_stream(spark, src, CARD_RECORD_SCHEMA), run)
+    landed = streams.read_stream_bronze(spark, run)
+    expected = df.withColumn("set_name", F.when(F.col("set_name") == "", None).otherwise(F.col("set_name")))
+    assert normalized(landed.collect()) == normalized(expected.collect())
+    assert landed.where(F.col("id") == "c").count() == 2
