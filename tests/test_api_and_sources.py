@@ -76,6 +76,7 @@ def test_raw_snapshot_round_trip(spark, scratch):
 
 
 def test_unreadable_json_fails(spark, scratch):
+    # A made-up snapshot whose second line is cut off on purpose.
     path = f"{scratch}/bad-json"
     spark.createDataFrame([('{"id": "a"}',), ('{"id": ',)], "value string").write.text(path)
     with pytest.raises(Exception):
