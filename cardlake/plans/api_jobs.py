@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlake import storage
 from cardlake.schema import PARSED_RECORD_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS
@@ -147,3 +148,40 @@ ok AS (SELECT snapshot_day, page_no FROM api_pages WHERE http_status = 200 AND b
 SELECT snapshot_day, page_no FROM e WHERE NOT EXISTS (
   SELECT 1 FROM ok WHERE ok.snapshot_day = e.snapshot_day AND ok.page_no = e.page_no)
 """
+
+
+def _duck_type(t) -> str:
+    if isinstance(t, T.ArrayType):
+        return _duck_type(t.elementType) + "[]"
+    if isinstance(t, T.StructType):
+        return "STRUCT(" + ", ".join(f'"{f.name}" {_duck_type(f.dataType)}' for f in t.fields) + ")"
+    return {"string": "VARCHAR", "double": "DOUBLE", "boolean": "BOOLEAN", "bigint": "BIGINT"}[t.simpleString()]
+
+
+def _conformed_field_sql(name: str, t) -> str:
+    kind = f"json_type(e, '$.\"{name}\"')"
+    value = f"json_extract(e, '$.\"{name}\"')"
+    if isinstance(t, T.StringType):
+        return f"CASE WHEN {kind} = 'VARCHAR' THEN json_extract_string(e, '$.\"{name}\"') END AS \"{name}\""
+    if isinstance(t, T.DoubleType):
+        return (f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+                f"THEN CAST({value} AS DOUBLE) END AS \"{name}\"")
+    if isinstance(t, T.BooleanType):
+        return f"CASE WHEN {kind} = 'BOOLEAN' THEN CAST({value} AS BOOLEAN) END AS \"{name}\""
+    return f"CASE WHEN {kind} = 'ARRAY' THEN TRY_CAST({value} AS {_duck_type(t)}) END AS \"{name}\""
+
+
+# Latest usable response per day and page, one row per array element, each field kept only when its JSON
+# kind fits the record field.
+COLLECT_RAW_SNAPSHOT_SQL = """
+WITH ok AS (
+  SELECT * FROM api_pages WHERE http_status = 200 AND body IS NOT NULL
+    AND coalesce(json_valid(body), false) AND json_type(body) = 'ARRAY'),
+counted AS (
+  SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY snapshot_day, page_no
+                                              ORDER BY fetched_at DESC, page_id DESC) = 1),
+el AS (SELECT snapshot_day, page_no, unnest(json_extract(body, '$[*]')) AS e FROM counted)
+SELECT """ + ",\n       ".join(_conformed_field_sql(n, t) for n, t in RECORD_FIELDS) + """,
+       snapshot_day, page_no
+FROM el
+"""

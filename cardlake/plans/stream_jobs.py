@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake import storage
 from cardlake.schema import API_PAGE_SCHEMA, CARD_RECORD_SCHEMA, SEARCH_LOG_SCHEMA
 from cardlake.sources.tables import search_log, table_path
+from cardlake.plans.api_jobs import COLLECT_RAW_SNAPSHOT_SQL
 from cardlake.streaming import streams
 
 
@@ -110,3 +111,6 @@ SELECT session_id, min(requested_at) AS session_start, max(requested_at) AS sess
        count(*) AS requests, count(DISTINCT term) AS distinct_terms
 FROM s GROUP BY session_id, sid
 """
+
+# The stream ends with the same records as the batch parse of all responses.
+STREAM_COLLECT_PAGES_SQL = COLLECT_RAW_SNAPSHOT_SQL
