@@ -1,13 +1,14 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Minimum-label propagation with pointer jumping: every node starts with the
-smallest label among itself and its neighbours; each round a node takes the
-smallest label of its neighbourhood and then the label of its label (which
-halves label chains). All steps are joins and grouped ``min`` aggregates,
-which combine map-side, so a node with a huge degree costs no single task
-its whole neighbourhood. Rounds stop when no label changes; each round's
-labels are written to the shared folder, which cuts the lineage and lets a
-lost executor recompute at most one round.
+Every node points at the smallest label it knows, itself at first. In each
+round a node hears its neighbours' labels and passes the smallest one on to
+the node it currently points at, so whole groups move at once; then every
+pointer jumps to its pointer's target, which halves label chains. Together
+the two steps need about as many rounds as the logarithm of the longest
+chain. All steps are joins and grouped ``min`` aggregates, which combine
+map-side, so a node with a huge degree costs no single task its whole
+neighbourhood. Each round's labels are written to the shared folder, which
+cuts the lineage and lets a lost executor recompute at most one round.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 
 from cardlake import storage
 
-MAX_ROUNDS = 200
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of its component.
@@ -26,27 +25,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (any
     direction, repeats allowed); edge ends that are not nodes are ignored.
     """
-    spark = nodes.sparkSession
-    storage.shared_root(spark)
+    storage.shared_root(nodes.sparkSession)
     nodes = nodes.select("node").distinct()
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = storage.materialize(
         both.where(F.col("src") != F.col("dst")).distinct()
         .join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
         .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"), "graph-links")
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(MAX_ROUNDS):
-        neighbour_labels = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label")
-        proposed = labels.unionByName(neighbour_labels).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: adopt the label currently held by one's label.
-        jumped = (proposed.join(proposed.select(F.col("node").alias("label"), F.col("label").alias("hop")),
-                                "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("hop", F.col("label"))).alias("label")))
-        jumped = storage.materialize(jumped, "graph-labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    # Only linked nodes take part in the rounds; the others are their own component.
+    labels = links.groupBy(F.col("src").alias("node")).agg(F.least("src", F.min("dst")).alias("label"))
+    while True:
+        labels = storage.materialize(_round(links, labels), "graph-labels")
+        if labels.where("changed").limit(1).count() == 0:
+            break
+        labels = labels.drop("changed")
+    return (nodes.join(labels, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("component")))
+
+
+def _round(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round of hearing, passing on and jumping; ``changed`` marks nodes whose label fell."""
+    heard = (links.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
+             .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("heard")))
+    known = labels.join(heard, "node")
+    proposed = (known.select("node", F.least("label", "heard").alias("new"), F.col("label").alias("old"))
+                .unionByName(known.select(F.col("label").alias("node"), F.col("heard").alias("new"),
+                                          F.lit(None).cast(labels.schema["label"].dataType).alias("old")))
+                .groupBy("node").agg(F.min("new").alias("new"), F.min("old").alias("old")))
+    targets = proposed.select(F.col("node").alias("new"), F.col("new").alias("hop"))
+    return (proposed.join(targets, "new", "left")
+            .select("node", F.least("new", F.coalesce("hop", "new")).alias("label"), "old")
+            .select("node", "label", (F.col("label") != F.col("old")).alias("changed")))
