@@ -32,7 +32,8 @@ class WordIds:
         self.model = self.tokenizer.model
         bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: bytes_as_letters.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
-        self.parts, self.words = BoundedCache(self._part), BoundedCache(self._word)
+        # Full, the two take about 250 MB; smaller ones start anew so often that common words are merged again and again.
+        self.parts, self.words = BoundedCache(self._part, 400_000), BoundedCache(self._word, 650_000)
 
     def _part(self, part: str) -> bytes:
         return array("I", [t.id for t in self.model.tokenize(part.translate(self.letters))]).tobytes()

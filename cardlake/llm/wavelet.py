@@ -72,9 +72,9 @@ class WaveletMatrix:
         width = int(ids.max()).bit_length() if len(ids) else 0
         rest, planes = ids.astype(np.uint16 if width <= 16 else np.uint32), []
         for level in reversed(range(width)):
-            bits = (rest >> level & 1).astype(bool)
+            bits = rest & rest.dtype.type(1 << level) != 0
             planes.append(Plane.of(bits))
-            rest = np.concatenate([rest[~bits], rest[bits]])
+            rest = np.concatenate([np.compress(~bits, rest), np.compress(bits, rest)])
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -98,9 +98,9 @@ class WaveletMatrix:
         for level, plane in enumerate(reversed(self.planes)):
             bits, moved = plane.bits(), ids
             ids = np.empty_like(moved)
-            zeros = self.size - np.count_nonzero(bits)
-            ids[~bits] = moved[:zeros]
-            ids[bits] = moved[zeros:] | moved.dtype.type(1 << level)
+            zeros, ones = np.flatnonzero(~bits), np.flatnonzero(bits)
+            ids[zeros] = moved[:len(zeros)]
+            ids[ones] = moved[len(zeros):] | moved.dtype.type(1 << level)
         return ids.astype("<u4")
 
     def access(self, at: np.ndarray) -> np.ndarray:
