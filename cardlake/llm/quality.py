@@ -75,8 +75,10 @@ def fit(documents: list[str], targets: np.ndarray, passes: int = 3, alpha: float
         share = (targets.sum() + 1) / (len(targets) + 2)
         return QualityModel(np.zeros(1 << BITS), float(np.log(share / (1 - share))))
     found, ends = features(documents)
-    rows = [np.unique(found[a:b], return_counts=True) for a, b in zip(ends[:-1], ends[1:])]
-    values = [counts / np.sqrt(max(1, counts.sum())) for _, counts in rows]
+    rows = []
+    for a, b in zip(ends[:-1], ends[1:]):
+        at, counts = np.unique(found[a:b], return_counts=True)
+        rows.append((at, (counts / np.sqrt(max(1, b - a))).astype(np.float32)))
     z, n, bias, bias_n = np.zeros(1 << BITS), np.zeros(1 << BITS), 0.0, 1.0
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -85,7 +87,7 @@ def fit(documents: list[str], targets: np.ndarray, passes: int = 3, alpha: float
     random = np.random.default_rng(seed)
     for _ in range(passes):
         for i in random.permutation(len(rows)):
-            at, x = rows[i][0], values[i]
+            at, x = rows[i]
             w = weights(z[at], n[at])
             error = 1 / (1 + np.exp(-np.clip(w @ x + bias, -35, 35))) - targets[i]
             g = error * x
