@@ -52,6 +52,15 @@ def is_plain_contains(lowered_pattern: Column) -> Column:
     return (wildcards == 2) & without_escapes.startswith("%") & without_escapes.endswith("%")
 
 
+def folded(value: Column) -> Column:
+    """Lower case, letter by letter.
+
+    ``lower`` alone writes a sigma at the end of a word differently and makes
+    two characters of a dotted capital I, so both are replaced before.
+    """
+    return F.lower(F.translate(value, "Σİ", "σi"))
+
+
 def ngrams(value: Column, n) -> Column:
     """All substrings of ``n`` code points of ``value`` (overlapping); empty when shorter or null.
 

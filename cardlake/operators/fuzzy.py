@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import storage
+from cardlake.functions.patterns import folded
 from cardlake.operators.search import WILDCARD_BROADCAST_LIMIT, TermIndex
 
 
@@ -46,13 +47,15 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
     storage.shared_root(spark)
     catalog = storage.materialize(
         names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-        .select("name", F.lower("name").alias("lname")).withColumn("nlen", F.length("lname")), "fuzzy-names")
+        .select("name", folded(F.col("name")).alias("lname")).withColumn("nlen", F.length("lname")), "fuzzy-names")
     remaining = storage.materialize(
         terms.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull()).distinct()
-        .select("term", F.lower("term").alias("lterm")).withColumn("tlen", F.length("lterm")), "fuzzy-terms")
+        .select("term", folded(F.col("term")).alias("lterm")).withColumn("tlen", F.length("lterm")), "fuzzy-terms")
     index = TermIndex(catalog.select("name", "lname"), key="name", columns=("lname",))
     found = []
     radius = start_radius
+    if catalog.limit(1).count() == 0:  # no radius would ever reach a name
+        remaining = remaining.limit(0)
     while True:
         parts = radius + 1
         sizes = remaining.agg(F.count(F.lit(1)).alias("left"),

@@ -57,6 +57,8 @@ def train_rarity_model(records: DataFrame) -> tuple[PipelineModel, DataFrame]:
 def score_rarity(model: PipelineModel, prepared: DataFrame) -> DataFrame:
     """Predicted rarity and its probability for every prepared record."""
     labels = model.stages[0].labels
+    # A record is scored whatever its own rarity is, also one that training never saw.
+    model.stages[0].setHandleInvalid("keep")
     scored = model.transform(prepared)
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_rarity", labels=labels)
     return to_name.transform(scored).withColumn(
@@ -87,7 +89,7 @@ def _cosine(a: Column, b: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, key: str, k: int = 5, bands: int = 8, rows: int = 4,
-                       bucket_scale: float = 0.8, min_similarity: float = 0.5) -> DataFrame:
+                       bucket_scale: float = 0.8) -> DataFrame:
     """Up to ``k`` most similar other rows per row by cosine similarity of unit vectors.
 
     Random-projection LSH gives ``bands * rows`` quantized projections; each
@@ -114,7 +116,6 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int = 5, bands: int = 8,
     scored = (candidates.join(units.select(F.col(key).alias("a"), F.col("unit").alias("ua")), "a")
               .join(units.select(F.col(key).alias("b"), F.col("unit").alias("ub")), "b")
               .select(F.col("a").alias(key), F.col("b").alias("neighbour"),
-                      _cosine(F.col("ua"), F.col("ub")).alias("similarity"))
-              .where(F.col("similarity") >= min_similarity))
+                      _cosine(F.col("ua"), F.col("ub")).alias("similarity")))
     return top_k_per_group(scored, [key], [F.col("similarity").desc(), F.col("neighbour").asc()], k,
                            salt_col="neighbour")

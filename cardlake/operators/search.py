@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import storage
-from cardlake.functions.patterns import (contains_pattern, contains_pattern_text, is_plain_contains,
+from cardlake.functions.patterns import (contains_pattern, contains_pattern_text, folded, is_plain_contains,
                                          literal_runs, matches, ngrams)
 
 SEARCH_COLUMNS = ("name", "text", "artist")
@@ -38,7 +38,7 @@ def search(df: DataFrame, term: str, columns: Sequence[str] = SEARCH_COLUMNS,
     pattern = contains_pattern_text(term)
     condition = None
     for c in columns:
-        hit = F.col(c).ilike(pattern)
+        hit = F.like(folded(F.col(c)), folded(F.lit(pattern)))
         condition = hit if condition is None else (condition | hit)
     return df.where(condition).select(*output)
 
@@ -55,7 +55,7 @@ def gram_postings(values: DataFrame, key: str, lowered_columns: Sequence[str]) -
 
 def _prepare_terms(terms: DataFrame, term_col: str) -> DataFrame:
     pattern = contains_pattern(F.col(term_col))
-    lowered = F.lower(pattern)
+    lowered = folded(pattern)
     runs = literal_runs(lowered)
     longest = F.array_max(F.transform(runs, lambda r: F.length(r)))
     n = F.least(longest, F.lit(MAX_GRAM))
@@ -85,7 +85,7 @@ class TermIndex:
         # check: write them once, spread over the configured shuffle width so
         # the CPU-heavy n-gram extraction runs on every core even for a small input.
         width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        lowered = [F.lower(F.col(c)).alias(_lowered(c)) for c in self.columns]
+        lowered = [folded(F.col(c)).alias(_lowered(c)) for c in self.columns]
         self.values = storage.materialize(
             df.select(key, *self.carry, *lowered).repartition(width, key), "search-values")
 

@@ -167,25 +167,22 @@ def daily_refresh(spark: SparkSession, records: DataFrame, serving_path: str, ro
     for day in days:
         day_rows = records.where(F.col("snapshot_day") == F.lit(day))
         land_bronze(spark, day_rows, f"{root}/bronze")
-        # Six writes read the day's bronze; keep it cached while they run.
-        bronze = read_bronze(spark, f"{root}/bronze").persist()
-        try:
-            upserted = keys.upsert(gold.read(SERVING_SCHEMA).select(*SERVING_COLUMNS),
-                                   keys.winners(bronze.where(F.col("id").isNotNull())))
-            quarantine_path = f"{root}/quarantine/snapshot_day={day.isoformat()}"
-            # Silver, the day's quarantine and the new gold data depend only on
-            # bronze, so they are written side by side; gold becomes current (and
-            # the day finished) only after all three succeeded.
-            with ThreadPoolExecutor(max_workers=3) as pool:
-                silver = pool.submit(publish_silver, spark, bronze, f"{root}/silver")
-                held = pool.submit(lambda: keys.quarantine(bronze).drop("snapshot_day").write.mode("overwrite")
-                                   .parquet(quarantine_path))
-                staged = pool.submit(gold.stage, upserted)
-                silver.result()
-                held.result()
-                gold.point_to(staged.result(), state={"last_day": day.isoformat()})
-        finally:
-            bronze.unpersist()
+        # Bronze is stored by now, so each write below reads only its own columns of it.
+        bronze = read_bronze(spark, f"{root}/bronze")
+        upserted = keys.upsert(gold.read(SERVING_SCHEMA).select(*SERVING_COLUMNS),
+                               keys.winners(bronze.where(F.col("id").isNotNull())))
+        quarantine_path = f"{root}/quarantine/snapshot_day={day.isoformat()}"
+        # Silver, the day's quarantine and the new gold data depend only on
+        # bronze, so they are written side by side; gold becomes current (and
+        # the day finished) only after all three succeeded.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            silver = pool.submit(publish_silver, spark, bronze, f"{root}/silver")
+            held = pool.submit(lambda: keys.quarantine(bronze).drop("snapshot_day").write.mode("overwrite")
+                               .parquet(quarantine_path))
+            staged = pool.submit(gold.stage, upserted)
+            silver.result()
+            held.result()
+            gold.point_to(staged.result(), state={"last_day": day.isoformat()})
     return read_gold(spark, gold_root)
 
 

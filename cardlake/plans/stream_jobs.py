@@ -18,6 +18,10 @@ from cardlake.streaming import streams
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """The table as a stream of its files: those in its folder, or the one file that it is."""
+    path = table_path(tables_dir, name)
+    if storage.is_folder(spark, path):
+        return streams.read_stream(spark, path, schema, max_files_per_trigger=1)
     return streams.read_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet", max_files_per_trigger=1)
 
 

@@ -38,6 +38,8 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     ``elements`` holds the top-level array elements as VARIANT values for ok
     responses; ``records`` is their count.
     """
+    # An object with a repeated key is valid JSON text; its last value counts.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     valid, value = _parse_exact(F.col("body"))
     elements = F.try_variant_get(value, "$", "array<variant>")
     http_error = (F.col("http_status") != 200) | F.col("body").isNull()
@@ -97,10 +99,15 @@ def _is_number(k: Column) -> Column:
 
 
 def conformed_value(value: Column, data_type: T.DataType) -> Column:
-    """Read one field as ``data_type`` when its JSON kind fits, else null."""
+    """Read one field as ``data_type`` when its JSON kind fits, else null; elements and nested fields likewise."""
     if isinstance(data_type, T.ArrayType):
-        # A typed read of a non-array value fails and yields null.
-        return F.try_variant_get(value, "$", data_type.simpleString())
+        # Reading a value of another kind as an array yields null.
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return F.transform(elements, lambda element: conformed_value(element, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        fields = [conformed_value(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).cast(f.dataType).alias(f.name)
+                  for f in data_type.fields]
+        return F.when(object_fields(value).isNotNull(), F.struct(*fields))
     k = kind(value)
     if isinstance(data_type, T.StringType):
         return F.when(k == "STRING", F.try_variant_get(value, "$", "string"))

@@ -58,15 +58,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return exists(spark, path) and bool(_fs(spark, path).getFileStatus(_path(spark, path)).isDirectory())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     _fs(spark, path).mkdirs(_path(spark, path))
 
 
-def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> bool:
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small text file atomically: write a hidden file, then rename it into place.
 
-    Without ``replace`` the rename fails when ``path`` already exists, and
-    False is returned: two writers can never both create the same file.
+    Returns False when ``path`` already exists. Where the store's rename
+    overwrites files, only one writer may commit to a table at a time.
     """
     fs = _fs(spark, path)
     target = _path(spark, path)
@@ -76,8 +80,6 @@ def write_text(spark: SparkSession, path: str, text: str, replace: bool = False)
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if replace and fs.exists(target):
-        fs.delete(target, False)
     if fs.exists(target) or not fs.rename(staging, target):
         fs.delete(staging, False)
         return False
@@ -111,14 +113,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(target))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never call it on input paths)."""
-    fs = _fs(spark, path)
-    target = _path(spark, path)
-    if fs.exists(target):
-        fs.delete(target, True)
-
-
 class VersionedTable:
     """A table whose versions are listed in an append-only log of small files.
 
