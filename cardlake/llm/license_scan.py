@@ -11,6 +11,8 @@ parameter of a few kilobytes and are broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,16 +46,16 @@ TEMPLATES = (
 )
 
 
-def words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` worked out a single time however often it is used."""
+    return F.transform(F.array(value), then)[0]
 
 
-def word_pairs(tokens: Column) -> Column:
-    """The distinct neighbouring pairs."""
-    return F.array_distinct(F.zip_with(
-        F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))),
-        F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
+def word_pairs(text: Column) -> Column:
+    """The distinct pairs of neighbouring words; words are lower-case runs of letters and digits."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return once(words, lambda w: F.array_distinct(F.zip_with(
+        F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b))))
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
@@ -64,30 +66,25 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     the first by name. Null and empty texts match nothing, nor do passages of
     fewer than two words. Repeated rows are reported each.
     """
-    spark = docs.sparkSession
-    known = (spark.createDataFrame(list(templates), "license string, template string")
-             .select("license", word_pairs(words(F.col("template"))).alias("template_pairs")).where(F.size("template_pairs") > 0))
-    sizes = [r[0] for r in known.select(F.size("template_pairs")).collect()]
-    least, most = min(sizes) * threshold / (2 - threshold) - 1e-9, max(sizes) * (2 - threshold) / threshold + 1e-9
-    size = F.size("pairs")
-    passages = (docs.select("doc_id", F.explode(F.array_distinct(F.concat(
-                    F.split("text", r"\R"), F.split("text", r"\R\s*\R")))).alias("passage"))
-                .withColumn("words", words(F.col("passage")))
-                .where(F.size("words") > least)  # a text of n words has fewer than n pairs
-                .select("doc_id", "passage", word_pairs(F.col("words")).alias("pairs"))
-                .where(size.between(least, most)))
-    matches = F.filter(
-        F.transform(F.col("templates"), lambda t: F.struct(
+    known = (docs.sparkSession.createDataFrame(list(templates), "license string, template string")
+             .select("license", word_pairs(F.col("template")).alias("pairs")).where(F.size("pairs") > 0)
+             .agg(F.collect_list(F.struct("license", "pairs")).alias("templates")))
+    passages = docs.select("doc_id", F.explode(F.array_distinct(F.concat(
+        F.split("text", r"\R"), F.split("text", r"\R\s*\R")))).alias("passage"))
+
+    def similar(pairs: Column) -> Column:
+        size = F.size(pairs)
+        return F.filter(F.transform(F.col("templates"), lambda t: F.struct(
             # With all of the smaller set in common, could the two be similar enough?
             F.when(2 * F.least(size, F.size(t["pairs"])) / (size + F.size(t["pairs"])) >= threshold,
-                   2 * F.size(F.array_intersect("pairs", t["pairs"])) / (size + F.size(t["pairs"]))).alias("similarity"),
-            t["license"].alias("license"))),
-        lambda m: m["similarity"] >= threshold)
-    collected = known.agg(F.collect_list(F.struct("license", F.col("template_pairs").alias("pairs"))).alias("templates"))
+                   2 * F.size(F.array_intersect(pairs, t["pairs"])) / (size + F.size(t["pairs"]))).alias("similarity"),
+            t["license"].alias("license"))), lambda m: m["similarity"] >= threshold)
+
+    matches = once(word_pairs(F.col("passage")), similar)
     best = F.array_sort(F.col("matches"), lambda a, b: F.when(a["similarity"] > b["similarity"], -1)
                         .when(a["similarity"] < b["similarity"], 1).when(a["license"] < b["license"], -1)
                         .when(a["license"] > b["license"], 1).otherwise(0))[0]
-    return (passages.crossJoin(F.broadcast(collected))  # one row of templates
+    return (passages.crossJoin(F.broadcast(known))  # one row of templates
             .select("doc_id", "passage", matches.alias("matches")).where(F.size("matches") > 0)
             .select("doc_id", "passage", best.alias("best"))
             .select("doc_id", "best.license", "passage", "best.similarity"))
