@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from cardlake import storage
 from cardlake.schema import PARSED_RECORD_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS
 from cardlake.sources import api
+from cardlake.sources.json_types import infer_types
 from cardlake.sources.raw_json import read_raw, write_raw_by_day
 from cardlake.sources.tables import api_pages
 
@@ -71,16 +72,12 @@ def mistyped_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infer_raw_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The schema a schema-on-read landing infers from the raw records: one row per field.
+    """The type of every top-level field of the raw records, inferred from all its values.
 
-    The object elements are landed as JSON Lines in the shared work folder and
-    read back with Spark's JSON schema inference, which runs on the executors.
+    Integers mixed with fractions are doubles, nulls change nothing, and any
+    other mixture of kinds is a string. Names are case-sensitive.
     """
-    out = storage.new_work_dir(spark, "raw-lines")
-    _ok_objects(spark, tables_dir).select(F.to_json("element").alias("value")).write.text(out)
-    inferred = spark.read.option("primitivesAsString", "false").json(out).schema
-    rows = [(f.name, f.dataType.simpleString()) for f in inferred.fields]
-    return spark.createDataFrame(rows, "field string, type string")
+    return infer_types(_ok_objects(spark, tables_dir), "_m")
 
 
 def api_page_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake import storage
 from cardlake.schema import API_PAGE_SCHEMA, CARD_RECORD_SCHEMA, SEARCH_LOG_SCHEMA
-from cardlake.sources.tables import search_log, table_path
+from cardlake.sources.tables import table_path
 from cardlake.plans.api_jobs import COLLECT_RAW_SNAPSHOT_SQL
 from cardlake.streaming import streams
 
@@ -52,26 +52,21 @@ def stream_dedup_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_search_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly request counts from the streaming log, dropping lines more than two hours late.
-
-    Hours still open when the bounded input ends are closed from the same
-    input with the batch form of the aggregation.
-    """
+    """Hourly request counts from the streaming log, dropping lines more than two hours late."""
     run = _run(spark, "stream-hourly")
     streams.hourly_counts_stream(_stream(spark, tables_dir, "search_log", SEARCH_LOG_SCHEMA), run)
-    emitted = spark.read.parquet(run.path("hourly"))
-    closed = streams.complete_with_batch(emitted, streams.hourly_counts(search_log(spark, tables_dir)),
-                                         ["window_start"])
-    return closed.select("window_start", "requests", "blank_requests", "sessions")
+    return streams.read_hourly_counts(spark, run)
 
 
 def stream_session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Activity sessions per browser session from the streaming log (30 minutes of silence ends one)."""
+    """Activity sessions per browser session from the streaming log (30 minutes of silence ends one).
+
+    The stream stores each request once; sessions are formed from the stored
+    requests when they are read, because a line that arrives late may join two of them.
+    """
     run = _run(spark, "stream-sessions")
-    streams.session_windows_stream(_stream(spark, tables_dir, "search_log", SEARCH_LOG_SCHEMA), run)
-    emitted = spark.read.parquet(run.path("sessions"))
-    return streams.complete_with_batch(emitted, streams.session_windows(search_log(spark, tables_dir)),
-                                       ["session_id", "session_start"])
+    streams.dedup_log_stream(_stream(spark, tables_dir, "search_log", SEARCH_LOG_SCHEMA), run)
+    return streams.session_windows(streams.read_deduplicated_log(spark, run))
 
 
 def stream_collect_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

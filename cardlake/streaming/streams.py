@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardlake import storage
 from cardlake.functions.time import utc_date
 from cardlake.operators import keys, normalize
-from cardlake.schema import CARD_RECORD_COLUMNS, CARD_RECORD_SCHEMA, PARSED_RECORD_SCHEMA, SERVING_COLUMNS
+from cardlake.schema import CARD_RECORD_COLUMNS, CARD_RECORD_SCHEMA, PARSED_RECORD_SCHEMA, SEARCH_LOG_SCHEMA, SERVING_COLUMNS
 from cardlake.sources import api
 
 LATENESS = "2 hours"
@@ -179,34 +179,38 @@ def read_stream_gold(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 # ------------------------------------------------------------ search log
 
+STORED_REQUEST_SCHEMA = T.StructType(SEARCH_LOG_SCHEMA.fields + [
+    T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+
+
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if storage.exists(spark, path) else None
+    return spark.read.schema(STORED_REQUEST_SCHEMA).parquet(path) if storage.exists(spark, path) else None
 
 
-def dedup_log_stream(log: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Write each request once, however often and in whatever order its lines arrive.
+def _store_requests(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add the requests of a batch that are not stored yet.
 
-    Each batch keeps lines whose request_id is not yet in the output, looking
-    only at the output partitions of the batch's days (a request's copies
-    share requested_at), and writes them to its own batch partition, which a
-    replay overwrites.
+    Only the stored days of the batch are looked at (a request's copies share
+    requested_at). The batch has partitions of its own, which a replay overwrites.
     """
-    spark = log.sparkSession
-    out = run.path("requests")
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["request_id"]).withColumn("day", utc_date(F.col("requested_at")))
+    stored = _existing(spark, path)
+    if stored is not None:
+        days = fresh.select("day").distinct()
+        seen = stored.where(F.col("batch") != batch_id).join(days, "day", "left_semi").select("day", "request_id")
+        fresh = fresh.join(seen, ["day", "request_id"], "left_anti")
+    (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
+
+
+def dedup_log_stream(log: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Write each request once, however often and in whatever order its lines arrive."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            fresh = batch.dropDuplicates(["request_id"]).withColumn("day", utc_date(F.col("requested_at")))
-            stored = _existing(spark, out)
-            if stored is not None:
-                # A batch spans a few days at most, so the day list is broadcast.
-                days = fresh.select("day").distinct()
-                seen = (stored.where(F.col("batch") != batch_id).join(F.broadcast(days), "day", "left_semi")
-                        .select("day", "request_id"))
-                fresh = fresh.join(seen, ["day", "request_id"], "left_anti")
-            (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(out))
+            _store_requests(batch, batch_id, run.path("requests"))
         finally:
             batch.unpersist()
 
@@ -215,8 +219,10 @@ def dedup_log_stream(log: DataFrame, run: StreamRun, available_now: bool = True)
 
 
 def read_deduplicated_log(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return spark.read.parquet(run.path("requests")).select(
-        "request_id", "session_id", "requested_at", "logged_at", "channel", "term")
+    stored = _existing(spark, run.path("requests"))
+    if stored is None:
+        return spark.createDataFrame([], SEARCH_LOG_SCHEMA)
+    return stored.select(*SEARCH_LOG_SCHEMA.fieldNames())
 
 
 def _kept(log: DataFrame) -> DataFrame:
@@ -224,58 +230,48 @@ def _kept(log: DataFrame) -> DataFrame:
     return log.where(F.col("logged_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATENESS}"))
 
 
-def _hourly_aggregates(streaming: bool) -> list:
-    blank = F.col("term").isNull() | (F.length("term") == 0)
-    # Streaming aggregations have no exact distinct count, so the stream keeps
-    # each open hour's session ids in state; the batch form counts distinct
-    # values with Spark's two-phase distinct aggregation instead.
-    sessions = (F.size(F.collect_set("session_id")).cast("bigint") if streaming
-                else F.countDistinct("session_id"))
-    return [F.count(F.lit(1)).alias("requests"),
-            F.count(F.when(blank, 1)).alias("blank_requests"),
-            sessions.alias("sessions")]
-
-
 def hourly_counts_stream(log: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Hourly request counts, each hour appended once the watermark shows it can no longer change.
+    """Keep hourly request counts current, whatever the order in which lines arrive.
 
-    Lines that arrive more than two hours after their request are dropped;
-    with lines arriving in log order, the two-hour watermark on requested_at
-    therefore never discards a kept line, and an hour closes two hours
-    after its end.
+    Lines logged more than two hours after their request are dropped. Every
+    batch first stores its new requests, then counts the hours of its days
+    again from all stored requests and replaces these days. Repeating either
+    step after a stop gives the same tables. An hour is final once no file with
+    its lines is outstanding: it needs no watermark, which would drop older files.
     """
-    counted = (_kept(log).withWatermark("requested_at", LATENESS)
-               .dropDuplicatesWithinWatermark(["request_id"])
-               .groupBy(F.window("requested_at", "1 hour"))
-               .agg(*_hourly_aggregates(streaming=True))
-               .select(F.col("window.start").alias("window_start"), "requests", "blank_requests", "sessions"))
-    writer = (counted.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", run.checkpoint).option("path", run.path("hourly")))
+    spark, requests = log.sparkSession, run.path("requests")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        kept = _kept(batch).persist()
+        try:
+            _store_requests(kept, batch_id, requests)
+            days = kept.select(utc_date(F.col("requested_at")).alias("day")).distinct()
+            counts = hourly_counts(_existing(spark, requests).join(days, "day", "left_semi"))
+            (counts.withColumn("day", utc_date(F.col("window_start"))).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(run.path("hourly")))
+        finally:
+            kept.unpersist()
+
+    writer = log.writeStream.foreachBatch(apply).option("checkpointLocation", run.checkpoint)
     return _run(writer, available_now)
 
 
-def hourly_counts(log: DataFrame) -> DataFrame:
-    """The same hourly counts over a bounded log, as a batch job."""
-    kept = _kept(log).dropDuplicates(["request_id"])
-    return (kept.groupBy(F.window("requested_at", "1 hour")).agg(*_hourly_aggregates(streaming=False))
-            .select(F.col("window.start").alias("window_start"), "requests", "blank_requests", "sessions"))
+HOURLY_SCHEMA = "window_start timestamp, requests bigint, blank_requests bigint, sessions bigint"
 
 
-def session_windows_stream(log: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Activity sessions per browser session (30 minutes of silence ends one), appended when closed."""
-    sessions = (log.where(F.col("session_id").isNotNull())
-                .withWatermark("requested_at", LATENESS)
-                .dropDuplicatesWithinWatermark(["request_id"])
-                .groupBy("session_id", F.session_window("requested_at", SESSION_GAP))
-                .agg(*_session_aggregates()))
-    writer = (_session_columns(sessions).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", run.checkpoint).option("path", run.path("sessions")))
-    return _run(writer, available_now)
+def read_hourly_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
+    if not storage.exists(spark, run.path("hourly")):
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    return spark.read.schema(HOURLY_SCHEMA).parquet(run.path("hourly")).drop("day")
 
 
-def _session_aggregates() -> list:
-    return [F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end"),
-            F.count(F.lit(1)).alias("requests"), F.size(F.collect_set("term")).cast("bigint").alias("distinct_terms")]
+def hourly_counts(log: DataFrame) -> DataFrame:
+    """Requests, blank requests and distinct sessions per UTC hour of a bounded log."""
+    blank = F.col("term").isNull() | (F.length("term") == 0)
+    return (_kept(log).dropDuplicates(["request_id"]).groupBy(F.window("requested_at", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(blank, 1)).alias("blank_requests"),
+                 F.countDistinct("session_id").alias("sessions"))
+            .select(F.col("window.start").alias("window_start"), "requests", "blank_requests", "sessions"))
 
 
 def _session_columns(df: DataFrame) -> DataFrame:
@@ -283,7 +279,7 @@ def _session_columns(df: DataFrame) -> DataFrame:
 
 
 def session_windows(log: DataFrame) -> DataFrame:
-    """The same activity sessions over a bounded log, as a batch job.
+    """Activity sessions per browser session of a bounded log (30 minutes of silence ends one).
 
     Sessions are first formed inside hourly chunks of each browser session,
     so a session id with a large share of all requests is spread over many
@@ -316,11 +312,6 @@ def session_windows(log: DataFrame) -> DataFrame:
     return _session_columns(sessions)
 
 
-def complete_with_batch(emitted: DataFrame, batch: DataFrame, keys_: list[str]) -> DataFrame:
-    """Close the groups a bounded stream left open: add batch rows for keys not yet emitted."""
-    return emitted.unionByName(batch.join(emitted.select(*keys_), keys_, "left_anti"))
-
-
 # ------------------------------------------------------------ API pages
 
 PAGE_INDEX_SCHEMA = T.StructType([

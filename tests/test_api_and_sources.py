@@ -126,3 +126,19 @@ def test_mistyped_flags(pages):
                                           ("reserved", T.BooleanType()), ("printings", T.ArrayType(T.StringType()))]])
     totals = flags.select(*[F.sum(F.col(c).cast("int")).alias(c) for c in flags.columns]).collect()[0]
     assert (totals.cmc, totals.name, totals.reserved, totals.printings) == (1, 1, 1, 1)
+
+
+def test_types_are_inferred_from_all_values(spark, scratch):
+    from cardlake.plans.api_jobs import infer_raw_schema
+    # Made-up API responses whose fields mix kinds.
+    first = ('[{"whole": 3.0, "big": 12345678901234567890, "name": "a", "Name": 1, "empty": {}, "mixed": 1, "none": null,'
+             ' "list": [], "deep": [{"b": 1, "a": [true]}], "number": 10.0, "either": [1]}, 7]')
+    second = ('[{"whole": 20.0, "big": 1, "mixed": "x", "list": [null], "deep": [null, {"b": 2.5}, {"C": "t"}],'
+              ' "number": 4, "either": {"a": 1}, "flag": false}]')
+    rows = [(1, DAY1, 1, PAGES[0][3], 200, first), (2, DAY1, 2, PAGES[0][3], 200, second),
+            (3, DAY1, 3, PAGES[0][3], 500, '[{"lost": 1}]')]
+    spark.createDataFrame(rows, PAGE_SCHEMA).write.parquet(f"{scratch}/kinds/api_pages.parquet")
+    assert {r.field: r.type for r in infer_raw_schema(spark, f"{scratch}/kinds").collect()} == {
+        "whole": "double", "big": "bigint", "name": "string", "Name": "bigint", "empty": "struct<>", "mixed": "string",
+        "none": "string", "list": "array<string>", "deep": "array<struct<C:string,a:array<boolean>,b:double>>",
+        "number": "double", "either": "string", "flag": "boolean"}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlake import storage
@@ -114,6 +115,34 @@ def test_hourly_counts_drop_late_lines(spark):
         (dt.datetime(2026, 11, 3, 10, 0), 2, 1, 1)]
 
 
+def test_streamed_counts_and_sessions_take_older_files_last(spark, scratch, monkeypatch):
+    t = dt.datetime(2026, 11, 3, 10, 15)
+    minute = dt.timedelta(minutes=1)
+    files = [[(4, 7, t + 600 * minute, t + 600 * minute, "page", "new")],
+             [(1, 7, t, t, "page", "red"), (3, 7, t + 40 * minute, t + 40 * minute, "page", None)],
+             [(2, 7, t + 20 * minute, t + 20 * minute, "api", "elf"), (1, 7, t, t, "page", "red")]]
+    src = f"{scratch}/late-files"
+    counts, sessions = streams.StreamRun(f"{scratch}/late-counts"), streams.StreamRun(f"{scratch}/late-sessions")
+    real_counts = streams.hourly_counts
+
+    def stopped(log):
+        raise RuntimeError("stopped between storing requests and counting them")
+
+    for number, lines in enumerate(files):
+        spark.createDataFrame(lines, SEARCH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        if number == 1:
+            monkeypatch.setattr(streams, "hourly_counts", stopped)
+            with pytest.raises(Exception, match="stopped between"):
+                streams.hourly_counts_stream(streams.read_stream(spark, src, SEARCH_LOG_SCHEMA), counts)
+            monkeypatch.setattr(streams, "hourly_counts", real_counts)
+        streams.hourly_counts_stream(streams.read_stream(spark, src, SEARCH_LOG_SCHEMA), counts)
+        streams.dedup_log_stream(streams.read_stream(spark, src, SEARCH_LOG_SCHEMA), sessions)
+    hour = dt.datetime(2026, 11, 3, 10)
+    assert sorted(map(tuple, streams.read_hourly_counts(spark, counts).collect())) == [
+        (hour, 3, 1, 1), (hour + 600 * minute, 1, 0, 1)]
+    formed = streams.session_windows(streams.read_deduplicated_log(spark, sessions))
+    assert sorted(map(tuple, formed.collect())) == [
+        (7, t, t + 40 * minute, 3, 2), (7, t + 600 * minute, t + 600 * minute, 1, 1)]
 
 
 def test_sessions_span_hour_boundaries_and_hot_sessions(spark):
