@@ -36,9 +36,12 @@ class WordIds:
         self.parts, self.words = BoundedCache(self._part, 400_000), BoundedCache(self._word, 650_000)
 
     def _part(self, part: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(part.translate(self.letters))]).tobytes()
+        letters = part if part.isascii() else part.translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self.parts[word.lower()]
         # The names of special tokens have a meaning of their own to the library.
         if self._plain(word) and "<|" not in word:
             return b"".join(map(self.parts.__getitem__, self._parts(word.lower())))
