@@ -76,6 +76,32 @@ UNION ALL SELECT 'printings', count(*) FROM (
 """
 
 
+def missing_printings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set codes that are listed for a card name although no record has that name in that set.
+
+    ``listed_by`` counts the ids through which a name lists the code. Names,
+    sets and printings come from the stored silver tables.
+    """
+    root = storage.new_work_dir(spark, "lake")
+    refresh.land_bronze(spark, card_records(spark, tables_dir), f"{root}/bronze")
+    refresh.publish_silver(spark, refresh.read_bronze(spark, f"{root}/bronze"), f"{root}/silver")
+    cards = refresh.read_silver(spark, f"{root}/silver", "cards").where(F.col("name").isNotNull())
+    codes = refresh.read_silver(spark, f"{root}/silver", "printings")
+    listed = (cards.select("card_id", "name").distinct().join(codes.where(F.col("set_code").isNotNull()), "card_id")
+              .groupBy("name", "set_code").agg(F.countDistinct("card_id").alias("listed_by")))
+    return listed.join(cards.select("name", F.col("set").alias("set_code")), ["name", "set_code"], "left_anti")
+
+
+MISSING_PRINTINGS_SQL = """
+WITH names AS (SELECT DISTINCT id, name FROM card_records WHERE id IS NOT NULL AND name IS NOT NULL),
+codes AS (SELECT DISTINCT id, unnest(printings) AS set_code FROM card_records WHERE id IS NOT NULL)
+SELECT name, set_code, count(DISTINCT id) AS listed_by FROM names JOIN codes USING (id)
+WHERE set_code IS NOT NULL AND (name, set_code) NOT IN (
+  SELECT (name, "set") FROM card_records WHERE name IS NOT NULL AND "set" IS NOT NULL)
+GROUP BY name, set_code
+"""
+
+
 def quarantine_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write card records without an id to a quarantine table and return them."""
     path = storage.new_work_dir(spark, "quarantine")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake import storage
 from cardlake.operators import keys
-from cardlake.plans import refresh
+from cardlake.plans import layer_jobs, refresh
 from cardlake.schema import CARD_RECORD_SCHEMA, SEARCH_LOG_SCHEMA, SERVING_COLUMNS
 from cardlake.streaming import streams
 from tests.helpers import DAY1, DAY2, records, serving
@@ -44,6 +44,17 @@ def test_bronze_keeps_numeric_set_names_and_replaces_whole_layer(spark, scratch)
     assert "007" not in {r.set_name for r in refresh.read_bronze(spark, root).collect()}
 
 
+def test_missing_printings_by_hand(spark, scratch):
+    # Made-up records: id a has two names, Elf exists in AAA and, without an id, in BBB.
+    rows = [{"id": "a", "name": "Elf", "set": "AAA", "printings": ["AAA", "BBB", "CCC", None]},
+            {"id": "a", "name": "Elf", "set": "AAA", "printings": ["CCC", "CCC"]},
+            {"id": "a", "name": "Elfe", "set": "AAA"}, {"id": "b", "name": "Elf", "set": "AAA", "printings": ["CCC"]},
+            {"id": None, "name": "Elf", "set": "BBB", "printings": ["DDD"]}]
+    records(spark, rows).write.parquet(f"{scratch}/listed/card_records.parquet")
+    got = layer_jobs.missing_printings(spark, f"{scratch}/listed").collect()
+    assert sorted(map(tuple, got)) == [("Elf", "CCC", 2), ("Elfe", "BBB", 1), ("Elfe", "CCC", 1)]
+
+
 def test_landing_a_day_twice_changes_nothing(spark, scratch):
     root = f"{scratch}/bronze-days"
     df = records(spark, ROWS)
