@@ -22,6 +22,9 @@ from cardlake.schema import RECORD_FIELDS
 
 NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 
+# Spark's size limit of a VARIANT value.
+PARSED_LIMIT = 128 << 20
+
 
 def _parse_exact(body: Column) -> tuple[Column, Column]:
     """(is valid JSON text, parsed value as VARIANT) for a string column."""
@@ -32,11 +35,12 @@ def _parse_exact(body: Column) -> tuple[Column, Column]:
     return valid, F.try_variant_get(one, "$[0]", "variant")
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
+def classify_pages(pages: DataFrame, parsed_limit: int = PARSED_LIMIT) -> DataFrame:
     """Add ``verdict`` (ok, http_error, malformed, not_array), ``records`` and ``elements``.
 
     ``elements`` holds the top-level array elements as VARIANT values for ok
-    responses; ``records`` is their count.
+    responses; ``records`` is their count. A body of more than ``parsed_limit``
+    bytes that does not parse stops the job with an error: it may be valid.
     """
     # An object with a repeated key is valid JSON text; its last value counts.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -44,6 +48,8 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     elements = F.try_variant_get(value, "$", "array<variant>")
     http_error = (F.col("http_status") != 200) | F.col("body").isNull()
     verdict = (F.when(http_error, "http_error")
+               .when(~valid & (F.octet_length("body") > parsed_limit), F.raise_error(F.concat(
+                   F.lit("the body of page_id "), F.col("page_id").cast("string"), F.lit(" is too large to parse"))).cast("string"))
                .when(~valid, "malformed")
                .when(elements.isNull(), "not_array")
                .otherwise("ok"))

@@ -45,6 +45,12 @@ def test_verdicts(pages):
                    9: ("ok", 1), 10: ("http_error", None), 11: ("ok", 0)}
 
 
+def test_unparsed_bodies_over_the_limit_are_not_called_malformed(pages):
+    assert len(api.classify_pages(pages.where("page_id <> 3"), parsed_limit=10).select("verdict").collect()) == 10
+    with pytest.raises(Exception, match="page_id 3 is too large to parse"):
+        api.classify_pages(pages.where("page_id in (1, 3)"), parsed_limit=10).collect()
+
+
 def test_retry_flags(pages):
     flags = {r.page_id: r.retried for r in api.flag_retried(api.classify_pages(pages)).collect()}
     assert flags[1] is True and flags[9] is False
