@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cardlake.llm import vocabulary_ids
-from cardlake.llm.batches import map_texts, texts
+from cardlake.llm.batches import map_texts
 
 GROUP_PIECES = 12_000
 
@@ -54,8 +54,8 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, tokens: int = 4096,
     def cut(block: pa.RecordBatch) -> pa.RecordBatch:
         encode = vocabulary_ids.word_ids(vocabulary.value).encode
         rows, pieces, starts, ids = [], [], [], []
-        for row, text in enumerate(texts(block)):
-            whole = encode(text) + end
+        for row, text_ids in enumerate(encode(block.column("text"))):
+            whole = text_ids + end
             for piece, at in enumerate(range(0, len(whole), width)):
                 rows.append(row)
                 pieces.append(piece)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlake import storage
 from cardlake.llm import vocabulary_ids
-from cardlake.llm.batches import text_blocks, texts
+from cardlake.llm.batches import text_blocks
 from cardlake.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 1 << 20
@@ -52,9 +52,9 @@ def write_tokens(docs: DataFrame, vocabulary_path: str, path: str, end_id: int =
                 ("part", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64()),
                 ("doc_ids", pa.list_(batch.schema.field("doc_id").type)), ("lengths", pa.list_(pa.int64())), ("tokens", pa.binary())])
             for block in text_blocks(batch):
-                for doc_id, text in zip(block.column("doc_id").to_pylist(), texts(block)):
+                for doc_id, text_ids in zip(block.column("doc_id").to_pylist(), encode(block.column("text"))):
                     doc_ids.append(doc_id)
-                    ids.append(encode(text) + end)
+                    ids.append(text_ids + end)
                     size += len(ids[-1]) // 4
                     if size >= shard_tokens:
                         yield shard()
