@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake import storage
+
 BANDS = 16
 ROWS = 4
 SHINGLE_WORDS = 3
@@ -37,22 +39,33 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def near_duplicates(texts: DataFrame, threshold: float = 0.8, text_col: str = "text") -> DataFrame:
-    """Pairs (text_a < text_b) of distinct texts whose shingle sets have Jaccard >= threshold."""
-    sets = texts.select(F.col(text_col).alias("text")).distinct().select(
-        "text", F.xxhash64("text").alias("tid"), shingles(F.col("text")).alias("sh"))
-    exploded = sets.select("tid", F.explode("sh").alias("s"))
+    """Pairs (text_a < text_b) of distinct texts whose shingle sets have Jaccard >= threshold.
+
+    Texts with equal shingle sets (they differ in case or white space only)
+    are compared with others once, as one set.
+    """
+    storage.shared_root(texts.sparkSession)
+    by_text = storage.materialize(
+        texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
+        .select("text", shingles(F.col("text")).alias("sh"))
+        .select("text", "sh", F.sha2(F.to_json(F.array_sort("sh")), 256).alias("sid")), "shingle-sets")
+    sets = by_text.groupBy("sid").agg(F.first("sh").alias("sh"), F.count(F.lit(1)).alias("texts"))
     k = BANDS * ROWS
-    signature = exploded.groupBy("tid").agg(*[F.min(F.xxhash64("s", F.lit(i))).alias(f"h{i}") for i in range(k)])
-    bands = signature.select("tid", F.explode(F.array(*[
+    signature = (by_text.select("sid", F.explode("sh").alias("s")).groupBy("sid")
+                 .agg(*[F.min(F.xxhash64("s", F.lit(i))).alias(f"h{i}") for i in range(k)]))
+    bands = signature.select("sid", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * ROWS + r}") for r in range(ROWS)]).alias("bucket"))
-        for b in range(BANDS)])).alias("x")).select("tid", "x.band", "x.bucket")
-    left = bands.select(F.col("tid").alias("tid_a"), "band", "bucket")
-    right = bands.select(F.col("tid").alias("tid_b"), "band", "bucket")
-    candidates = (left.join(right, ["band", "bucket"]).where(F.col("tid_a") != F.col("tid_b"))
-                  .select("tid_a", "tid_b").distinct())
-    a = sets.select(F.col("tid").alias("tid_a"), F.col("text").alias("text_a"), F.col("sh").alias("sh_a"))
-    b = sets.select(F.col("tid").alias("tid_b"), F.col("text").alias("text_b"), F.col("sh").alias("sh_b"))
-    scored = (candidates.join(a, "tid_a").join(b, "tid_b")
-              .where(F.col("text_a") < F.col("text_b"))
-              .select("text_a", "text_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity")))
-    return scored.where(F.col("similarity") >= threshold)
+        for b in range(BANDS)])).alias("x")).select("sid", "x.band", "x.bucket")
+    candidates = (bands.withColumnRenamed("sid", "sid_a").join(bands.withColumnRenamed("sid", "sid_b"), ["band", "bucket"])
+                  .where(F.col("sid_a") < F.col("sid_b")).select("sid_a", "sid_b").distinct())
+    links = (candidates.join(sets.select(F.col("sid").alias("sid_a"), F.col("sh").alias("sh_a")), "sid_a")
+             .join(sets.select(F.col("sid").alias("sid_b"), F.col("sh").alias("sh_b")), "sid_b")
+             .select("sid_a", "sid_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
+             .where(F.col("similarity") >= threshold))
+    equal = sets.where(F.col("texts") > 1).select(
+        F.col("sid").alias("sid_a"), F.col("sid").alias("sid_b"), F.lit(1.0).alias("similarity"))
+    return (links.unionByName(equal)
+            .join(by_text.select(F.col("sid").alias("sid_a"), F.col("text").alias("x")), "sid_a")
+            .join(by_text.select(F.col("sid").alias("sid_b"), F.col("text").alias("y")), "sid_b")
+            .where((F.col("sid_a") != F.col("sid_b")) | (F.col("x") < F.col("y")))
+            .select(F.least("x", "y").alias("text_a"), F.greatest("x", "y").alias("text_b"), "similarity"))

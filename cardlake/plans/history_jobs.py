@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlake import storage
 from cardlake.operators import keys
-from cardlake.schema import RECORD_COLUMNS, SERVING_COLUMNS
+from cardlake.schema import RECORD_COLUMNS, RECORD_FIELDS, SERVING_COLUMNS
 from cardlake.sources.tables import card_records, serving_cards
 
 _VALUES = list(keys.SERVING_VALUES)
@@ -28,28 +29,32 @@ def _previous_days(records: DataFrame) -> DataFrame:
     return days.select("day", F.lag("day").over(ordered).alias("prev_day")).where(F.col("prev_day").isNotNull())
 
 
+def _record_digest() -> Column:
+    """A digest of a record's fields but its id; equal only for equal records (-0.0 equals 0.0, NaN equals NaN)."""
+    fields = [(F.col(name) + F.lit(0.0)).alias(name) if isinstance(kind, T.DoubleType) else F.col(name)
+              for name, kind in RECORD_FIELDS if name != "id"]
+    return F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day after the first: ids added, removed or changed against the day before."""
+    """Per day after the first: ids added, removed or changed against the day before.
+
+    Each distinct record counts once for its own day and once for the day that
+    follows, so one aggregation over digests shows which of the two have it.
+    """
     records = card_records(spark, tables_dir).where(F.col("id").isNotNull())
-    body = F.struct(*[F.col(c) for c in RECORD_COLUMNS if c != "id"]).alias("rec")
-    distinct = records.select(F.col("snapshot_day").alias("day"), "id", body).distinct()
     pairs = _previous_days(records)
-    sizes = distinct.groupBy("day", "id").agg(F.count(F.lit(1)).alias("n"))
-    # Records of day P, labelled with the day D that follows P.
-    before = distinct.join(pairs.select(F.col("prev_day").alias("day"), F.col("day").alias("next_day")), "day")
-    shared = (before.select(F.col("next_day").alias("day"), "id", "rec")
-              .join(distinct, ["day", "id", "rec"])
-              .groupBy("day", "id").agg(F.count(F.lit(1)).alias("shared")))
-    now = sizes.join(pairs.select("day"), "day").select("day", "id", F.col("n").alias("n_now"))
-    then = (sizes.join(pairs.select(F.col("prev_day").alias("day"), F.col("day").alias("next_day")), "day")
-            .select(F.col("next_day").alias("day"), "id", F.col("n").alias("n_before")))
-    both = now.join(then, ["day", "id"], "full_outer").join(shared, ["day", "id"], "left")
-    change = (F.when(F.col("n_before").isNull(), "added")
-              .when(F.col("n_now").isNull(), "removed")
-              .when((F.col("n_now") != F.coalesce("shared", F.lit(0))) |
-                    (F.col("n_before") != F.coalesce("shared", F.lit(0))), "changed"))
-    return both.select(F.col("day").alias("snapshot_day"), "id", change.alias("change")).where(
-        F.col("change").isNotNull())
+    sides = (pairs.select("day", F.col("day").alias("snapshot_day"), F.lit(True).alias("now"))
+             .unionByName(pairs.select(F.col("prev_day").alias("day"), F.col("day").alias("snapshot_day"),
+                                       F.lit(False).alias("now"))))
+    digests = records.select(F.col("snapshot_day").alias("day"), "id", _record_digest().alias("digest")).distinct()
+    seen = (digests.join(sides, "day").groupBy("snapshot_day", "id", "digest")
+            .agg(F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before")))
+    cards = seen.groupBy("snapshot_day", "id").agg(
+        F.bool_or("now").alias("now"), F.bool_or("before").alias("before"),
+        F.bool_and(F.col("now") & F.col("before")).alias("same"))
+    change = F.when(~F.col("before"), "added").when(~F.col("now"), "removed").when(~F.col("same"), "changed")
+    return cards.select("snapshot_day", "id", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def legality_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

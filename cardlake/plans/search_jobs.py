@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.functions.patterns import contains_pattern_text
+from cardlake.functions.patterns import contains_pattern_text, folded
 from cardlake.functions.time import utc_date
 from cardlake.operators.fuzzy import closest_names
 from cardlake.operators.ranking import top_k_per_group
@@ -202,10 +202,10 @@ SELECT * FROM ranked WHERE rank <= 10
 
 def search_foreign_names(spark: SparkSession, tables_dir: str, term: str = "STEIN") -> DataFrame:
     """Cards whose translated name or text contains ``term`` ignoring case."""
-    pattern = contains_pattern_text(term)
+    pattern = folded(F.lit(contains_pattern_text(term)))
     elements = (card_records(spark, tables_dir).where(F.col("id").isNotNull())
                 .select(F.col("id").alias("card_id"), F.explode("foreign_names").alias("f")))
-    hit = F.col("f.name").ilike(pattern) | F.col("f.text").ilike(pattern)
+    hit = F.like(folded(F.col("f.name")), pattern) | F.like(folded(F.col("f.text")), pattern)
     return (elements.where(hit)
             .select("card_id", F.col("f.language").alias("language"), F.col("f.name").alias("foreign_name"))
             .distinct())

@@ -4,20 +4,24 @@ Each input partition covers a range of page numbers, so fetching is spread
 over the cluster and a failed task refetches only its own pages. The fetch
 function is named by the ``fetcher`` option as ``module:function``; it takes
 a page number and returns ``(http_status, body)``. The rows have the layout
-of ``api_pages``; land them (write them once) before parsing, since a second
-read fetches the pages again. ``page_id`` is derived from the day and page
-number, so it is stable across reads of one run.
+of ``api_pages``. Every response gets a ``page_id`` of its own, also when a day
+is fetched again. A second read of the source fetches its pages again, so
+``read_catalog`` writes them once and returns the written rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import importlib
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from cardlake import storage
+from cardlake.sources import api
+
 SOURCE_NAME = "cardapi"
 PAGE_SCHEMA = ("page_id bigint, snapshot_day date, page_no int, fetched_at timestamp, "
                "http_status int, body string")
@@ -32,14 +36,15 @@ class PageRange(InputPartition):
 
 class CardApiReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
-        self.pages = int(options["pages"])
+        self.first, self.last = int(options["firstPage"]), int(options["lastPage"])
         self.pages_per_task = int(options.get("pagesPerTask", "10"))
         self.fetcher = options["fetcher"]
         self.snapshot_day = dt.date.fromisoformat(options["snapshotDay"])
 
     def partitions(self):
         step = max(1, self.pages_per_task)
-        return [PageRange(first, min(first + step - 1, self.pages)) for first in range(1, self.pages + 1, step)]
+        return [PageRange(first, min(first + step - 1, self.last))
+                for first in range(self.first, self.last + 1, step)]
 
     def read(self, partition: PageRange):
         module, _, name = self.fetcher.partition(":")
@@ -47,13 +52,11 @@ class CardApiReader(DataSourceReader):
         for page_no in range(partition.first, partition.last + 1):
             status, body = fetch(page_no)
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            digest = hashlib.blake2b(f"{self.snapshot_day}:{page_no}".encode(), digest_size=8).digest()
-            page_id = int.from_bytes(digest, "big") >> 1
-            yield (page_id, self.snapshot_day, page_no, fetched_at, status, body)
+            yield (uuid.uuid4().int >> 65, self.snapshot_day, page_no, fetched_at, status, body)
 
 
 class CardApiSource(DataSource):
-    """Options: pages (count), fetcher (module:function), snapshotDay (YYYY-MM-DD), pagesPerTask."""
+    """Options: firstPage, lastPage, fetcher (module:function), snapshotDay (YYYY-MM-DD), pagesPerTask."""
 
     @classmethod
     def name(cls) -> str:
@@ -66,9 +69,32 @@ class CardApiSource(DataSource):
         return CardApiReader(self.options)
 
 
-def read_catalog(spark: SparkSession, fetcher: str, pages: int, snapshot_day: dt.date,
-                 pages_per_task: int = 10) -> DataFrame:
-    """Fetch ``pages`` API pages in parallel; one row per response."""
+def read_pages(spark: SparkSession, fetcher: str, first: int, last: int, snapshot_day: dt.date,
+               pages_per_task: int = 10) -> DataFrame:
+    """The API pages from ``first`` to ``last``, fetched in parallel on every read; one row per response."""
     spark.dataSource.register(CardApiSource)
-    return (spark.read.format(SOURCE_NAME).option("fetcher", fetcher).option("pages", str(pages))
+    return (spark.read.format(SOURCE_NAME).option("fetcher", fetcher)
+            .option("firstPage", str(first)).option("lastPage", str(last))
             .option("snapshotDay", snapshot_day.isoformat()).option("pagesPerTask", str(pages_per_task)).load())
+
+
+def read_catalog(spark: SparkSession, fetcher: str, snapshot_day: dt.date, pages_per_task: int = 10,
+                 pages_at_once: int = 500) -> DataFrame:
+    """All pages of the catalog, written once; one row per response.
+
+    ``pages_at_once`` pages are fetched in parallel, then the next ones, until
+    a page answers with an empty list: the catalog ends there. Failed pages do
+    not end it, but when none of the pages fetched at once is usable, the job
+    stops with an error.
+    """
+    pages, first = None, 1
+    while True:
+        last = first + pages_at_once - 1
+        fetched = storage.materialize(read_pages(spark, fetcher, first, last, snapshot_day, pages_per_task), "catalog-pages")
+        pages = fetched if pages is None else pages.unionByName(fetched)
+        seen = api.classify_pages(fetched).agg(F.count("records").alias("usable"), F.min("records").alias("fewest")).first()
+        if not seen["usable"]:
+            raise RuntimeError(f"no usable response from page {first} to page {last}")
+        if seen["fewest"] == 0:
+            return pages
+        first = last + 1

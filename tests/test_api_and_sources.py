@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from cardlake.schema import CARD_RECORD_SCHEMA, RECORD_COLUMNS
 from cardlake.sources import api, jdbc, raw_json
-from cardlake.sources.catalog_source import read_catalog
+from cardlake.sources.catalog_source import read_catalog, read_pages
 from tests.helpers import DAY1, records
 
 # Made-up API responses: valid, indented, truncated, an object, trailing text, wrong kinds.
@@ -98,17 +98,32 @@ def test_schema_inference_rules(spark, scratch):
 
 
 def fake_fetch(page_no: int):
-    """Made-up API responses for the data source test: two pages of one record each."""
-    return 200, json.dumps([{"name": f"Card {page_no}", "id": f"id-{page_no}"}])
+    """Made-up API responses: seven pages of one record each, one of them failing, then empty pages."""
+    if page_no == 4:
+        return 500, "busy"
+    return 200, json.dumps([{"name": f"Card {page_no}", "id": f"id-{page_no}"}] if page_no <= 7 else [])
+
+
+def failing_fetch(page_no: int):
+    return 503, None
 
 
 def test_page_source_fetches_in_parallel(spark):
-    pages = read_catalog(spark, "tests.test_api_and_sources:fake_fetch", pages=5, snapshot_day=DAY1,
-                         pages_per_task=2)
+    pages = read_pages(spark, "tests.test_api_and_sources:fake_fetch", 1, 5, DAY1, pages_per_task=2)
     assert pages.rdd.getNumPartitions() == 3
     parsed, rejected = api.parse_pages(pages.checkpoint())
-    assert sorted(r.id for r in parsed.collect()) == [f"id-{i}" for i in range(1, 6)]
-    assert rejected.count() == 0
+    assert sorted(r.id for r in parsed.collect()) == ["id-1", "id-2", "id-3", "id-5"]
+    assert [r.page_no for r in rejected.collect()] == [4]
+
+
+def test_catalog_is_fetched_to_its_end_and_again_without_repeats(spark):
+    first, again = (read_catalog(spark, "tests.test_api_and_sources:fake_fetch", DAY1, pages_at_once=3) for _ in range(2))
+    both = first.unionByName(again)
+    assert both.select("page_id").distinct().count() == both.count() == 18
+    parsed, _ = api.parse_pages(both)
+    assert sorted(r.id for r in parsed.collect()) == [f"id-{i}" for i in (1, 2, 3, 5, 6, 7)]
+    with pytest.raises(RuntimeError, match="no usable response from page 1 to page 3"):
+        read_catalog(spark, "tests.test_api_and_sources:failing_fetch", DAY1, pages_at_once=3)
 
 
 def test_export_sql():
