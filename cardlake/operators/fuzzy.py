@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardlake import storage
 from cardlake.functions.patterns import folded
-from cardlake.operators.search import WILDCARD_BROADCAST_LIMIT, TermIndex
+from cardlake.operators.search import BROADCAST_BYTES, ROW_BYTES, TermIndex
 
 
 def _pieces(text: Column, length: Column, parts: int) -> Column:
@@ -59,7 +59,8 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
     while True:
         parts = radius + 1
         sizes = remaining.agg(F.count(F.lit(1)).alias("left"),
-                              F.count(F.when(F.col("tlen") < parts, 1)).alias("short")).first()
+                              F.coalesce(F.sum(F.when(F.col("tlen") < parts, ROW_BYTES + F.octet_length("term") + F.octet_length("lterm"))),
+                                         F.lit(0)).alias("short")).first()
         if sizes["left"] == 0:
             break
         with_pieces = remaining.select("term", "lterm", "tlen",
@@ -71,7 +72,7 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
                     .join(hits.select(F.col("term").alias("p"), "name"), "p").select("term", "lterm", "tlen", "name").distinct()
                     .join(catalog, "name"))
         short = remaining.where(F.col("tlen") < parts)
-        if sizes["short"] <= WILDCARD_BROADCAST_LIMIT:
+        if sizes["short"] <= BROADCAST_BYTES:
             short = F.broadcast(short)
         everything = short.join(catalog, F.col("nlen") <= F.col("tlen") + radius).select(
             "term", "lterm", "tlen", "name", "lname", "nlen")

@@ -15,6 +15,8 @@ join against the rows, broadcasting the terms only after counting them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +27,10 @@ from cardlake.functions.patterns import (contains_pattern, contains_pattern_text
 
 SEARCH_COLUMNS = ("name", "text", "artist")
 MAX_GRAM = 3
-# Largest number of rows broadcast to every executor by the batch search;
-# above it the join shuffles both sides instead.
-BROADCAST_ROW_LIMIT = 200_000
-# Wildcard-only terms are compared with every row, so fewer of them are broadcast.
-WILDCARD_BROADCAST_LIMIT = 10_000
+# Largest size of the terms or grams that the batch search broadcasts to every
+# executor; above it the join shuffles both sides instead.
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 100  # what a broadcast row takes beside its strings, generously
 
 
 def search(df: DataFrame, term: str, columns: Sequence[str] = SEARCH_COLUMNS,
@@ -47,10 +48,15 @@ def _lowered(c: str) -> str:
     return f"_l_{c}"
 
 
-def gram_postings(values: DataFrame, key: str, lowered_columns: Sequence[str]) -> DataFrame:
-    """One row per (gram, key): the distinct 1- to 3-grams of the row's lower-cased values."""
+def _small(df: DataFrame, size: int) -> DataFrame:
+    """``df`` marked for broadcast when its size in bytes allows it."""
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
+def gram_postings(values: DataFrame, keep: Sequence[str], lowered_columns: Sequence[str]) -> DataFrame:
+    """One row per gram and row, with the columns ``keep``: the distinct 1- to 3-grams of the row's lower-cased values."""
     grams = [ngrams(F.col(c), n) for c in lowered_columns for n in range(1, MAX_GRAM + 1)]
-    return values.select(F.col(key), F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"))
+    return values.select(*keep, F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"))
 
 
 def _prepare_terms(terms: DataFrame, term_col: str) -> DataFrame:
@@ -89,34 +95,26 @@ class TermIndex:
         self.values = storage.materialize(
             df.select(key, *self.carry, *lowered).repartition(width, key), "search-values")
 
-    def match(self, terms: DataFrame, term_col: str = "term") -> DataFrame:
-        """One row per (term, row) that matches: term, key, carry columns, ``matched_<column>`` flags.
-
-        ``terms`` holds distinct, non-null terms.
-        """
-        key, columns, carry, values = self.key, self.columns, self.carry, self.values
+    def _prepare(self, terms: DataFrame, term_col: str) -> tuple[DataFrame, DataFrame]:
+        """(terms with their rarest gram, terms made only of wildcards), both ready to be joined."""
         # The prepared terms feed size checks and two joins: write them once to
         # the shared folder instead of re-reading the log each time.
         prepared = storage.materialize(
             _prepare_terms(terms.select(term_col).where(F.col(term_col).isNotNull()), term_col), "search-terms")
-        lowered = [_lowered(c) for c in columns]
+        lowered = [_lowered(c) for c in self.columns]
+        term_info = ["term", "pattern", "plain", "literal"]
         indexed = prepared.where(F.col("grams").isNotNull())
-        wildcard_only = prepared.where(F.col("grams").isNull()).select("term", "pattern", "plain", "literal")
+        wildcard_only = prepared.where(F.col("grams").isNull()).select(*term_info)
 
-        # One pass over the written terms gives every size the broadcasts need:
-        # term count, wildcard-only count, and total grams (which bounds the
-        # distinct grams wanted from the index).
-        sizes = prepared.agg(F.count(F.lit(1)).alias("terms"),
-                             F.count(F.when(F.col("grams").isNull(), 1)).alias("wild"),
-                             F.coalesce(F.sum(F.size("grams")), F.lit(0)).alias("grams")).first()
+        # One pass over the written terms gives every size the broadcasts need;
+        # the total of grams bounds the distinct grams wanted from the index.
+        row = ROW_BYTES + F.octet_length("term") + F.octet_length("pattern") + F.coalesce(F.octet_length("literal"), F.lit(0))
+        sizes = prepared.agg(*[F.coalesce(F.sum(size), F.lit(0)).alias(name) for name, size in (
+            ("terms", row), ("wild", F.when(F.col("grams").isNull(), row)), ("grams", F.size("grams") * ROW_BYTES))]).first()
 
-        term_info = ["term", "pattern", "plain", "literal"]
         term_grams = indexed.select(*term_info, F.explode("grams").alias("gram"))
-        wanted = term_grams.select("gram").distinct()
-        postings = gram_postings(values.select(key, *lowered), key, lowered)
-        if sizes["grams"] <= BROADCAST_ROW_LIMIT:
-            wanted = F.broadcast(wanted)
-        frequency = (postings.join(wanted, "gram", "left_semi")
+        wanted = _small(term_grams.select("gram").distinct(), sizes["grams"])
+        frequency = (gram_postings(self.values, [], lowered).join(wanted, "gram", "left_semi")
                      .groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
         # The rarest gram of each term bounds its candidates; a gram absent from
         # the index (df 0) means the term cannot match anything.
@@ -125,29 +123,42 @@ class TermIndex:
                   .groupBy(*term_info).agg(F.min("g").alias("g"))
                   .where(F.col("g.df") > 0)
                   .select(*term_info, F.col("g.gram").alias("gram")))
-        if sizes["terms"] <= BROADCAST_ROW_LIMIT:
-            # At most one row per term, so the term count bounds its size.
-            rarest = F.broadcast(rarest)
-        candidates = rarest.join(postings, "gram").drop("gram").join(values, key)
-
-        # Wildcard-only terms ('%', '__', ...) match nearly every row, so their
-        # pairs are the answer itself; the join keeps only the matching ones.
-        wildcard_hit = None
-        for c in lowered:
-            hit = F.coalesce(F.like(F.col(c), F.col("pattern")), F.lit(False))
-            wildcard_hit = hit if wildcard_hit is None else (wildcard_hit | hit)
-        if sizes["wild"] <= WILDCARD_BROADCAST_LIMIT:
-            wildcard_only = F.broadcast(wildcard_only)
-        wildcard_pairs = values.join(wildcard_only, on=wildcard_hit, how="inner")
-        pairs = candidates.unionByName(wildcard_pairs)
-
-        flags = [matches(F.col(_lowered(c)), F.col("pattern"), F.col("plain"), F.col("literal"))
-                 .alias(f"matched_{c}") for c in columns]
-        checked = pairs.select("term", key, *carry, *flags)
-        any_match = None
-        for c in columns:
-            any_match = F.col(f"matched_{c}") if any_match is None else (any_match | F.col(f"matched_{c}"))
-        return checked.where(any_match)
+        return _small(rarest, sizes["terms"]), _small(wildcard_only, sizes["wild"])
+
+    def _wildcard_hit(self) -> Column:
+        """Whether a row matches a term made only of wildcards ('%', '__', ...)."""
+        hits = [F.coalesce(F.like(F.col(_lowered(c)), F.col("pattern")), F.lit(False)) for c in self.columns]
+        return reduce(or_, hits)
+
+    def _flags(self) -> dict[str, Column]:
+        """Per searched column, whether it matches the term beside it."""
+        return {c: matches(F.col(_lowered(c)), F.col("pattern"), F.col("plain"), F.col("literal")) for c in self.columns}
+
+    def match(self, terms: DataFrame, term_col: str = "term") -> DataFrame:
+        """One row per (term, row) that matches: term, key, carry columns, ``matched_<column>`` flags.
+
+        ``terms`` holds distinct, non-null terms.
+        """
+        rarest, wildcard_only = self._prepare(terms, term_col)
+        postings = gram_postings(self.values, [self.key], [_lowered(c) for c in self.columns])
+        candidates = rarest.join(postings, "gram").drop("gram").join(self.values, self.key)
+        # Wildcard-only terms match nearly every row, so their pairs are the
+        # answer itself; the join keeps only the matching ones.
+        pairs = candidates.unionByName(self.values.join(wildcard_only, on=self._wildcard_hit(), how="inner"))
+        checked = pairs.select("term", self.key, *self.carry, *[hit.alias(f"matched_{c}") for c, hit in self._flags().items()])
+        return checked.where(reduce(or_, [F.col(f"matched_{c}") for c in self.columns]))
+
+    def found(self, terms: DataFrame, term_col: str = "term") -> DataFrame:
+        """The terms that match any row, each once.
+
+        Candidates are checked where they arise, beside the row's values, so
+        only distinct terms are shuffled, not the pairs.
+        """
+        rarest, wildcard_only = self._prepare(terms, term_col)
+        lowered = [_lowered(c) for c in self.columns]
+        hits = rarest.join(gram_postings(self.values, lowered, lowered), "gram").where(reduce(or_, self._flags().values()))
+        wild = self.values.join(wildcard_only, on=self._wildcard_hit(), how="inner")
+        return hits.select("term").unionByName(wild.select("term")).distinct()
 
 
 def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",

@@ -15,7 +15,7 @@ from cardlake.functions.patterns import contains_pattern_text, folded
 from cardlake.functions.time import utc_date
 from cardlake.operators.fuzzy import closest_names
 from cardlake.operators.ranking import top_k_per_group
-from cardlake.operators.search import distinct_terms, match_terms, search
+from cardlake.operators.search import TermIndex, distinct_terms, match_terms, search
 from cardlake.sources.tables import card_records, search_log, serving_cards
 
 
@@ -46,6 +46,11 @@ def _term_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_terms(serving_cards(spark, tables_dir), terms)
 
 
+def _found_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct logged terms that find at least one serving card."""
+    return TermIndex(serving_cards(spark, tables_dir)).found(distinct_terms(search_log(spark, tables_dir)))
+
+
 def search_terms_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct logged term with each serving card it finds."""
     terms = distinct_terms(search_log(spark, tables_dir))
@@ -112,7 +117,7 @@ def _term_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zero_hit_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged terms that find no serving card, with request counts and first request time."""
-    found = _term_matches(spark, tables_dir).select("term").distinct()
+    found = _found_terms(spark, tables_dir)
     return (_term_requests(spark, tables_dir).join(found, "term", "left_anti")
             .select("term", "requests", "first_requested_at"))
 
@@ -155,7 +160,7 @@ def search_log_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per UTC day: requests, blank requests, distinct terms and requests that found nothing."""
     requests = unique_requests(search_log(spark, tables_dir)).withColumn(
         "day", utc_date(F.col("requested_at")))
-    found = _term_matches(spark, tables_dir).select("term").distinct().withColumn("found", F.lit(True))
+    found = _found_terms(spark, tables_dir).withColumn("found", F.lit(True))
     blank = _is_blank()
     flagged = requests.join(found, "term", "left")
     return flagged.groupBy("day").agg(
@@ -221,6 +226,6 @@ WHERE f.name ILIKE regexp_replace('%STEIN%', '(\\[%_\\])|\\(.)', '\1\2', 'gs') E
 
 def did_you_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each logged term that finds nothing, the served names closest to it by edit distance."""
-    found = _term_matches(spark, tables_dir).select("term").distinct()
+    found = _found_terms(spark, tables_dir)
     zero_hit = distinct_terms(search_log(spark, tables_dir)).join(found, "term", "left_anti")
     return closest_names(zero_hit, serving_cards(spark, tables_dir).select("name"))

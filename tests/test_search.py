@@ -137,8 +137,7 @@ def test_batch_without_broadcasts_gives_the_same_answer(spark, monkeypatch):
     df = serving(spark, GOLD)
     terms = spark.createDataFrame([(t,) for t in TERMS if t], "term string")
     with_broadcast = sorted((r.term, r.card_id) for r in match_terms(df, terms).collect())
-    monkeypatch.setattr(search_module, "BROADCAST_ROW_LIMIT", 0)
-    monkeypatch.setattr(search_module, "WILDCARD_BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(search_module, "BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = sorted((r.term, r.card_id) for r in match_terms(df, terms).collect())

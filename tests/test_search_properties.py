@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cardlake.operators.search import match_terms, search
+from cardlake.operators.search import TermIndex, match_terms, search
 
 ALPHABET = st.sampled_from(["a", "b", "Z", "é", "%", "_", "\\", " ", "\n"])
 TEXT = st.text(alphabet=ALPHABET, min_size=0, max_size=7)
@@ -23,3 +23,5 @@ def test_batch_search_equals_single_searches(spark, values, terms):
     for term in terms:
         single = {r.card_id for r in search(df, term).collect()}
         assert batch.get(term, set()) == single, term
+    found = TermIndex(df).found(spark.createDataFrame([(t,) for t in terms], "term string")).collect()
+    assert sorted(r.term for r in found) == sorted(batch)
