@@ -17,10 +17,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake import storage
 from cardlake.operators.ranking import top_k_per_group
 
 HOLDOUT_BUCKETS = 10  # one bucket in ten is held out
 TEXT_FEATURES = 1 << 16
+TEXTS_PER_PARTITION = 100_000  # in Word2Vec training
 
 
 def holdout_flag(key: Column, buckets: int = HOLDOUT_BUCKETS) -> Column:
@@ -73,7 +75,7 @@ def embed_texts(docs: DataFrame, text_col: str = "text", size: int = 64, seed: i
     """
     tokens = RegexTokenizer(inputCol=text_col, outputCol="tokens", pattern=r"[\p{L}\p{N}]+", gaps=False)
     w2v = Word2Vec(inputCol="tokens", outputCol="raw_vector", vectorSize=size, minCount=2, seed=seed,
-                   maxIter=3, numPartitions=4)
+                   maxIter=3, numPartitions=max(4, docs.count() // TEXTS_PER_PARTITION))
     model = Pipeline(stages=[tokens, w2v]).fit(docs)
     embedded = model.transform(docs).withColumn("_v", vector_to_array("raw_vector"))
     # The mean vector is one row of ``size`` numbers, so it is fetched and inlined.
@@ -99,23 +101,37 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int = 5, bands: int = 8,
     ``unit`` (array of doubles) and ``vector`` (the same as an ML vector).
     A projection of a unit vector spreads about 1/sqrt(dim), so the bucket
     width is ``bucket_scale / sqrt(dim)``.
+
+    Rows with equal vectors (texts without a known word all have one) enter
+    the search as a single one. They share their ``k + 1`` best neighbours,
+    of which each row then leaves out itself.
     """
-    dim = len(vectors.select("unit").first()[0])
-    bucket_length = bucket_scale / math.sqrt(dim)
+    vectors = vectors.select(key, "unit", "vector", F.sha2(F.to_json(F.array("unit")), 256).alias("same"))
+    entries = storage.materialize(vectors.groupBy("same").agg(
+        F.first("unit").alias("unit"), F.first("vector").alias("vector"), F.count(F.lit(1)).alias("rows")), "distinct-vectors")
+    first = entries.select("unit").first()
+    if first is None:
+        return vectors.select(key, F.col(key).alias("neighbour"), F.lit(0.0).alias("similarity"), F.lit(0).alias("rank"))
+    bucket_length = bucket_scale / math.sqrt(len(first[0]))
     lsh = BucketedRandomProjectionLSH(inputCol="vector", outputCol="hashes", bucketLength=bucket_length,
                                       numHashTables=bands * rows, seed=11)
-    hashed = lsh.fit(vectors).transform(vectors)
-    cells = hashed.select(key, F.explode(F.array(*[
+    hashed = lsh.fit(entries).transform(entries)
+    cells = hashed.select("same", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.array(*[vector_to_array(F.col("hashes")[b * rows + r])[0] for r in range(rows)]).alias("cell"))
-        for b in range(bands)])).alias("c")).select(key, "c.band", "c.cell")
-    left = cells.select(F.col(key).alias("a"), "band", "cell")
-    right = cells.select(F.col(key).alias("b"), "band", "cell")
-    candidates = left.join(right, ["band", "cell"]).where(F.col("a") != F.col("b")).select("a", "b").distinct()
-    units = vectors.select(key, "unit")
-    scored = (candidates.join(units.select(F.col(key).alias("a"), F.col("unit").alias("ua")), "a")
-              .join(units.select(F.col(key).alias("b"), F.col("unit").alias("ub")), "b")
-              .select(F.col("a").alias(key), F.col("b").alias("neighbour"),
-                      _cosine(F.col("ua"), F.col("ub")).alias("similarity")))
-    return top_k_per_group(scored, [key], [F.col("similarity").desc(), F.col("neighbour").asc()], k,
-                           salt_col="neighbour")
+        for b in range(bands)])).alias("c")).select("same", "c.band", "c.cell")
+    a, b = cells.withColumnRenamed("same", "a"), cells.withColumnRenamed("same", "b")
+    twins = entries.where(F.col("rows") > 1).select(F.col("same").alias("a"), F.col("same").alias("b"))
+    candidates = (a.join(b, ["band", "cell"]).where(F.col("a") != F.col("b")).select("a", "b").distinct()
+                  .unionByName(twins))
+    units = entries.select("same", "unit")
+    scored = (candidates.join(units.select(F.col("same").alias("a"), F.col("unit").alias("ua")), "a")
+              .join(units.select(F.col("same").alias("b"), F.col("unit").alias("ub")), "b")
+              .select("a", "b", _cosine(F.col("ua"), F.col("ub")).alias("similarity")))
+    order = [F.col("similarity").desc(), F.col("neighbour").asc()]
+    members = top_k_per_group(vectors.select("same", F.col(key).alias("neighbour")), ["same"], [F.col("neighbour").asc()],
+                              k + 1, salt_col="neighbour").select(F.col("same").alias("b"), "neighbour")
+    shared = top_k_per_group(scored.join(members, "b").select(F.col("a").alias("same"), "neighbour", "similarity"),
+                             ["same"], order, k + 1, salt_col="neighbour").drop("rank")
+    own = vectors.select(key, "same").join(shared, "same").where(F.col(key) != F.col("neighbour"))
+    return top_k_per_group(own.select(key, "neighbour", "similarity"), [key], order, k, salt_col="neighbour")

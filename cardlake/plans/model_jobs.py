@@ -34,9 +34,10 @@ def similar_cards_by_text(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     latest = keys.winners(card_records(spark, tables_dir), values=("text",))
     cards = latest.where(F.col("text").isNotNull() & (F.length(F.trim("text")) > 0)).select(
         "card_id", "text", F.xxhash64("text").alias("text_id"))
-    texts = cards.groupBy("text_id", "text").agg(F.min("card_id").alias("representative"))
     storage.shared_root(spark)
-    # The vectors feed the LSH fit and three joins: write them once.
+    # Training reads the texts several times, and the search its vectors: write both once.
+    texts = storage.materialize(
+        cards.groupBy("text_id", "text").agg(F.min("card_id").alias("representative")), "distinct-texts")
     vectors = storage.materialize(learn.embed_texts(texts).select("text_id", "unit", "vector"), "text-vectors")
     near = learn.nearest_neighbours(vectors, "text_id", k=k)
     named = near.join(texts.select(F.col("text_id").alias("neighbour"), "representative"), "neighbour")

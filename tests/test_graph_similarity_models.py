@@ -141,6 +141,21 @@ def test_nearest_neighbours_recall_and_exact_scores(spark):
     assert hits / (5 * len(vecs)) > 0.8
 
 
+def test_rows_with_equal_vectors_are_neighbours_of_each_other(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from cardlake.operators.learn import nearest_neighbours
+    rows = [(f"e{i:02d}", [1.0, 0.0]) for i in range(30)] + [("near", [0.9999, 0.0141]), ("far", [-1.0, 0.0])]
+    df = (spark.createDataFrame(rows, "key string, unit array<double>").repartition(3)
+          .withColumn("vector", array_to_vector("unit")))
+    got = {}
+    for r in nearest_neighbours(df, "key", k=3).orderBy("key", "rank").collect():
+        got.setdefault(r.key, []).append(r.neighbour)
+    assert "far" not in got and got.pop("near") == ["e00", "e01", "e02"]
+    assert got == {f"e{i:02d}": [f"e{j:02d}" for j in range(4) if j != i][:3] for i in range(30)}
+    assert nearest_neighbours(df.limit(0), "key").count() == 0
+
+
 def test_closest_names_keeps_exact_equals_with_backslashes(spark):
     # 'a\\b' finds nothing as a search term ('\\b' means 'b'), yet equals a name exactly.
     names = spark.createDataFrame([("a\\b",), ("ab",), ("xyz",)], "name string")
