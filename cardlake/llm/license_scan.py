@@ -22,35 +22,77 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+# Names under which texts commonly refer to licences. A name without a version stands for all that have no entry.
+NAMES = {
+    "Apache": ("the Apache License",),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0"),
+    "MIT": ("the MIT License", "an MIT License", "MIT"),
+    "BSD": ("the BSD License", "a BSD License"),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License", "BSD-2-Clause"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License", "BSD-3-Clause"),
+    "ISC": ("the ISC License", "ISC"),
+    "MPL": ("the Mozilla Public License", "the MPL"),
+    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0", "MPL 2.0"),
+    **{short: (f"the GNU {name} Public License", f"the GNU {short}", f"the {short}") for short, name in _GNU.items()},
+    **{f"{short}-{version}": tuple(
+        f"{name}{form}" for name in (f"the GNU {_GNU[short]} Public License", f"the GNU {short}", f"the {short}", short)
+        for form in dict.fromkeys((f" version {version}", f" v{version}", f" {version}", f" version {version.removesuffix('.0')}",
+                                   f" v{version.removesuffix('.0')}", f" {version.removesuffix('.0')}"))
+    ) + (f"the {short}v{version.removesuffix('.0')}", f"{short}v{version.removesuffix('.0')}")
+       for short, version in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))},
+    **{f"CC-{short}-{version}": (f"a Creative Commons {name} {version} {scope} License", f"the Creative Commons {name} {version} {scope} License",
+                                 f"Creative Commons {name} {version}", f"CC {short} {version}", f"the CC {short} {version} License")
+       for short, name in _CREATIVE_COMMONS.items() for version, scope in (("3.0", "Unported"), ("4.0", "International"))},
+}
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:")
+_BSD_2 = (f"{_BSD} 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+          "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+          "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+
 # Notices by which texts commonly state their licence, as published by the licences' stewards.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+NOTICES = (
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
                    "Unless required by applicable law or agreed to in writing, software distributed under the License is "
                    'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
                    "See the License for the specific language governing permissions and limitations under the License."),
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
             "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
             "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met:"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
                 "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *((f"{short}-{version}", f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                             f"{_GNU[short]} Public License as published by the Free Software Foundation, either version "
+                             f"{version.removesuffix('.0')} of the License, or (at your option) any later version.")
+      for short, version, work in (("GPL", "2.0", "program"), ("GPL", "3.0", "program"), ("LGPL", "2.1", "library"),
+                                   ("LGPL", "3.0", "library"), ("AGPL", "3.0", "program"))),
+    *((f"CC-{short}-{version}", f"Creative Commons {name} {version} {scope} License") for short, name in _CREATIVE_COMMONS.items()
+      for version, scope in (("3.0", "Unported"), ("4.0", "International"))),
 )
 
+TEMPLATES = tuple(dict.fromkeys((
+    *NOTICES,
+    *((license, f"{start} under {terms}{name}") for license, names in NAMES.items() for name in names
+      for start in ("Licensed", "This work is licensed", "Released", "Distributed")
+      for terms in (("", "the terms of ") if name.startswith("the ") else ("",))),
+    *((license, f"SPDX-License-Identifier: {license}") for license in NAMES if license not in ("Apache", "BSD", "MPL", *_GNU)),
+)))
+
 # Words too frequent to look for; a word that is missing here costs time only.
 COMMON = frozenset("a all an and any are as at be by can for from if in is it may not of on or other that the this to under use version "
                    "was with without work you 0 1 2 3 4".split())
