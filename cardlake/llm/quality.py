@@ -9,6 +9,7 @@ number, so that texts of any length are scored alike.
 from __future__ import annotations
 
 import re
+import warnings
 import zlib
 from array import array
 from dataclasses import dataclass
@@ -54,8 +55,11 @@ def features(documents: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class QualityModel:
+    """``informed`` is false if there were no examples of both classes to learn from."""
+
     weights: np.ndarray
     bias: float
+    informed: bool = True
 
     def score(self, documents: list[str]) -> np.ndarray:
         """Between 0 and 1; an empty text gets the score of the bias alone."""
@@ -73,7 +77,7 @@ def fit(documents: list[str], targets: np.ndarray, passes: int = 3, alpha: float
     """
     if len(set(targets.tolist())) < 2:
         share = (targets.sum() + 1) / (len(targets) + 2)
-        return QualityModel(np.zeros(1 << BITS), float(np.log(share / (1 - share))))
+        return QualityModel(np.zeros(1 << BITS), float(np.log(share / (1 - share))), informed=False)
     found, ends = features(documents)
     rows = []
     for a, b in zip(ends[:-1], ends[1:]):
@@ -110,6 +114,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
-    """The documents that score at least ``least``, with all their columns."""
+    """The documents that score at least ``least``, with all their columns; all documents if the model is not informed."""
+    if not model.informed:
+        warnings.warn("No labelled examples of both good and bad texts: all documents are kept.", stacklevel=2)
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return labelled.keep_texts(docs, lambda documents: shared.value.score(documents), low=least, high=2.0)

@@ -11,6 +11,7 @@ it learns from the window that scores highest at the time.
 from __future__ import annotations
 
 import re
+import warnings
 import zlib
 from collections import defaultdict
 
@@ -62,7 +63,12 @@ def windows(documents: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 class ToxicityModel:
-    """Parameters are in ``p``; gates of both directions lie side by side: reset, update, candidate."""
+    """Parameters are in ``p``; gates of both directions lie side by side: reset, update, candidate.
+
+    ``informed`` is false if there were no examples of both classes to learn from.
+    """
+
+    informed = True
 
     def __init__(self, seed: int = 7):
         draw = np.random.default_rng(seed).standard_normal
@@ -167,6 +173,7 @@ def fit(documents: list[str], targets: np.ndarray, seen: int = 12_000, rate: flo
     if len(set(targets.tolist())) < 2:
         share = (targets.sum() + 1) / (len(targets) + 2)
         model.p["output"][:], model.p["bias"][:] = 0, np.log(share / (1 - share))
+        model.informed = False
         return model
     first = {k: np.zeros_like(v) for k, v in model.p.items()}
     second, step = {k: np.zeros_like(v) for k, v in model.p.items()}, 0
@@ -204,6 +211,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
-    """The documents that score less than ``least``, with all their columns."""
+    """The documents that score less than ``least``, with all their columns; all documents if the model is not informed."""
+    if not model.informed:
+        warnings.warn("No labelled examples of both toxic and clean texts: all documents are kept.", stacklevel=2)
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return labelled.keep_texts(docs, lambda documents: shared.value.score(documents), low=-1.0, high=least)

@@ -156,6 +156,16 @@ def test_classifiers_score_odd_texts(module):
     assert np.allclose(alone, 6 / 7, atol=1e-6) and len(model.score([])) == 0
 
 
+@pytest.mark.parametrize("fit, keep, target", [(toxicity.fit_toxicity, toxicity.drop_toxic, "toxic"),
+                                               (quality.fit_quality, quality.keep_good, "quality")])
+def test_filters_keep_all_without_labels_of_both_classes(spark, fit, keep, target):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(6)], "doc_id bigint, text string")
+    for rows in ([], [(1, 0), (2, 0)], [(1, 1), (2, 1)]):
+        labels = spark.createDataFrame(rows, f"doc_id bigint, {target} int")
+        with pytest.warns(UserWarning, match="all documents are kept"):
+            assert keep(docs, fit(docs, labels, labels.doc_id > 0)).count() == 6
+
+
 def test_gradients_equal_differences():
     model = toxicity.ToxicityModel(1)
     model.p = {k: v.astype(np.float64) + (0.05 if k == "gates" else 0) for k, v in model.p.items()}
