@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from cardlake import storage
@@ -118,6 +119,22 @@ def _compare(rows: pa.Table, distance: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([node.take(pa.array(joined)), node.take(pa.array(top[joined]))], ["src", "dst"])
 
 
+def _groups(docs: DataFrame, words: int, distance: int) -> DataFrame:
+    """(doc_id, fingerprint, first) for every row; ``first`` is the smallest doc_id and fingerprint of its group.
+
+    Nodes are pairs of both, as one doc_id may occur with several texts.
+    """
+    prints = storage.materialize(fingerprints(docs, words), "fingerprints")
+    classes = storage.materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+                                  .select("fingerprint", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "fingerprint")).alias("node")),
+                                  "fingerprint-classes")
+    named = classes.where("node IS NOT NULL")
+    components = connected_components(named, link_fingerprints(named, distance))
+    labels = storage.materialize(classes.join(components, "node", "left").select("fingerprint", F.col("component").alias("first")),
+                                 "fingerprint-components")
+    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "first")
+
+
 def near_copies(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -125,19 +142,32 @@ def near_copies(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame
     which differ in ``distance`` bits or fewer. Texts without words share the
     fingerprint 0. A row without a doc_id takes its group's component_id.
     """
-    prints = storage.materialize(fingerprints(docs, words), "fingerprints")
-    classes = storage.materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-classes")
-    named = classes.where("node IS NOT NULL")
-    components = connected_components(named, link_fingerprints(named, distance))
-    labels = storage.materialize(classes.join(components, "node", "left").select("fingerprint", F.col("component").alias("component_id")),
-                                 "fingerprint-components")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _groups(docs, words, distance).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_copy(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
-    """The documents, with all their columns, without all but the smallest doc_id of each group of near-copies.
+    """One document of each group of near-copies, that with the smallest doc_id, with all its columns.
 
-    Rows without a doc_id stay.
+    Rows without a doc_id stay. Where a doc_id occurs more than once, its rows
+    are told apart by their fingerprints.
     """
-    spare = near_copies(docs, words, distance).where("doc_id <> component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    stays = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.fingerprint") == F.col("fingerprint"))
+    # A doc_id of a single row that stays needs no entry.
+    changed = storage.materialize(
+        _groups(docs, words, distance).where("doc_id IS NOT NULL").groupBy("doc_id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set(F.when(stays, F.col("fingerprint"))).alias("kept"))
+        .where("rows > 1 OR size(kept) = 0").select("doc_id", "kept"), "spare-copies")
+    rest = docs.join(changed, "doc_id", "left_anti").select(docs.columns)
+    mixed = changed.where("size(kept) > 0")
+    if not mixed.limit(1).count():
+        return rest
+    repeated = docs.join(mixed.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    schema = StructType([*repeated.schema.fields, StructField("_fingerprint", LongType())])
+
+    def run(block: pa.RecordBatch) -> pa.RecordBatch:
+        values = pa.array([fingerprint(t, words) for t in texts(block)], pa.int64())
+        return pa.RecordBatch.from_arrays([*block.columns, values], [*block.schema.names, "_fingerprint"])
+
+    chosen = (map_texts(repeated, run, schema).join(mixed, "doc_id").where(F.array_contains("kept", F.col("_fingerprint")))
+              .dropDuplicates(["doc_id", "_fingerprint"]))
+    return rest.unionByName(chosen.select(docs.columns))
