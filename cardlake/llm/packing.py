@@ -108,8 +108,10 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int =
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def place(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece"], kind="stable")  # the same result when a task runs again
+        group = group.sort_values(["doc_id", "piece", "_row"]).drop(columns="_row")  # the same result when a task runs again
         sequence, offset = best_fit(group["length"].fillna(0).to_numpy(np.int64), capacity)
         return group.assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
 
-    return pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).applyInPandas(place, schema)
+    # The row's number spreads pieces without a doc_id, or with the same one, over all groups.
+    numbered = pieces.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.groupBy(F.pmod(F.xxhash64("doc_id", "piece", "_row"), F.lit(groups))).applyInPandas(place, schema)
