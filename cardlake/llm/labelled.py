@@ -6,25 +6,35 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake import storage
 from cardlake.llm.batches import map_texts, texts
 
 
+SAMPLE_CHARACTERS = 8_000_000  # of each class that a classifier is fitted on at most
+
+
 def sample(docs: DataFrame, labels: DataFrame, target: str, usable: Column, per_class: int,
-           longest: int = 50_000) -> tuple[list[str], np.ndarray]:
-    """Texts and 0/1 targets of at most ``per_class`` rows of each class, chosen by a hash of doc_id.
+           characters: int = SAMPLE_CHARACTERS) -> tuple[list[str], np.ndarray]:
+    """Whole texts and 0/1 targets of labelled documents that exist, a bounded number of each class.
 
-    ``usable`` says which labelled doc_ids may be learnt from. Texts of more
-    than ``longest`` characters are not learnt from; the rest count whole.
+    ``usable`` says which labelled doc_ids may be learnt from. Documents are taken
+    in the order of a hash of doc_id, until a class has ``per_class`` texts or
+    the next would bring it over ``characters``; the first is always taken.
     """
-    known = labels.where(usable & F.col("doc_id").isNotNull()).select("doc_id", F.col(target).alias("target")).distinct()
+    known = labels.where(usable & F.col("doc_id").isNotNull()).select("doc_id", F.col(target).alias("target"))
+    known = known.where("target IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = known.where("target = 0").orderBy(*order).limit(per_class).unionByName(
         known.where("target = 1").orderBy(*order).limit(per_class))
-    rows = (docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
-            .join(F.broadcast(chosen), "doc_id")  # at most 2 * per_class ids
+    texts_of = storage.materialize(
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-sample")  # at most 2 * per_class ids
+    before = Window.partitionBy("target").orderBy(*order, "text")  # at most per_class documents
+    size = F.coalesce(F.length("text"), F.lit(0))
+    rows = (texts_of.withColumn("_total", F.sum(size).over(before)).withColumn("_rank", F.row_number().over(before))
+            .where(((F.col("_total") <= characters) & (F.col("_rank") <= per_class)) | (F.col("_rank") == 1))
             .select("doc_id", "text", "target").toArrow().sort_by("doc_id"))
     return [t or "" for t in rows["text"].to_pylist()], rows["target"].to_numpy().astype(np.float64)
 

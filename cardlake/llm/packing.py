@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cardlake import storage
 from cardlake.llm import vocabulary_ids
 from cardlake.llm.batches import map_texts
 
@@ -115,3 +116,14 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int =
     # The row's number spreads pieces without a doc_id, or with the same one, over all groups.
     numbered = pieces.withColumn("_row", F.monotonically_increasing_id())
     return numbered.groupBy(F.pmod(F.xxhash64("doc_id", "piece", "_row"), F.lit(groups))).applyInPandas(place, schema)
+
+
+def pack_in_order(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """The pieces of :func:`cut_documents` with their place, sorted by it: a sequence's ids are those of its rows in a row.
+
+    Only the pieces' lengths are needed to place them, so their ids are moved once, straight to their place.
+    """
+    stored = storage.materialize(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    places = pack(stored.select("doc_id", "piece", "length", "_piece"), capacity, group_pieces).select("_piece", "sequence_id", "offset")
+    return (stored.join(places, "_piece").drop("_piece")
+            .repartitionByRange("sequence_id").sortWithinPartitions("sequence_id", "offset"))

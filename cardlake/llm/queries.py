@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from cardlake import storage
 from cardlake.llm import (close_vectors, license_scan, packing, piece_bpe, quality, secret_scan, simhash, token_files,
-                          top_products, toxicity)
+                          top_products, toxicity, warc)
 from cardlake.sources.tables import read_table
 
+SEQUENCE = 4096  # tokens in a training sequence
 BASE_KINDS = ("assign", "access", "hex")
 
 
@@ -79,15 +80,11 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    pieces = packing.cut_documents(docs, vocabulary("word_bpe_49k.json"), 4096)
-    pieces = storage.materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
-
-
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of at most 4096 tokens."""
-    return _packed(read_table(spark, tables_dir, "documents"))
+    pieces = packing.cut_documents(read_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"), SEQUENCE)
+    pieces = storage.materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,6 +110,19 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files and describe each page's record as read back, its payload checked."""
+    path = storage.new_work_dir(spark, "web-archive")
+    warc.write_pages(read_table(spark, tables_dir, "pages"), path)
+    records = warc.read_warc(spark, path, ("record_type", "record_id", "refers_to", "payload_digest", "payload_bytes"))
+
+    def page_id(record_id: str) -> Column:
+        return F.regexp_extract(record_id, "^<urn:page:(.*)>$", 1).try_cast("bigint")
+
+    return records.select(page_id("record_id").alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+                          "record_type", page_id("refers_to").alias("refers_to"))
+
+
 def clean_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that are not toxic."""
     model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"), fold(5) != 0)
@@ -136,5 +146,5 @@ def clean_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def pack_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents packed into sequences."""
-    return _packed(docs)
+    """Training sequences: the documents' token ids (little-endian, 32 bits each), in the order in which they are packed."""
+    return packing.pack_in_order(packing.cut_documents(docs, vocabulary("word_bpe_49k.json"), SEQUENCE))

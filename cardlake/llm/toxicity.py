@@ -45,15 +45,15 @@ def spell(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.ones(ends[-1], bool)
     inside[np.concatenate([ends - 1, ends - 2, ends - 3])] = False
     own = np.array([zlib.crc32(r) % WORD_ROWS for r in raw])
-    return own, (groups[:ends[-1]][inside] >> np.uint32(18)).astype(np.int64), lengths
+    return own, (groups[:ends[-1]][inside] >> np.uint32(18)).astype(np.int32), lengths
 
 
 def windows(documents: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words, the overlapping windows as numbers from 1 into them (0: no word), and each window's document."""
     numbers: defaultdict[str, int] = defaultdict(lambda: len(numbers) + 1)
-    rows = [list(map(numbers.__getitem__, _words(d.lower()))) for d in documents]
+    rows = [np.fromiter(map(numbers.__getitem__, _words(d.lower())), np.int32) for d in documents]
     sizes = np.array([len(r) for r in rows])
-    words = np.concatenate([np.array(r, np.int32) for r in rows] + [np.zeros(WINDOW, np.int32)])
+    words = np.concatenate([*rows, np.zeros(WINDOW, np.int32)])
     counts = 1 + np.maximum(0, -(-(sizes - WINDOW) // STRIDE))
     document = np.repeat(np.arange(len(rows)), counts)
     step = np.arange(len(document)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -62,6 +62,21 @@ def windows(documents: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     return list(numbers), np.where(within < sizes[document][:, None], words[at], 0), document
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in a row, each given by its start and size."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def only(spelling, at: np.ndarray):
+    """The spelling of the words that the windows ``at`` hold, and these windows numbered accordingly."""
+    own, groups, lengths = spelling
+    held, again = np.unique(at, return_inverse=True)
+    some = int(len(held) > 0 and held[0] == 0)  # places without a word keep the number 0
+    words = held[some:] - 1
+    chosen = own[words], groups[ranges((np.cumsum(lengths) - lengths)[words], lengths[words])], lengths[words]
+    return chosen, again.reshape(at.shape) + (1 - some)
+
+
 class ToxicityModel:
     """Parameters are in ``p``; gates of both directions lie side by side: reset, update, candidate.
 
@@ -79,6 +94,8 @@ class ToxicityModel:
 
     def embed(self, spelling) -> np.ndarray:
         own, groups, lengths = spelling
+        if not len(own):
+            return np.zeros((0, SIZE), np.float32)
         sums = np.add.reduceat(self.p["groups"][groups], np.cumsum(lengths) - lengths)
         return self.p["words"][own] + sums / lengths[:, None].astype(np.float32)
 
@@ -178,20 +195,29 @@ def fit(documents: list[str], targets: np.ndarray, seen: int = 12_000, rate: flo
     first = {k: np.zeros_like(v) for k, v in model.p.items()}
     second, step = {k: np.zeros_like(v) for k, v in model.p.items()}, 0
     passes = min(20, max(4, round(seen / len(documents))))
+    words, windows_of, document = windows(documents)
+    if not words:
+        return model
+    spelling = spell(words)
+    starts, counts = np.unique(document, return_index=True, return_counts=True)[1:]
     for number in range(passes):
         order = random.permutation(len(documents))
         for start in range(0, len(order), batch):
             chosen = order[start:start + batch]
-            words, at, document = windows([documents[i] for i in chosen])
-            if not words:
+            at = windows_of[ranges(starts[chosen], counts[chosen])]
+            if number == 0:
+                rank = random.random(len(at))
+            else:
+                part, local = only(spelling, at)
+                rank = model.margins(model.inputs(model.embed(part)), local)
+            owner = np.repeat(np.arange(len(chosen)), counts[chosen])
+            top = np.lexsort([-rank, owner])[np.flatnonzero(np.diff(owner, prepend=-1))]
+            part, local = only(spelling, at[top])
+            if not len(part[0]):
                 continue
-            spelling = spell(words)
-            embedded = model.embed(spelling)
-            inputs = model.inputs(embedded)
-            rank = random.random(len(at)) if number == 0 else model.margins(inputs, at)
-            top = np.lexsort([-rank, document])[np.flatnonzero(np.diff(document, prepend=-1))]
+            embedded = model.embed(part)
             step += 1
-            for name, g in model.gradients(spelling, embedded, inputs, at[top], targets[chosen]).items():
+            for name, g in model.gradients(part, embedded, model.inputs(embedded), local, targets[chosen]).items():
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.001 * (g * g - second[name])
                 size = rate * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step) * (1 - number / passes)

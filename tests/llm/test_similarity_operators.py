@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from cardlake.llm import close_vectors, quality, simhash, top_products, toxicity
+from cardlake.llm import close_vectors, labelled, quality, simhash, top_products, toxicity
 from cardlake.sources.tables import read_table
 
 
@@ -198,3 +198,15 @@ def test_gradients_equal_differences():
             values.append(loss())
         model.p[name][place] = before
         assert (values[0] - values[1]) / 2e-2 == pytest.approx(g[place], rel=0.05, abs=1e-5), name
+
+
+def test_samples_come_from_documents_that_exist(spark):
+    """Many more labels than documents, and long texts in one class only."""
+    docs = spark.createDataFrame([(i * 5000, "bad " * 30_000 if i % 2 else "fine words") for i in range(40)] + [(None, "x")], "doc_id bigint, text string")
+    labels = spark.range(200_000).selectExpr("id AS doc_id", "int(id / 5000) % 2 AS toxic")
+    texts, targets = labelled.sample(docs, labels, "toxic", labels.doc_id >= 0, per_class=15)
+    assert len(texts) == 30 and targets.sum() == 15 and all(len(t) == (120_000 if y else 10) for t, y in zip(texts, targets))
+    texts, targets = labelled.sample(docs, labels, "toxic", labels.doc_id >= 0, per_class=15, characters=250_000)
+    assert len(texts) == 17 and targets.sum() == 2
+    assert len(labelled.sample(docs, labels, "toxic", labels.doc_id >= 0, per_class=15, characters=5)[0]) == 2
+    assert labelled.sample(docs.where("doc_id < 0"), labels, "toxic", labels.doc_id >= 0, per_class=15)[0] == []
