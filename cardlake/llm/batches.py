@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 2 << 20
+RELEASE_BYTES = 32 << 20  # a worker gives back memory after so many bytes of input
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -23,6 +24,12 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", block_bytes: int =
         yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Give memory that was freed back to the system: Spark keeps its Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch; a null text counts as empty."""
     return [text or "" for text in batch.column(column).to_pylist()]
@@ -33,11 +40,17 @@ def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     """Apply ``function`` to every block of rows; it returns a batch of ``schema`` (None: no rows)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = 0
         for batch in batches:
             for block in text_blocks(batch, column):
                 out = function(block)
                 if out is not None:
                     yield out
+            taken += batch.nbytes
+            if taken >= RELEASE_BYTES:
+                release_memory()
+                taken = 0
+        release_memory()
 
     return docs.mapInArrow(run, schema)
 

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from cardlake.llm import labelled
+from cardlake.llm.batches import release_memory
 from cardlake.llm.cache import BoundedCache
 
 BITS = 18
@@ -104,7 +105,9 @@ def fit(documents: list[str], targets: np.ndarray, passes: int = 3, alpha: float
 
 def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> QualityModel:
     """Learn ``labels.quality`` from a bounded sample of the rows for which ``usable`` holds."""
-    return fit(*labelled.sample(docs, labels, "quality", usable, SAMPLE_PER_CLASS))
+    model = fit(*labelled.sample(docs, labels, "quality", usable, SAMPLE_PER_CLASS))
+    release_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -155,10 +155,10 @@ def keep_one_copy(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFra
     # A doc_id of a single row that stays needs no entry.
     changed = storage.materialize(
         _groups(docs, words, distance).where("doc_id IS NOT NULL").groupBy("doc_id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set(F.when(stays, F.col("fingerprint"))).alias("kept"))
-        .where("rows > 1 OR size(kept) = 0").select("doc_id", "kept"), "spare-copies")
-    rest = docs.join(changed, "doc_id", "left_anti").select(docs.columns)
-    mixed = changed.where("size(kept) > 0")
+        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set(F.when(stays, F.col("fingerprint"))).alias("_kept_prints"))
+        .where("rows > 1 OR size(_kept_prints) = 0").select("doc_id", "_kept_prints"), "spare-copies")
+    rest = docs.join(changed.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    mixed = changed.where("size(_kept_prints) > 0")
     if not mixed.limit(1).count():
         return rest
     repeated = docs.join(mixed.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
@@ -168,6 +168,6 @@ def keep_one_copy(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFra
         values = pa.array([fingerprint(t, words) for t in texts(block)], pa.int64())
         return pa.RecordBatch.from_arrays([*block.columns, values], [*block.schema.names, "_fingerprint"])
 
-    chosen = (map_texts(repeated, run, schema).join(mixed, "doc_id").where(F.array_contains("kept", F.col("_fingerprint")))
+    chosen = (map_texts(repeated, run, schema).join(mixed, "doc_id").where(F.array_contains("_kept_prints", F.col("_fingerprint")))
               .dropDuplicates(["doc_id", "_fingerprint"]))
     return rest.unionByName(chosen.select(docs.columns))

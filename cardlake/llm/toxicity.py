@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from cardlake.llm import labelled
+from cardlake.llm.batches import release_memory
 
 WORD_ROWS, GROUP_ROWS = 1 << 14, 1 << 14
 SIZE, HIDDEN = 12, 8
@@ -227,7 +228,9 @@ def fit(documents: list[str], targets: np.ndarray, seen: int = 12_000, rate: flo
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     """Learn ``labels.toxic`` from a bounded sample of the rows for which ``usable`` holds."""
-    return fit(*labelled.sample(docs, labels, "toxic", usable, SAMPLE_PER_CLASS))
+    model = fit(*labelled.sample(docs, labels, "toxic", usable, SAMPLE_PER_CLASS))
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

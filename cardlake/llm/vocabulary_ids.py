@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 END_ID = 1
+LONGEST = 64  # longer words and parts are not kept: they hardly repeat, and texts without spaces are full of them
 GAP = b"\xff" * 4  # stands between words; no id of a vocabulary is that large
 
 # Spark runs a worker for each core, so the library needs no threads of its own.
@@ -76,6 +77,9 @@ class WordIds:
             new = list(new)
             self.parts.update(zip(new, self._merge(new)))
             self.words.update(zip(plain, b"".join(map(self.parts.__getitem__, parts)).split(GAP)))
+            for part in new:
+                if len(part) > LONGEST:
+                    del self.parts[part]
         if len(plain) < len(words):
             for word in set(words).difference(plain):
                 self.words[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
@@ -91,7 +95,7 @@ class WordIds:
             self.words = {}
         self._learn([distinct[i] for i in new])
         for i in new:
-            known[i] = self.words[distinct[i]]
+            known[i] = self.words[distinct[i]] if len(distinct[i]) <= LONGEST else self.words.pop(distinct[i])
         # Taking a word's ids for every index lays the ids of all texts out in a row.
         ids = pa.array(known, pa.large_binary()).take(words.indices)
         _, ends, raw = ids.buffers()

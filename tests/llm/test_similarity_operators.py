@@ -54,8 +54,8 @@ def test_near_copies_equal_all_pairs(spark):
 def test_rows_with_one_doc_id_are_told_apart(spark):
     a, b, c = ("the first text tells of rivers and hills", "another one is about trains in winter", "a third speaks of bread and salt")
     rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (4, c), (5, a), (5, b), (None, a), (6, b + " but longer than any"), (6, c + " or some butter, as you like")]
-    kept = simhash.keep_one_copy(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (3, c), (None, a), *rows[-2:]], key=str)
+    kept = simhash.keep_one_copy(spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 AS kept")).collect()
+    assert sorted((tuple(r[:2]) for r in kept), key=str) == sorted([(1, a), (2, b), (3, c), (None, a), *rows[-2:]], key=str)
     # Two texts with the smallest doc_id do not join the groups of their copies.
     kept = simhash.keep_one_copy(spark.createDataFrame([(1, a), (1, b), (2, a), (3, b)], "doc_id bigint, text string")).collect()
     assert sorted(map(tuple, kept)) == sorted([(1, a), (1, b)])
