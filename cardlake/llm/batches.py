@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20  # sent to a worker at once; by default it is some 10,000 rows, whatever their size
 RELEASE_BYTES = 32 << 20  # a worker gives back memory after so many bytes of input
 
 
@@ -37,7 +38,13 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 
 def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema,
               column: str = "text") -> DataFrame:
-    """Apply ``function`` to every block of rows; it returns a batch of ``schema`` (None: no rows)."""
+    """Apply ``function`` to every block of rows; it returns a batch of ``schema`` (None: no rows).
+
+    Where the session does not bound the bytes of an Arrow batch, they are bounded from here on.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken = 0
