@@ -10,6 +10,8 @@ the tie-break order the serving table uses.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +77,18 @@ def upsert(target: DataFrame, source: DataFrame, key: str = "card_id",
                                 for c in values])
 
 
+def changes(target: DataFrame, source: DataFrame, key: str = "card_id",
+            values: Sequence[str] = SERVING_VALUES) -> DataFrame:
+    """The rows of ``source`` (one per key) that an upsert inserts or updates; ``change`` says which.
+
+    Values are compared exactly and null equals null. A row that ``target`` holds already is left out.
+    """
+    stored = target.select(key, *[F.col(c).alias(f"_old_{c}") for c in values], F.lit(True).alias("_stored"))
+    differs = reduce(or_, [_differs(c, f"_old_{c}") for c in values])
+    return (source.select(key, *values).join(stored, key, "left").where(F.col("_stored").isNull() | differs)
+            .select(key, F.when(F.col("_stored"), "updated").otherwise("inserted").alias("change"), *values))
+
+
 def upsert_metrics(target: DataFrame, records: DataFrame, key: str = "id",
                    target_key: str = "card_id", values: Sequence[str] = SERVING_VALUES) -> DataFrame:
     """One row counting keys inserted, updated, unchanged, untouched, and quarantined records."""

@@ -53,9 +53,9 @@ def _small(df: DataFrame, size: int) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
-def gram_postings(values: DataFrame, keep: Sequence[str], lowered_columns: Sequence[str]) -> DataFrame:
-    """One row per gram and row, with the columns ``keep``: the distinct 1- to 3-grams of the row's lower-cased values."""
-    grams = [ngrams(F.col(c), n) for c in lowered_columns for n in range(1, MAX_GRAM + 1)]
+def gram_postings(values: DataFrame, keep: Sequence[str], lowered_columns: Sequence[str], longest: int = MAX_GRAM) -> DataFrame:
+    """One row per gram and row, with the columns ``keep``: the row's distinct grams of up to ``longest`` lower-cased characters."""
+    grams = [ngrams(F.col(c), n) for c in lowered_columns for n in range(1, longest + 1)]
     return values.select(*keep, F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"))
 
 
@@ -80,10 +80,12 @@ class TermIndex:
     """The searchable values of a table, lower-cased once, for any number of term batches.
 
     ``key`` must identify rows; ``carry`` columns are returned with matches.
+    ``postings`` (gram, key) of the same rows, such as those of
+    :class:`cardlake.operators.gram_index.GramIndex`, spare taking the texts apart again.
     """
 
     def __init__(self, df: DataFrame, key: str = "card_id", columns: Sequence[str] = SEARCH_COLUMNS,
-                 carry: Sequence[str] = ()):
+                 carry: Sequence[str] = (), postings: DataFrame | None = None):
         spark = df.sparkSession
         storage.shared_root(spark)
         self.key, self.columns, self.carry = key, tuple(columns), tuple(carry)
@@ -94,14 +96,14 @@ class TermIndex:
         lowered = [folded(F.col(c)).alias(_lowered(c)) for c in self.columns]
         self.values = storage.materialize(
             df.select(key, *self.carry, *lowered).repartition(width, key), "search-values")
+        self.postings = gram_postings(self.values, [key], [_lowered(c) for c in self.columns]) if postings is None else postings
 
-    def _prepare(self, terms: DataFrame, term_col: str) -> tuple[DataFrame, DataFrame]:
-        """(terms with their rarest gram, terms made only of wildcards), both ready to be joined."""
+    def _prepare(self, terms: DataFrame, term_col: str) -> tuple[DataFrame, DataFrame, bool]:
+        """(terms with their rarest gram, terms made only of wildcards, whether the first are broadcast)."""
         # The prepared terms feed size checks and two joins: write them once to
         # the shared folder instead of re-reading the log each time.
         prepared = storage.materialize(
             _prepare_terms(terms.select(term_col).where(F.col(term_col).isNotNull()), term_col), "search-terms")
-        lowered = [_lowered(c) for c in self.columns]
         term_info = ["term", "pattern", "plain", "literal"]
         indexed = prepared.where(F.col("grams").isNotNull())
         wildcard_only = prepared.where(F.col("grams").isNull()).select(*term_info)
@@ -114,7 +116,7 @@ class TermIndex:
 
         term_grams = indexed.select(*term_info, F.explode("grams").alias("gram"))
         wanted = _small(term_grams.select("gram").distinct(), sizes["grams"])
-        frequency = (gram_postings(self.values, [], lowered).join(wanted, "gram", "left_semi")
+        frequency = (self.postings.select("gram").join(wanted, "gram", "left_semi")
                      .groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
         # The rarest gram of each term bounds its candidates; a gram absent from
         # the index (df 0) means the term cannot match anything.
@@ -123,7 +125,7 @@ class TermIndex:
                   .groupBy(*term_info).agg(F.min("g").alias("g"))
                   .where(F.col("g.df") > 0)
                   .select(*term_info, F.col("g.gram").alias("gram")))
-        return _small(rarest, sizes["terms"]), _small(wildcard_only, sizes["wild"])
+        return _small(rarest, sizes["terms"]), _small(wildcard_only, sizes["wild"]), sizes["terms"] <= BROADCAST_BYTES
 
     def _wildcard_hit(self) -> Column:
         """Whether a row matches a term made only of wildcards ('%', '__', ...)."""
@@ -139,9 +141,8 @@ class TermIndex:
 
         ``terms`` holds distinct, non-null terms.
         """
-        rarest, wildcard_only = self._prepare(terms, term_col)
-        postings = gram_postings(self.values, [self.key], [_lowered(c) for c in self.columns])
-        candidates = rarest.join(postings, "gram").drop("gram").join(self.values, self.key)
+        rarest, wildcard_only, _ = self._prepare(terms, term_col)
+        candidates = rarest.join(self.postings, "gram").drop("gram").join(self.values, self.key)
         # Wildcard-only terms match nearly every row, so their pairs are the
         # answer itself; the join keeps only the matching ones.
         pairs = candidates.unionByName(self.values.join(wildcard_only, on=self._wildcard_hit(), how="inner"))
@@ -151,26 +152,29 @@ class TermIndex:
     def found(self, terms: DataFrame, term_col: str = "term") -> DataFrame:
         """The terms that match any row, each once.
 
-        Candidates are checked where they arise, beside the row's values, so
-        only distinct terms are shuffled, not the pairs.
+        If the terms are few enough to be broadcast, candidates are checked where
+        they arise, beside the row's values, and only distinct terms are shuffled.
+        Otherwise the rows' keys are shuffled by gram, never their values.
         """
-        rarest, wildcard_only = self._prepare(terms, term_col)
+        rarest, wildcard_only, broadcast = self._prepare(terms, term_col)
         lowered = [_lowered(c) for c in self.columns]
-        hits = rarest.join(gram_postings(self.values, lowered, lowered), "gram").where(reduce(or_, self._flags().values()))
+        candidates = (rarest.join(gram_postings(self.values, lowered, lowered), "gram") if broadcast
+                      else rarest.join(self.postings, "gram").join(self.values, self.key))
+        hits = candidates.where(reduce(or_, self._flags().values()))
         wild = self.values.join(wildcard_only, on=self._wildcard_hit(), how="inner")
         return hits.select("term").unionByName(wild.select("term")).distinct()
 
 
 def match_terms(df: DataFrame, terms: DataFrame, key: str = "card_id",
                 columns: Sequence[str] = SEARCH_COLUMNS, term_col: str = "term",
-                carry: Sequence[str] = ()) -> DataFrame:
+                carry: Sequence[str] = (), postings: DataFrame | None = None) -> DataFrame:
     """One row per (term, row of ``df``) that matches, with a flag per searched column.
 
     ``terms`` holds distinct, non-null terms; ``key`` must identify rows of ``df``.
     Output columns: term, key, the ``carry`` columns of the row, and
     ``matched_<column>`` for each searched column.
     """
-    return TermIndex(df, key, columns, carry).match(terms, term_col)
+    return TermIndex(df, key, columns, carry, postings).match(terms, term_col)
 
 
 def distinct_terms(log: DataFrame, term_col: str = "term") -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 from cardlake import storage
 from cardlake.schema import PARSED_RECORD_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS
 from cardlake.sources import api
+from cardlake.sources.fetch_runs import page_answers, run_ends
 from cardlake.sources.json_types import infer_types
 from cardlake.sources.raw_json import read_raw, write_raw_by_day
-from cardlake.sources.tables import api_pages
+from cardlake.sources.tables import api_pages, read_table
 
 
 def validate_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +92,37 @@ def api_page_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         "snapshot_day", F.col("page_no").cast("int"))
 
 
+def catalog_api_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page of each completely fetched catalog: its first good reply and how many requests it took.
+
+    Runs that stopped before the catalog's end give no rows. They are written to a
+    report under the shared work folder, with the page that never answered.
+    """
+    replies = read_table(spark, tables_dir, "api_replies")
+    answers = page_answers(replies)
+    runs = storage.materialize(run_ends(answers), "fetch-runs")
+    runs.where("NOT complete").select("run_id", "stopped_at").write.parquet(storage.new_work_dir(spark, "incomplete-fetches"))
+    pages = (answers.where("page_no >= 1").join(runs.where("complete").select("run_id", "end_page"), "run_id")
+             .where("page_no < end_page").drop("end_page"))
+    return replies.select("reply_id", "body").join(pages, "reply_id").select("run_id", "page_no", "reply_id", "requests", "records", "body")
+
+
+CATALOG_API_FETCH_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN http_status = 200 AND coalesce(json_valid(body), false) THEN json_type(body) = 'ARRAY' ELSE false END AS good,
+         row_number() OVER (PARTITION BY run_id, page_no ORDER BY replied_at, reply_id) AS requests
+  FROM api_replies),
+a AS (
+  SELECT run_id, page_no, reply_id, CAST(requests AS INTEGER) AS requests, CAST(json_array_length(body) AS INTEGER) AS records, body
+  FROM r WHERE good AND page_no >= 1
+  QUALIFY row_number() OVER (PARTITION BY run_id, page_no ORDER BY requests) = 1),
+ends AS (SELECT run_id, min(page_no) AS end_page FROM a WHERE records = 0 GROUP BY run_id),
+complete AS (
+  SELECT run_id, any_value(end_page) AS end_page FROM a JOIN ends USING (run_id) WHERE page_no <= end_page
+  GROUP BY run_id HAVING count(*) = any_value(end_page))
+SELECT run_id, page_no, reply_id, requests, records, body FROM a JOIN complete USING (run_id) WHERE page_no < end_page
+"""
+
 VALIDATE_API_PAGES_SQL = """
 WITH v AS (
   SELECT page_id, snapshot_day, page_no, fetched_at,

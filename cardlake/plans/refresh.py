@@ -12,6 +12,7 @@ restart resumes at the first unfinished day and never applies a day twice.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cardlake import storage
 from cardlake.operators import keys, normalize
+from cardlake.plans.gold import GoldTable
 from cardlake.schema import CARD_RECORD_COLUMNS, CARD_RECORD_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA
 from cardlake.sources import api, raw_json
 
@@ -199,12 +201,25 @@ def records_from_pages(pages: DataFrame) -> DataFrame:
 
 
 def refresh_from_pages(spark: SparkSession, pages: DataFrame, serving_path: str, root: str) -> DataFrame:
-    """The whole refresh from API responses: raw JSON per day, then the daily refresh into gold.
+    """The whole workflow from API responses to gold; each step reads what the one before stored.
 
-    Raw snapshots are written first and the refresh reads them back, so the
-    layers downstream see exactly what was landed.
+    Unusable responses are quarantined and the rest becomes a raw JSON snapshot per
+    day. Then, day by day: bronze from the raw snapshot, silver from bronze, records
+    without an id to quarantine, and gold from the stored silver cards. Of a day's rows
+    with the same id the one with the greatest values wins. A finished day is not loaded again.
     """
     raw_root = f"{root}/raw"
+    api.quarantined_pages(api.classify_pages(pages)).write.parquet(f"{root}/quarantined-pages/{uuid.uuid4().hex}")
     raw_json.write_raw_by_day(spark, records_from_pages(pages), raw_root)
-    landed = raw_json.read_raw(spark, raw_root, CARD_RECORD_SCHEMA)
-    return daily_refresh(spark, landed, serving_path, root)
+    gold = GoldTable(spark, f"{root}/gold")
+    gold.initialize(serving_path)
+    for day in raw_json.raw_days(spark, raw_root):
+        if gold.last_day() is not None and day <= gold.last_day():
+            continue
+        land_bronze(spark, raw_json.read_raw_day(spark, raw_root, day, CARD_RECORD_SCHEMA), f"{root}/bronze")
+        bronze = read_bronze(spark, f"{root}/bronze")
+        publish_silver(spark, bronze, f"{root}/silver")
+        write_quarantine(bronze, f"{root}/quarantine/day={day.isoformat()}", "overwrite")
+        cards = read_silver(spark, f"{root}/silver", "cards")
+        gold.upsert(keys.winners(cards, key="card_id", order=()), day)
+    return gold.read()

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake import storage
 from cardlake.functions.patterns import contains_pattern_text, folded
 from cardlake.functions.time import utc_date
 from cardlake.operators.fuzzy import closest_names
 from cardlake.operators.ranking import top_k_per_group
 from cardlake.operators.search import TermIndex, distinct_terms, match_terms, search
+from cardlake.operators.sessions import next_requests
 from cardlake.sources.tables import card_records, search_log, serving_cards
 
 
@@ -182,6 +184,28 @@ FROM req GROUP BY day
 """
 
 
+def search_refinements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms that found nothing, with the terms that were tried next in the same session and found something."""
+    log = search_log(spark, tables_dir)
+    found = storage.materialize(_found_terms(spark, tables_dir), "found-terms")
+    requests = unique_requests(log.where(~_is_blank() & F.col("session_id").isNotNull()))
+    pairs = (next_requests(requests, "session_id", "requested_at", "request_id", "term")
+             .groupBy("session_id", "term", "next_term").agg(F.count(F.lit(1)).alias("times"))
+             .groupBy("term", "next_term").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("sessions")))
+    return pairs.join(found, "term", "left_anti").join(found.withColumnRenamed("term", "next_term"), "next_term", "left_semi").select(
+        "term", "next_term", "times", "sessions")
+
+
+SEARCH_REFINEMENTS_SQL = _TERM_PAIRS_SQL + r"""
+, found AS (SELECT DISTINCT term FROM pairs WHERE matched_name OR matched_text OR matched_artist)
+, req AS (SELECT DISTINCT ON (request_id) * FROM search_log WHERE session_id IS NOT NULL AND term <> '' ORDER BY request_id)
+, steps AS (SELECT session_id, term, lead(term) OVER (PARTITION BY session_id ORDER BY requested_at, request_id) AS next_term FROM req)
+SELECT term, next_term, count(*) AS times, count(DISTINCT session_id) AS sessions FROM steps
+WHERE term NOT IN (SELECT term FROM found) AND next_term IN (SELECT term FROM found)
+GROUP BY term, next_term
+"""
+
+
 def top_search_terms_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most requested terms of each UTC day, ties broken by term."""
     requests = unique_requests(search_log(spark, tables_dir).where(~_is_blank()))

@@ -52,6 +52,12 @@ API_PAGE_SCHEMA = T.StructType([
     T.StructField("http_status", T.IntegerType()), T.StructField("body", _S),
 ])
 
+API_REPLY_SCHEMA = T.StructType([
+    T.StructField("reply_id", T.LongType()), T.StructField("run_id", T.LongType()),
+    T.StructField("page_no", T.IntegerType()), T.StructField("replied_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()), T.StructField("body", _S),
+])
+
 SERVING_COLUMNS = ["card_id", "name", "text", "artist", "image_url"]
 SERVING_SCHEMA = T.StructType([T.StructField(c, _S) for c in SERVING_COLUMNS])
 
@@ -64,6 +70,7 @@ SEARCH_LOG_SCHEMA = T.StructType([
 TABLE_SCHEMAS = {
     "card_records": CARD_RECORD_SCHEMA,
     "api_pages": API_PAGE_SCHEMA,
+    "api_replies": API_REPLY_SCHEMA,
     "serving_cards": SERVING_SCHEMA,
     "search_log": SEARCH_LOG_SCHEMA,
 }

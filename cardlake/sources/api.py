@@ -35,7 +35,7 @@ def _parse_exact(body: Column) -> tuple[Column, Column]:
     return valid, F.try_variant_get(one, "$[0]", "variant")
 
 
-def classify_pages(pages: DataFrame, parsed_limit: int = PARSED_LIMIT) -> DataFrame:
+def classify_pages(pages: DataFrame, parsed_limit: int = PARSED_LIMIT, key: str = "page_id") -> DataFrame:
     """Add ``verdict`` (ok, http_error, malformed, not_array), ``records`` and ``elements``.
 
     ``elements`` holds the top-level array elements as VARIANT values for ok
@@ -49,7 +49,7 @@ def classify_pages(pages: DataFrame, parsed_limit: int = PARSED_LIMIT) -> DataFr
     http_error = (F.col("http_status") != 200) | F.col("body").isNull()
     verdict = (F.when(http_error, "http_error")
                .when(~valid & (F.octet_length("body") > parsed_limit), F.raise_error(F.concat(
-                   F.lit("the body of page_id "), F.col("page_id").cast("string"), F.lit(" is too large to parse"))).cast("string"))
+                   F.lit(f"the body of {key} "), F.col(key).cast("string"), F.lit(" is too large to parse"))).cast("string"))
                .when(~valid, "malformed")
                .when(elements.isNull(), "not_array")
                .otherwise("ok"))

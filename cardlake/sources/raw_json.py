@@ -9,6 +9,7 @@ through a new version entry only after the write succeeded.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,15 @@ def write_raw_by_day(spark: SparkSession, records: DataFrame, root: str, day_col
             storage.VersionedTable(spark, f"{root.rstrip('/')}/days/{name[5:]}").point_to(f"{staging}/{name}")
 
 
+def raw_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """The days that have a snapshot under ``root``, in order."""
+    return [dt.date.fromisoformat(name) for name in storage.list_names(spark, f"{root.rstrip('/')}/days")]
+
+
+def read_raw_day(spark: SparkSession, root: str, day: dt.date, schema: T.StructType) -> DataFrame:
+    return read_raw_path(spark, storage.VersionedTable(spark, f"{root.rstrip('/')}/days/{day.isoformat()}").current_path(), schema)
+
+
 def read_raw(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The current snapshot of every day under ``root``."""
     days = storage.list_names(spark, f"{root.rstrip('/')}/days")

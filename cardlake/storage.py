@@ -141,6 +141,10 @@ class VersionedTable:
             return None
         return json.loads(read_text(self.spark, f"{self.root}/{self.LOG}/{entries[-1]}"))
 
+    def history(self) -> list[dict]:
+        """All versions, the oldest first, each with its path, version and state."""
+        return [json.loads(read_text(self.spark, f"{self.root}/{self.LOG}/{name}")) for name in self._entries()]
+
     def initialized(self) -> bool:
         return bool(self._entries())
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("card_records", "api_pages", "serving_cards", "search_log")
+TABLES = ("card_records", "api_pages", "api_replies", "serving_cards", "search_log")
 
 
 def _norm(v):

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlake.schema import CARD_RECORD_SCHEMA, RECORD_COLUMNS
+from cardlake.schema import API_REPLY_SCHEMA, CARD_RECORD_SCHEMA, RECORD_COLUMNS
 from cardlake.sources import api, jdbc, raw_json
-from cardlake.sources.catalog_source import read_catalog, read_pages
+from cardlake.sources.catalog_source import IncompleteFetch, read_catalog, read_pages
+from cardlake.sources.fetch_runs import page_answers, run_ends
 from tests.helpers import DAY1, records
 
 # Made-up API responses: valid, indented, truncated, an object, trailing text, wrong kinds.
@@ -97,33 +99,57 @@ def test_schema_inference_rules(spark, scratch):
     assert inferred == {"e": "array<string>", "m": "string", "n": "string", "z": "double"}
 
 
+_asked = Counter()
+
+
 def fake_fetch(page_no: int):
-    """Made-up API responses: seven pages of one record each, one of them failing, then empty pages."""
-    if page_no == 4:
+    """Made-up API responses: seven pages of one record each, then empty ones. Page 4 fails twice before it answers."""
+    _asked[page_no] += 1
+    if page_no == 4 and _asked[page_no] % 3 == 1:
         return 500, "busy"
+    if page_no == 4 and _asked[page_no] % 3 == 2:
+        raise ConnectionError("made up for the test")
     return 200, json.dumps([{"name": f"Card {page_no}", "id": f"id-{page_no}"}] if page_no <= 7 else [])
 
 
 def failing_fetch(page_no: int):
-    return 503, None
+    """Made-up API responses that stop at page 5."""
+    return (503, None) if page_no == 5 else (200, '[{"id": "x"}]')
 
 
-def test_page_source_fetches_in_parallel(spark):
-    pages = read_pages(spark, "tests.test_api_and_sources:fake_fetch", 1, 5, DAY1, pages_per_task=2)
+def test_page_source_fetches_in_parallel_and_again(spark):
+    pages = read_pages(spark, "tests.test_api_and_sources:fake_fetch", 1, 5, DAY1, pages_per_task=2, pause=0.01)
     assert pages.rdd.getNumPartitions() == 3
     parsed, rejected = api.parse_pages(pages.checkpoint())
-    assert sorted(r.id for r in parsed.collect()) == ["id-1", "id-2", "id-3", "id-5"]
-    assert [r.page_no for r in rejected.collect()] == [4]
+    assert sorted(r.id for r in parsed.collect()) == [f"id-{i}" for i in range(1, 6)]
+    assert [r.page_no for r in rejected.collect()] == [4, 4]
 
 
 def test_catalog_is_fetched_to_its_end_and_again_without_repeats(spark):
-    first, again = (read_catalog(spark, "tests.test_api_and_sources:fake_fetch", DAY1, pages_at_once=3) for _ in range(2))
+    first, again = (read_catalog(spark, "tests.test_api_and_sources:fake_fetch", DAY1, pages_at_once=3, pause=0.01) for _ in range(2))
     both = first.unionByName(again)
-    assert both.select("page_id").distinct().count() == both.count() == 18
+    assert both.select("page_id").distinct().count() == both.count() == 22
     parsed, _ = api.parse_pages(both)
-    assert sorted(r.id for r in parsed.collect()) == [f"id-{i}" for i in (1, 2, 3, 5, 6, 7)]
-    with pytest.raises(RuntimeError, match="no usable response from page 1 to page 3"):
-        read_catalog(spark, "tests.test_api_and_sources:failing_fetch", DAY1, pages_at_once=3)
+    assert sorted(r.id for r in parsed.collect()) == [f"id-{i}" for i in range(1, 8)]
+
+
+def test_a_page_that_never_answers_makes_the_fetch_incomplete(spark):
+    with pytest.raises(IncompleteFetch, match="page 5 gave no good reply"):
+        read_catalog(spark, "tests.test_api_and_sources:failing_fetch", DAY1, pages_at_once=3, requests=2, pause=0.01)
+
+
+def test_fetch_runs_by_hand(spark):
+    """Made-up replies: a complete run with repeats, one that stops, an empty catalog and one that only has page 2."""
+    start = dt.datetime(2026, 11, 3, 19, 0)
+    one, none = '[{"id": "a"}]', "[]"
+    rows = [(1, 1, 0, 500, one), (1, 1, 2, 200, one), (1, 1, 1, 200, '[{"id": '), (1, 1, 3, 200, none), (1, 2, 4, 200, "[1, 2]"), (1, 3, 5, 200, none),
+            (1, 5, 6, 200, one), (2, 1, 0, 200, one), (2, 2, 1, 200, "{}"), (2, 3, 2, 200, none), (3, 1, 0, 200, none), (4, 2, 0, 200, none), (5, 1, 0, 429, None)]
+    replies = spark.createDataFrame([(n, run, page, start + dt.timedelta(seconds=at), status, body) for n, (run, page, at, status, body) in enumerate(rows)],
+                                    API_REPLY_SCHEMA)
+    answers = page_answers(replies)
+    assert sorted(map(tuple, answers.where("run_id = 1").collect())) == [(1, 1, 1, 3, 1), (1, 2, 4, 1, 2), (1, 3, 5, 1, 0), (1, 5, 6, 1, 1)]
+    assert sorted(map(tuple, run_ends(answers).collect())) == [
+        (1, 3, 4, True), (2, 3, 2, False), (3, 1, 2, True), (4, 2, 1, False), (5, None, 1, False)]
 
 
 def test_export_sql():
