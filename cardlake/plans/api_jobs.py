@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from cardlake import storage
 from cardlake.schema import PARSED_RECORD_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS
 from cardlake.sources import api
+from cardlake.sources.array_files import read_array_files, write_array_files
 from cardlake.sources.fetch_runs import page_answers, run_ends
 from cardlake.sources.json_types import infer_types
 from cardlake.sources.raw_json import read_raw, write_raw_by_day
@@ -34,18 +35,22 @@ def collect_raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot is switched in only after the whole write has succeeded; the
     returned rows are the snapshot read back with the fixed schema.
     """
-    # Both writes below need the parsed bodies; parse them once and keep them
-    # only while this job writes.
-    classified = api.classify_pages(api_pages(spark, tables_dir)).persist()
-    try:
-        root = storage.new_work_dir(spark, "raw")
-        api.quarantined_pages(classified).write.parquet(f"{root}/_quarantine")
-        write_raw_by_day(spark, api.conform_elements(api.page_elements(api.counted_pages(classified))), root)
-    finally:
-        classified.unpersist()
+    # Both writes below need the parsed responses: they are stored once, without their bodies.
+    classified = storage.materialize(api.classify_pages(api_pages(spark, tables_dir)).drop("body"), "parsed-pages")
+    root = storage.new_work_dir(spark, "raw")
+    api.quarantined_pages(classified).write.parquet(f"{root}/_quarantine")
+    write_raw_by_day(spark, api.conform_elements(api.page_elements(api.counted_pages(classified))), root)
     return read_raw(spark, root, PARSED_RECORD_SCHEMA).select(*PARSED_RECORD_SCHEMA.fieldNames())
 
 
+def split_raw_array(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each day's records as one JSON array file, and read the files back record by record, their texts unchanged."""
+    path = storage.new_work_dir(spark, "raw-arrays")
+    counted = api.counted_pages(api.classify_pages(api_pages(spark, tables_dir)))
+    write_array_files(counted, path, "snapshot_day", ["page_no"])
+    return read_array_files(spark, path, "snapshot_day")
+
+
 def _ok_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements that are JSON objects in valid bodies of status-200 responses, retries included."""
     classified = api.classify_pages(api_pages(spark, tables_dir))

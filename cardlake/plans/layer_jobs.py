@@ -76,17 +76,18 @@ UNION ALL SELECT 'printings', count(*) FROM (
 """
 
 
-def missing_printings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missing_printings(spark: SparkSession, tables_dir: str, silver_root: str | None = None) -> DataFrame:
     """Set codes that are listed for a card name although no record has that name in that set.
 
     ``listed_by`` counts the ids through which a name lists the code. Names,
-    sets and printings come from the stored silver tables.
+    sets and printings come from the silver tables stored under ``silver_root``;
+    without one, the two tables are written for this report alone. Published tables stay as they are.
     """
-    root = storage.new_work_dir(spark, "lake")
-    refresh.land_bronze(spark, card_records(spark, tables_dir), f"{root}/bronze")
-    refresh.publish_silver(spark, refresh.read_bronze(spark, f"{root}/bronze"), f"{root}/silver")
-    cards = refresh.read_silver(spark, f"{root}/silver", "cards").where(F.col("name").isNotNull())
-    codes = refresh.read_silver(spark, f"{root}/silver", "printings")
+    if silver_root is None:
+        silver_root = storage.new_work_dir(spark, "silver")
+        refresh.write_silver(spark, card_records(spark, tables_dir), silver_root, ("cards", "printings"))
+    cards = refresh.read_silver(spark, silver_root, "cards").where(F.col("name").isNotNull())
+    codes = refresh.read_silver(spark, silver_root, "printings")
     listed = (cards.select("card_id", "name").distinct().join(codes.where(F.col("set_code").isNotNull()), "card_id")
               .groupBy("name", "set_code").agg(F.countDistinct("card_id").alias("listed_by")))
     return listed.join(cards.select("name", F.col("set").alias("set_code")), ["name", "set_code"], "left_anti")

@@ -76,6 +76,22 @@ class SilverResult:
     locations: dict[str, str]
 
 
+def write_silver(spark: SparkSession, bronze: DataFrame, silver_root: str,
+                 names: tuple[str, ...] = tuple(normalize.SILVER_TABLES)) -> SilverResult:
+    """Write the silver tables (or only those named) as new versions under ``silver_root``; the catalog stays as it is."""
+
+    def write(name: str, build) -> tuple[str, int, str]:
+        table, obs = _count(build(bronze), name)
+        path = storage.VersionedTable(spark, f"{silver_root}/{name}").commit(table)
+        return name, obs.get["rows"], path
+
+    # The four tables are independent jobs over the same input; Spark runs
+    # jobs submitted from several threads side by side.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        written = list(pool.map(lambda name: write(name, normalize.SILVER_TABLES[name]), names))
+    return SilverResult({name: rows for name, rows, _ in written}, {name: path for name, _, path in written})
+
+
 def publish_silver(spark: SparkSession, bronze: DataFrame, silver_root: str,
                    database: str = "silver") -> SilverResult:
     """Build the four silver tables from one bronze input and publish them.
@@ -85,27 +101,15 @@ def publish_silver(spark: SparkSession, bronze: DataFrame, silver_root: str,
     """
     # An explicit location keeps the catalog's files with the layer, not in the working directory.
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{silver_root}/_database'")
-
-    def write(name: str, build) -> tuple[str, int, str]:
-        table, obs = _count(build(bronze), name)
-        path = storage.VersionedTable(spark, f"{silver_root}/{name}").commit(table)
-        return name, obs.get["rows"], path
-
-    # The four tables are independent jobs over the same input; Spark runs
-    # jobs submitted from several threads side by side.
-    with ThreadPoolExecutor(max_workers=len(normalize.SILVER_TABLES)) as pool:
-        written = list(pool.map(lambda item: write(*item), normalize.SILVER_TABLES.items()))
-    counts, locations = {}, {}
-    for name, rows, path in written:
+    result = write_silver(spark, bronze, silver_root)
+    for name, path in result.locations.items():
         qualified = f"`{database}`.`{name}`"
         if spark.catalog.tableExists(f"{database}.{name}"):
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             spark.catalog.refreshTable(f"{database}.{name}")
         else:
             spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-        counts[name] = rows
-        locations[name] = path
-    return SilverResult(counts, locations)
+    return result
 
 
 def read_silver(spark: SparkSession, silver_root: str, name: str) -> DataFrame:
