@@ -30,6 +30,7 @@ AXES_SAMPLE = 4096  # vectors that the principal axes are taken from; any axes g
 LEADING_SHARE = 0.4  # of the vectors' energy in the components that are multiplied first
 STEP = 8
 ROUNDING = 1e-9
+LAST_DIGITS = 1e-14  # what turning and adding up in doubles can take from a cosine
 
 
 def principal_axes(points: np.ndarray) -> tuple[np.ndarray, int]:
@@ -62,9 +63,9 @@ def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float, leading: int) ->
         product = product[i, j]
         for low, high in zip(steps[1:], steps[2:]):
             product = product + np.einsum("nk,nk->n", part[i, low:high], b[j, low:high])
-            kept = product + rest[i, high] * rest_b[j, high] >= threshold - (ROUNDING if high < width else 0)
+            kept = product + rest[i, high] * rest_b[j, high] >= threshold - ROUNDING
             i, j, product = i[kept], j[kept], product[kept]
-        kept = product >= threshold
+        kept = product >= threshold - LAST_DIGITS
         yield start + i[kept], j[kept]
 
 
@@ -144,10 +145,11 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of ``embeddings``.
 
     n_links counts the other vectors with a cosine of at least ``threshold``,
-    computed in doubles; component_id is the smallest vec_id reachable over
+    computed in doubles, whose last digits never decide; component_id is the smallest vec_id reachable over
     such links, the row's own included. Vectors that are null, empty or zero,
     or hold a null or non-finite component, link with nothing. Shorter vectors
-    count as filled up with zeros. Rows with equal vec_ids are separate vectors.
+    count as filled up with zeros. Repeated rows are vectors of their own. Different
+    vectors under one vec_id count as one that has the links of all.
     """
     rows = embeddings.select("vec_id", "embedding")
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

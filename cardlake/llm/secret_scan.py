@@ -64,7 +64,7 @@ RULES = (
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -79,7 +79,7 @@ def trigram_query(pattern: str) -> Query:
     clauses: list[frozenset[frozenset[bytes]]] = []
 
     def close(strings: set[str]) -> None:
-        words = [s.lower().encode() for s in strings]
+        words = [s.encode().lower() for s in strings]  # A-Z only, as in the texts
         options = {frozenset(w[i:i + 3] for i in range(len(w) - 2)) for w in words}
         if frozenset() not in options:
             clauses.append(frozenset(a for a in options if not any(b < a for b in options)))

@@ -55,8 +55,8 @@ def tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates
         own = query_ids[start:start + STRIP]
         score = products(queries[start:start + STRIP], candidates)
         other = own[:, None] != ids
-        if score.shape[1] > k + 1:  # one of the k+1 best may be the query itself
-            least = np.partition(score, score.shape[1] - k - 1, axis=1)[:, -k - 1]
+        if score.shape[1] > k:
+            least = np.partition(np.where(other, score, score.min()), score.shape[1] - k, axis=1)[:, -k]
             other &= score >= least[:, None]
         row, column = np.nonzero(other)
         entries = own[row], ids[column], score[row, column]
@@ -72,7 +72,11 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 5, scale: i
     floor(scale * x); a query is no candidate of its own. Vectors that are
     null or hold a null or non-finite component take no part, shorter ones
     count as filled up with zeros, and equal scores go to the smaller vec_id.
+    Of queries with one vec_id the smallest vector counts; repeated candidates
+    are candidates of their own.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
     def scaled(points: np.ndarray) -> np.ndarray:
         return np.floor(scale * points)
 

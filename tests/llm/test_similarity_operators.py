@@ -210,3 +210,23 @@ def test_samples_come_from_documents_that_exist(spark):
     assert len(texts) == 17 and targets.sum() == 2
     assert len(labelled.sample(docs, labels, "toxic", labels.doc_id >= 0, per_class=15, characters=5)[0]) == 2
     assert labelled.sample(docs.where("doc_id < 0"), labels, "toxic", labels.doc_id >= 0, per_class=15)[0] == []
+
+
+def test_repeated_ids_keep_all_best_products(spark):
+    """Rows repeated among queries and candidates, also the query's own."""
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0])] + [(i, [i / 16, 1.0]) for i in range(2, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = top_products.top_products(vectors.where("vec_id = 1"), vectors).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, n, 9 - n, 256 * 16 * (9 - n)) for n in range(1, 6)]
+
+
+def test_vectors_at_exactly_the_threshold_are_linked():
+    """Both vectors have a cosine of 0.9, which turning them by random axes blurs."""
+    a, b = np.zeros((2, 16))
+    a[:4], b[:4] = (5, 5, 5, 5), (7, 5, 5, 1)
+    random = np.random.default_rng(2)
+    for _ in range(100):
+        axes = np.linalg.qr(random.normal(size=(16, 16)))[0]
+        x, y = (close_vectors.unit(v[None]) @ axes for v in (a, b))
+        assert sum(len(p) for p, _ in close_vectors.close_pairs(x, y, 0.9, 4)) == 1
+        assert sum(len(p) for p, _ in close_vectors.close_pairs(x, y, 0.9 + 1e-12, 4)) == 0
