@@ -17,12 +17,15 @@ from cardlake.plans.api_jobs import COLLECT_RAW_SNAPSHOT_SQL
 from cardlake.streaming import streams
 
 
+BATCH_BYTES = 8 << 30  # a batch has several jobs whatever its size, so small files are taken together
+
+
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """The table as a stream of its files: those in its folder, or the one file that it is."""
     path = table_path(tables_dir, name)
     if storage.is_folder(spark, path):
-        return streams.read_stream(spark, path, schema, max_files_per_trigger=1)
-    return streams.read_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet", max_files_per_trigger=1)
+        return streams.read_stream(spark, path, schema, max_bytes_per_trigger=BATCH_BYTES)
+    return streams.read_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _run(spark: SparkSession, name: str) -> streams.StreamRun:

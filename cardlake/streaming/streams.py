@@ -29,13 +29,18 @@ SESSION_GAP = "30 minutes"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``)."""
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """A stream of Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``).
+
+    A batch takes up to ``max_files_per_trigger`` files or ``max_bytes_per_trigger`` bytes, not both.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 
