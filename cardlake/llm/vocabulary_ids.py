@@ -37,8 +37,8 @@ class WordIds:
     _parts = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+| ").findall
     _plain = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]*").fullmatch
 
-    def __init__(self, definition: bytes, most_words: int = 650_000, most_parts: int = 400_000):
-        """The default cache sizes take about 250 MB; smaller caches start anew so often that common words are merged again."""
+    def __init__(self, definition: bytes, most_words: int = 400_000, most_parts: int = 250_000):
+        """The default cache sizes take about 200 MB; with smaller ones, which start anew more often, common words are merged again and again."""
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.merger = Tokenizer(self.tokenizer.model)
         self.merger.pre_tokenizer = pre_tokenizers.Split(" ", "removed")
