@@ -11,7 +11,7 @@ from cardlake.schema import PARSED_RECORD_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS
 from cardlake.sources import api
 from cardlake.sources.array_files import read_array_files, write_array_files
 from cardlake.sources.fetch_runs import page_answers, run_ends
-from cardlake.sources.json_types import infer_types
+from cardlake.sources.json_types import infer_types, shorten_numbers
 from cardlake.sources.raw_json import read_raw, write_raw_by_day
 from cardlake.sources.tables import api_pages, read_table
 
@@ -51,17 +51,16 @@ def split_raw_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_array_files(spark, path, "snapshot_day")
 
 
-def _ok_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _ok_objects(pages: DataFrame) -> DataFrame:
     """Elements that are JSON objects in valid bodies of status-200 responses, retries included."""
-    classified = api.classify_pages(api_pages(spark, tables_dir))
-    elements = api.page_elements(classified)
+    elements = api.page_elements(api.classify_pages(pages))
     return elements.withColumn("_m", api.object_fields(F.col("element"))).where(F.col("_m").isNotNull())
 
 
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level fields outside the 39 record fields: elements holding each and pages they occur on."""
     known = F.array(*[F.lit(c) for c in RECORD_COLUMNS])
-    keys = _ok_objects(spark, tables_dir).select("page_id", F.explode(F.map_keys("_m")).alias("field"))
+    keys = _ok_objects(api_pages(spark, tables_dir)).select("page_id", F.explode(F.map_keys("_m")).alias("field"))
     return (keys.where(~F.array_contains(known, F.col("field")))
             .groupBy("field").agg(F.count(F.lit(1)).alias("records"),
                                   F.countDistinct("page_id").alias("pages")))
@@ -69,7 +68,7 @@ def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mistyped_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per record field: elements whose top-level value has the wrong JSON kind."""
-    objects = _ok_objects(spark, tables_dir)
+    objects = _ok_objects(api_pages(spark, tables_dir))
     flags = [F.when(api.mistyped(F.col("_m").getItem(n), t), 1).otherwise(0).alias(n) for n, t in RECORD_FIELDS]
     totals = objects.select(*flags).agg(*[F.sum(n).alias(n) for n, _ in RECORD_FIELDS])
     cells = F.array(*[F.struct(F.lit(n).alias("field"), F.col(n).cast("bigint").alias("records"))
@@ -83,7 +82,8 @@ def infer_raw_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     Integers mixed with fractions are doubles, nulls change nothing, and any
     other mixture of kinds is a string. Names are case-sensitive.
     """
-    return infer_types(_ok_objects(spark, tables_dir), "_m")
+    pages = api_pages(spark, tables_dir)
+    return infer_types(_ok_objects(pages.withColumn("body", shorten_numbers(F.col("body")))), "_m")
 
 
 def api_page_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

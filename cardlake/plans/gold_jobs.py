@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cardlake import storage
 from cardlake.operators import keys
 from cardlake.operators.gram_index import GramIndex
+from cardlake.operators.search import SEARCH_COLUMNS, distinct_terms, match_terms
 from cardlake.plans import refresh
 from cardlake.plans.api_jobs import COLLECT_RAW_SNAPSHOT_SQL
 from cardlake.plans.gold import GoldTable
-from cardlake.sources.tables import api_pages, card_records, table_path
+from cardlake.sources.tables import api_pages, card_records, search_log, table_path
 
 
 def gold_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +94,62 @@ winners AS (
 SELECT * FROM winners
 UNION ALL SELECT s.* FROM serving_cards s WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.card_id = s.card_id)
 """
+
+
+def search_impact(gold: DataFrame, winners: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, gained, lost): how many cards each term would find more and fewer after the upsert of ``winners`` into ``gold``.
+
+    Only cards that the upsert changes are searched, as they are and as they would be.
+    """
+    changed = storage.materialize(keys.changes(gold, winners), "gold-changes")
+
+    def side(cards: DataFrame, sign: str) -> DataFrame:
+        return cards.select(F.concat(F.lit(sign), "card_id").alias("card_id"), *SEARCH_COLUMNS)
+
+    states = side(gold.join(changed.select("card_id"), "card_id", "left_semi"), "-").unionByName(side(changed, "+"))
+    sign = F.when(F.col("card_id").startswith("+"), 1).otherwise(-1)
+    net = (match_terms(states, terms).groupBy("term", F.substr("card_id", F.lit(2)).alias("card_id"))
+           .agg(F.sum(sign).alias("net")).where("net <> 0"))
+    return net.groupBy("term").agg(F.count_if(F.col("net") > 0).alias("gained"), F.count_if(F.col("net") < 0).alias("lost"))
+
+
+def refresh_search_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report which logged terms gain or lose cards through each day's upsert, each day before its gold is published."""
+    records = card_records(spark, tables_dir)
+    gold = GoldTable(spark, storage.new_work_dir(spark, "gold"))
+    gold.initialize(table_path(tables_dir, "serving_cards"))
+    terms = storage.materialize(distinct_terms(search_log(spark, tables_dir)), "search-terms")
+    found = storage.materialize(match_terms(gold.read(), terms).groupBy("term").agg(F.count(F.lit(1)).alias("found")), "found-cards")
+    report = spark.createDataFrame([], "snapshot_day date, term string, gained bigint, lost bigint, found bigint")
+    for day in refresh.snapshot_days(records):
+        winners = storage.materialize(keys.winners(records.where(F.col("snapshot_day") == F.lit(day))), "winners")
+        impact = storage.materialize(search_impact(gold.read(), winners, terms).join(found, "term", "left").select(
+            F.lit(day).alias("snapshot_day"), "term", "gained", "lost",
+            (F.coalesce("found", F.lit(0)) + F.col("gained") - F.col("lost")).alias("found")), "search-impact")
+        report = report.unionByName(impact)
+        gold.upsert(winners, day)
+        unchanged = found.join(impact, "term", "left_anti")
+        found = storage.materialize(unchanged.unionByName(impact.select("term", "found")), "found-cards")
+    return report
+
+
+# Every key's states, valid until the next day with the key, and the terms that find each.
+REFRESH_SEARCH_IMPACT_SQL = r"""
+WITH winners AS (
+  SELECT snapshot_day, id AS card_id, name, text, artist FROM card_records WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY snapshot_day, id ORDER BY fetched_at DESC NULLS LAST, name DESC NULLS LAST,
+                             text DESC NULLS LAST, artist DESC NULLS LAST) = 1),
+states AS (
+  SELECT *, lead(since) OVER (PARTITION BY card_id ORDER BY since) AS until FROM (
+    SELECT DATE '0001-01-01' AS since, card_id, name, text, artist FROM serving_cards UNION ALL SELECT * FROM winners)),
+terms AS (SELECT DISTINCT term, regexp_replace('%' || term || '%', '(\\[%_\\])|\\(.)', '\1\2', 'gs') AS p FROM search_log WHERE length(term) > 0),
+hits AS (SELECT term, card_id, since, until FROM terms JOIN states
+         ON name ILIKE p ESCAPE '\' OR text ILIKE p ESCAPE '\' OR artist ILIKE p ESCAPE '\'),
+net AS (SELECT day, term, card_id, sum(sign) AS net FROM (
+          SELECT since AS day, term, card_id, 1 AS sign FROM hits
+          UNION ALL SELECT until, term, card_id, -1 FROM hits WHERE until IS NOT NULL) GROUP BY ALL HAVING sum(sign) <> 0),
+daily AS (SELECT day, term, count(*) FILTER (net > 0) AS gained, count(*) FILTER (net < 0) AS lost FROM net GROUP BY ALL)
+SELECT day AS snapshot_day, term, gained, lost, found
+FROM (SELECT *, CAST(sum(gained - lost) OVER (PARTITION BY term ORDER BY day) AS BIGINT) AS found FROM daily)
+WHERE day > DATE '0001-01-01'
+"""

@@ -16,6 +16,7 @@ from cardlake.functions.patterns import contains_pattern_text, folded
 from cardlake.functions.time import utc_date
 from cardlake.operators.fuzzy import closest_names
 from cardlake.operators.ranking import top_k_per_group
+from cardlake.operators.relevance import most_relevant
 from cardlake.operators.search import TermIndex, distinct_terms, match_terms, search
 from cardlake.operators.sessions import next_requests
 from cardlake.sources.tables import card_records, search_log, serving_cards
@@ -253,3 +254,51 @@ def did_you_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = _found_terms(spark, tables_dir)
     zero_hit = distinct_terms(search_log(spark, tables_dir)).join(found, "term", "left_anti")
     return closest_names(zero_hit, serving_cards(spark, tables_dir).select("name"))
+
+
+def search_ranked(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each distinct logged term the ``k`` most relevant serving cards that share a word with it."""
+    cards = serving_cards(spark, tables_dir)
+    best = most_relevant(cards, distinct_terms(search_log(spark, tables_dir)), k)
+    return best.join(cards.select("card_id", "name"), "card_id").select("term", "rank", "card_id", "name", "score")
+
+
+SEARCH_RANKED_SQL = r"""
+WITH cards AS (
+  SELECT card_id, name, regexp_extract_all(lower(translate(concat_ws(' ', name, text, artist), 'Σİ', 'σi')), '[\p{L}\p{M}\p{N}]+') AS words
+  FROM serving_cards),
+sizes AS (SELECT count(*) AS total, avg(len(words)) AS average FROM cards),
+postings AS (SELECT card_id, word, len(words) AS length, count(*) AS f
+             FROM (SELECT card_id, words, unnest(words) AS word FROM cards) GROUP BY ALL),
+weights AS (
+  SELECT card_id, word, ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / average)) AS weight
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS n FROM postings) CROSS JOIN sizes),
+asked AS (SELECT DISTINCT term, unnest(regexp_extract_all(lower(translate(term, 'Σİ', 'σi')), '[\p{L}\p{M}\p{N}]+')) AS word FROM search_log),
+scores AS (SELECT term, card_id, round(sum(weight), 6) AS score FROM asked JOIN weights USING (word) GROUP BY ALL)
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY score DESC, card_id) AS INT) AS rank, card_id, name, score
+FROM scores JOIN cards USING (card_id) QUALIFY rank <= 10
+"""
+
+
+def search_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Write and return the completion table: per typed prefix the ``k`` most requested terms that find a serving card."""
+    requests = unique_requests(search_log(spark, tables_dir).where(~_is_blank()))
+    asked = storage.materialize(requests.groupBy(folded(F.col("term")).alias("term")).agg(F.count(F.lit(1)).alias("requests")), "asked-terms")
+    useful = asked.join(TermIndex(serving_cards(spark, tables_dir)).found(asked), "term", "left_semi")
+    typed = useful.select("*", F.explode(F.sequence(F.lit(1), F.length("term"))).alias("_n")).select(
+        F.substr("term", F.lit(1), F.col("_n")).alias("prefix"), "term", "requests")
+    best = top_k_per_group(typed, ["prefix"], [F.col("requests").desc(), F.col("term")], k, salt_col="term")
+    return storage.materialize(best.select("prefix", "rank", "term", "requests"), "suggestions")
+
+
+SEARCH_SUGGESTIONS_SQL = r"""
+WITH asked AS (
+  SELECT lower(translate(term, 'Σİ', 'σi')) AS term, count(DISTINCT request_id) AS requests
+  FROM search_log WHERE length(term) > 0 GROUP BY ALL),
+useful AS (
+  SELECT term, requests FROM (SELECT *, regexp_replace('%' || term || '%', '(\\[%_\\])|\\(.)', '\1\2', 'gs') AS p FROM asked) a
+  WHERE EXISTS (SELECT 1 FROM serving_cards s WHERE s.name ILIKE a.p ESCAPE '\' OR s.text ILIKE a.p ESCAPE '\' OR s.artist ILIKE a.p ESCAPE '\')),
+typed AS (SELECT substr(term, 1, n) AS prefix, term, requests FROM (SELECT *, unnest(range(1, length(term) + 1)) AS n FROM useful))
+SELECT prefix, CAST(row_number() OVER (PARTITION BY prefix ORDER BY requests DESC, term) AS INT) AS rank, term, requests
+FROM typed QUALIFY rank <= 10
+"""

@@ -10,6 +10,18 @@ from cardlake import storage
 ELEMENT = "[]"
 LARGEST_BIGINT = 9223372036854775807
 
+# A string, an integer of over 19 digits, or the integer part of a fraction. Strings are matched to be passed over.
+LONG_NUMBERS = r'(?s)("(?:[^"\\]++|\\.)*+")|(-?[1-9][0-9]{18})[0-9]++(?![.eE])|(-?[1-9])[0-9]++(?=\.[0-9])'
+
+
+def shorten_numbers(json: Column) -> Column:
+    """JSON text with its long numbers cut short, each still an integer or a fraction as before.
+
+    Parsed values do not tell integers beyond 38 digits, or long fractions that end in
+    zeros, from the other kind.
+    """
+    return F.regexp_replace(json, F.lit(LONG_NUMBERS), F.lit("$1$2$3"))
+
 
 def json_kind(value: Column) -> Column:
     """object, array, text, boolean, integer or fraction; null for a JSON null.

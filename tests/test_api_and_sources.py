@@ -14,6 +14,7 @@ from cardlake.schema import API_REPLY_SCHEMA, CARD_RECORD_SCHEMA, RECORD_COLUMNS
 from cardlake.sources import api, jdbc, raw_json
 from cardlake.sources.catalog_source import IncompleteFetch, read_catalog, read_pages
 from cardlake.sources.fetch_runs import page_answers, run_ends
+from cardlake.sources.json_types import infer_types, shorten_numbers
 from tests.helpers import DAY1, records
 
 # Made-up API responses: valid, indented, truncated, an object, trailing text, wrong kinds.
@@ -189,3 +190,13 @@ def test_types_are_inferred_from_all_values(spark, scratch):
         "whole": "double", "big": "bigint", "name": "string", "Name": "bigint", "empty": "struct<>", "mixed": "string",
         "none": "string", "list": "array<string>", "deep": "array<struct<C:string,a:array<boolean>,b:double>>",
         "number": "double", "either": "string", "flag": "boolean"}
+
+
+def test_long_numbers_keep_their_kind(spark):
+    body = ('{"big": %s, "cut": 12345678901234567890.0, "text": "say \\"%s\\" 12.0", "small": -7, "part": 120.50, "list": [%s, 1]}'
+            % ("9" * 45, "8" * 30, "-" + "7" * 40))
+    parsed = spark.createDataFrame([(body,)], "body string").select(
+        shorten_numbers(F.col("body")).alias("body")).select("body", F.parse_json("body").cast("map<string,variant>").alias("m"))
+    assert {r.field: r.type for r in infer_types(parsed, "m").collect()} == {
+        "big": "bigint", "cut": "double", "text": "string", "small": "bigint", "part": "double", "list": "array<bigint>"}
+    assert '"say \\"%s\\" 12.0"' % ("8" * 30) in parsed.first().body

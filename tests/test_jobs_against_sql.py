@@ -7,11 +7,12 @@ import os
 
 import pytest
 
-from cardlake.plans import (api_jobs, catalog_jobs, gold_jobs, graph_jobs, history_jobs, layer_jobs, search_jobs, sketch_jobs,
-                            stream_jobs)
+from cardlake.plans import (api_jobs, catalog_jobs, gold_jobs, graph_jobs, history_jobs, layer_jobs, search_jobs,
+                            silver_jobs, sketch_jobs, stream_jobs)
 from tests.oracle import duckdb_rows, normalized
 
-MODULES = (api_jobs, catalog_jobs, gold_jobs, graph_jobs, history_jobs, layer_jobs, search_jobs, sketch_jobs, stream_jobs)
+MODULES = (api_jobs, catalog_jobs, gold_jobs, graph_jobs, history_jobs, layer_jobs, search_jobs, silver_jobs,
+           sketch_jobs, stream_jobs)
 
 
 def _jobs_with_sql():
