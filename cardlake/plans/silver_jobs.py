@@ -1,15 +1,21 @@
-"""Silver tables kept as a log of changes, so that a day costs only the rows that it adds or removes."""
+"""Jobs on stored silver tables: following the days by their changes, and testing their normal form.
+
+The tables are kept as a log of changes, so that a day writes only the rows that it adds or removes.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake import storage
-from cardlake.operators.normalize import SILVER_TABLES
+from cardlake.operators.dependencies import dependencies
+from cardlake.operators.normalize import SILVER_TABLES, silver_cards
 from cardlake.plans.refresh import snapshot_days
+from cardlake.schema import SILVER_CARD_COLUMNS
 from cardlake.sources.tables import card_records
 
 COUNTS = ("added", "removed", "rows")
@@ -95,3 +101,19 @@ records AS (SELECT * FROM card_records JOIN days ON day = snapshot_day)
     "legalities": "SELECT n, row(id, e.format, e.legality) AS r FROM (SELECT n, id, unnest(legalities) AS e FROM records)",
     "printings": "SELECT n, row(id, e) AS r FROM (SELECT n, id, unnest(printings) AS e FROM records)",
 }.items())
+
+
+def silver_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the silver cards determine which others, and with how many exceptions."""
+    return dependencies(silver_cards(card_records(spark, tables_dir)))
+
+
+SILVER_DEPENDENCIES_SQL = """
+WITH cards AS (SELECT DISTINCT id AS card_id, name, mana_cost, cmc, type, rarity, text, power, toughness, artist, image_url, "set",
+                      nullif(set_name, '') AS set_name FROM card_records)
+""" + " UNION ALL ".join(f"""
+SELECT '{a}' AS determinant, '{b}' AS dependent, count(*) AS distinct_values, count(*) FILTER (partners > 1) AS conflicting_values,
+       CAST(coalesce(sum(total - most), 0) AS BIGINT) AS exceptions
+FROM (SELECT count(*) AS partners, sum(n) AS total, max(n) AS most
+      FROM (SELECT "{a}" AS a, "{b}" AS b, count(*) AS n FROM cards GROUP BY ALL) GROUP BY a)"""
+                         for a, b in permutations(SILVER_CARD_COLUMNS, 2))

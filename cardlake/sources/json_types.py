@@ -20,7 +20,7 @@ def shorten_numbers(json: Column) -> Column:
     Parsed values do not tell integers beyond 38 digits, or long fractions that end in
     zeros, from the other kind.
     """
-    return F.regexp_replace(json, F.lit(LONG_NUMBERS), F.lit("$1$2$3"))
+    return F.when(json.rlike("[0-9]{19}"), F.regexp_replace(json, F.lit(LONG_NUMBERS), F.lit("$1$2$3"))).otherwise(json)
 
 
 def json_kind(value: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cardlake import storage
+from cardlake.operators.dependencies import dependencies
 from cardlake.plans.gold_jobs import search_impact
 from cardlake.plans.silver_jobs import ChangingTable
 from tests.helpers import DAY1, DAY2, serving
@@ -41,3 +42,11 @@ def test_search_impact_by_hand(spark):
     terms = spark.createDataFrame([("red",), ("fox",), ("w%f",), ("%",), ("none",)], "term string")
     # b holds "red" before and after, though in another column; c is not touched.
     assert {tuple(r) for r in search_impact(gold, winners, terms).collect()} == {("red", 0, 1), ("fox", 1, 0), ("%", 1, 0), ("w%f", 1, 0)}
+
+
+def test_dependencies_by_hand(spark):
+    rows = spark.createDataFrame([("x", 1.0, None), ("x", 1.0, "p"), ("y", 0.0, "p"), ("y", -0.0, "q"), (None, float("nan"), "p"),
+                                  ("x", 2.0, "p")], "a string, b double, c string")
+    assert {tuple(r) for r in dependencies(rows).collect()} == {
+        ("a", "b", 3, 1, 1), ("a", "c", 3, 2, 2), ("b", "a", 4, 0, 0), ("b", "c", 4, 2, 2), ("c", "a", 3, 1, 2), ("c", "b", 3, 1, 3)}
+    assert dependencies(rows.limit(0)).isEmpty()
