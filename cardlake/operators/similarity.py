@@ -1,15 +1,14 @@
-"""Near-duplicate detection by word shingles, MinHash and locality-sensitive hashing.
+"""Near-duplicate detection by word shingles and exact Jaccard similarity.
 
 A text's shingles are its runs of three consecutive lower-cased words (or
-its whole word sequence when shorter). MinHash signatures are computed with
-built-in hash expressions over the exploded shingles and a grouped ``min``
-(combined map-side); signatures are cut into bands, texts sharing a band
-bucket become candidate pairs, and every candidate is checked with the
-exact Jaccard similarity of its two shingle sets. No pair below the
-threshold is returned. With ``BANDS`` x ``ROWS`` = 16 x 4, a pair at
-similarity s is a candidate with probability 1 - (1 - s^4)^16, which is
-above 99.9% at s = 0.8, so far fewer than the allowed 10% of qualifying
-pairs can be missed.
+its whole word sequence when shorter). Every set of shingles is ordered from
+the rarest to the most frequent. Two sets that share a fraction ``t`` of all
+their shingles must share one among the first ``n - ceil(t * n) + 1`` of each,
+``n`` being the set's size, so only these leading shingles are joined. They
+are rare, and most pairs that meet there are dismissed by the sets' sizes and
+the places where they meet. The rest are compared inside the join, on hashes,
+so that only true links are shuffled. No pair is missed, and none below the
+threshold is returned.
 """
 
 from __future__ import annotations
@@ -18,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import storage
+from cardlake.operators.lookup import hot_keys, lookup
 
-BANDS = 16
-ROWS = 4
 SHINGLE_WORDS = 3
+ROUNDING = 1e-9  # keeps pairs that lie exactly on the threshold
 
 
 def shingles(text: Column) -> Column:
@@ -38,6 +37,31 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def _leading_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """(sid, n, hashes, place, hash): the rarest shingles of each set, of which a near copy has one too."""
+    hashed = storage.materialize(sets.select("sid", F.explode(F.transform("sh", lambda s: F.xxhash64(s))).alias("hash")), "shingles")
+    counts = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("sets"))
+    ranked = (lookup(hashed, counts, "hash", hot_keys(hashed, "hash"))
+              .groupBy("sid").agg(F.array_sort(F.collect_list(F.struct("sets", "hash"))).alias("ranked")))
+    n = F.size("ranked")
+    leading = F.slice("ranked", F.lit(1), n - F.ceil(n * threshold - ROUNDING).cast("int") + 1)
+    return (ranked.select("sid", n.alias("n"), F.col("ranked.hash").alias("hashes"), F.posexplode(leading).alias("place", "shingle"))
+            .where("shingle.sets > 1").select("sid", "n", "hashes", "place", F.col("shingle.hash").alias("hash")))
+
+
+def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """(sid_a, sid_b): pairs of different sets (sid, sh) whose hashed shingles have a Jaccard similarity of ``threshold`` or more."""
+    leading = storage.materialize(_leading_shingles(sets, threshold), "leading-shingles")
+    a, b = (leading.select("hash", *[F.col(c).alias(f"{c}_{side}") for c in ("sid", "n", "hashes", "place")]) for side in "ab")
+    # So many shingles must be common to both; after the first common one, only those behind it can be.
+    common = (F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - ROUNDING
+    return (a.join(b, "hash").where(F.col("sid_a") < F.col("sid_b"))
+            .where(F.least("n_a", "n_b") >= common)
+            .where(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) >= common)
+            .where(F.size(F.array_intersect("hashes_a", "hashes_b")) >= common)
+            .select("sid_a", "sid_b").distinct())
+
+
 def near_duplicates(texts: DataFrame, threshold: float = 0.8, text_col: str = "text") -> DataFrame:
     """Pairs (text_a < text_b) of distinct texts whose shingle sets have Jaccard >= threshold.
 
@@ -50,15 +74,8 @@ def near_duplicates(texts: DataFrame, threshold: float = 0.8, text_col: str = "t
         .select("text", shingles(F.col("text")).alias("sh"))
         .select("text", "sh", F.sha2(F.to_json(F.array_sort("sh")), 256).alias("sid")), "shingle-sets")
     sets = by_text.groupBy("sid").agg(F.first("sh").alias("sh"), F.count(F.lit(1)).alias("texts"))
-    k = BANDS * ROWS
-    signature = (by_text.select("sid", F.explode("sh").alias("s")).groupBy("sid")
-                 .agg(*[F.min(F.xxhash64("s", F.lit(i))).alias(f"h{i}") for i in range(k)]))
-    bands = signature.select("sid", F.explode(F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * ROWS + r}") for r in range(ROWS)]).alias("bucket"))
-        for b in range(BANDS)])).alias("x")).select("sid", "x.band", "x.bucket")
-    candidates = (bands.withColumnRenamed("sid", "sid_a").join(bands.withColumnRenamed("sid", "sid_b"), ["band", "bucket"])
-                  .where(F.col("sid_a") < F.col("sid_b")).select("sid_a", "sid_b").distinct())
-    links = (candidates.join(sets.select(F.col("sid").alias("sid_a"), F.col("sh").alias("sh_a")), "sid_a")
+    pairs = storage.materialize(_similar_sets(sets, threshold), "similar-sets")
+    links = (pairs.join(sets.select(F.col("sid").alias("sid_a"), F.col("sh").alias("sh_a")), "sid_a")
              .join(sets.select(F.col("sid").alias("sid_b"), F.col("sh").alias("sh_b")), "sid_b")
              .select("sid_a", "sid_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
              .where(F.col("similarity") >= threshold))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.operators.fuzzy import closest_names
 from cardlake.operators.graph import connected_components
 from cardlake.operators.learn import score_rarity, train_rarity_model
-from cardlake.operators.similarity import near_duplicates
+from cardlake.operators.similarity import _leading_shingles, _similar_sets, near_duplicates
 from tests.helpers import records
 
 
@@ -71,6 +71,16 @@ def test_near_duplicates_match_brute_force(spark):
         assert abs(sim - expected[pair]) < 1e-9
 
 
+def test_texts_that_share_common_phrases_only_are_never_paired(spark):
+    phrases = [f"common{i} phrase{i} words{i} again{i}" for i in range(8)]
+    texts = [f"{phrases[i % 8]} {phrases[(i + 1 + i // 8 % 7) % 8]} own{i} name{i} here{i} and{i} there{i}" for i in range(300)]
+    texts.append(texts[0] + " more")
+    sets = spark.createDataFrame([(str(i), sorted(_shingles(t))) for i, t in enumerate(texts)], "sid string, sh array<string>")
+    leading = _leading_shingles(sets, 0.8)
+    assert {r.sid for r in leading.select("sid").collect()} == {"0", "300"}
+    assert [tuple(r) for r in _similar_sets(sets, 0.8).collect()] == [("0", "300")]
+
+
 def _lev(a, b):
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
