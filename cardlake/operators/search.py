@@ -96,6 +96,7 @@ class TermIndex:
         lowered = [folded(F.col(c)).alias(_lowered(c)) for c in self.columns]
         self.values = storage.materialize(
             df.select(key, *self.carry, *lowered).repartition(width, key), "search-values")
+        self.stored = postings is not None
         self.postings = gram_postings(self.values, [key], [_lowered(c) for c in self.columns]) if postings is None else postings
 
     def _prepare(self, terms: DataFrame, term_col: str) -> tuple[DataFrame, DataFrame, bool]:
@@ -136,13 +137,26 @@ class TermIndex:
         """Per searched column, whether it matches the term beside it."""
         return {c: matches(F.col(_lowered(c)), F.col("pattern"), F.col("plain"), F.col("literal")) for c in self.columns}
 
+    def _candidates(self, rarest: DataFrame, broadcast: bool, keep: Sequence[str]) -> DataFrame:
+        """Terms beside the rows that hold their rarest gram: the terms' columns, ``keep`` and the lower-cased values.
+
+        If the terms are broadcast and no postings are stored, candidates arise
+        beside the row's values, and nothing is shuffled. Otherwise the rows' keys
+        are joined by gram, and then to their values.
+        """
+        lowered = [_lowered(c) for c in self.columns]
+        found = (rarest.join(gram_postings(self.values, [*keep, *lowered], lowered), "gram") if broadcast and not self.stored
+                 else rarest.join(self.postings, "gram").join(self.values, self.key))
+        return found.select("term", "pattern", "plain", "literal", *keep, *lowered)
+
     def match(self, terms: DataFrame, term_col: str = "term") -> DataFrame:
         """One row per (term, row) that matches: term, key, carry columns, ``matched_<column>`` flags.
 
-        ``terms`` holds distinct, non-null terms.
+        ``terms`` holds distinct, non-null terms. If they are few enough to be
+        broadcast, nothing is shuffled for their candidates.
         """
-        rarest, wildcard_only, _ = self._prepare(terms, term_col)
-        candidates = rarest.join(self.postings, "gram").drop("gram").join(self.values, self.key)
+        rarest, wildcard_only, broadcast = self._prepare(terms, term_col)
+        candidates = self._candidates(rarest, broadcast, [self.key, *self.carry])
         # Wildcard-only terms match nearly every row, so their pairs are the
         # answer itself; the join keeps only the matching ones.
         pairs = candidates.unionByName(self.values.join(wildcard_only, on=self._wildcard_hit(), how="inner"))
@@ -150,17 +164,9 @@ class TermIndex:
         return checked.where(reduce(or_, [F.col(f"matched_{c}") for c in self.columns]))
 
     def found(self, terms: DataFrame, term_col: str = "term") -> DataFrame:
-        """The terms that match any row, each once.
-
-        If the terms are few enough to be broadcast, candidates are checked where
-        they arise, beside the row's values, and only distinct terms are shuffled.
-        Otherwise the rows' keys are shuffled by gram, never their values.
-        """
+        """The terms that match any row, each once."""
         rarest, wildcard_only, broadcast = self._prepare(terms, term_col)
-        lowered = [_lowered(c) for c in self.columns]
-        candidates = (rarest.join(gram_postings(self.values, lowered, lowered), "gram") if broadcast
-                      else rarest.join(self.postings, "gram").join(self.values, self.key))
-        hits = candidates.where(reduce(or_, self._flags().values()))
+        hits = self._candidates(rarest, broadcast, []).where(reduce(or_, self._flags().values()))
         wild = self.values.join(wildcard_only, on=self._wildcard_hit(), how="inner")
         return hits.select("term").unionByName(wild.select("term")).distinct()
 

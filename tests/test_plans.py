@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cardlake.plans import catalog_jobs, search_jobs
 from cardlake.operators import keys
 from tests.helpers import records
@@ -43,3 +45,14 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_batch_search_broadcasts_the_term_side(spark, small_dir):
     plan = _plan(search_jobs.search_outcomes(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [search_jobs.search_match_columns], ids=lambda job: job.__name__)
+def test_batch_search_never_shuffles_candidates_by_card(spark, small_dir, job):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the cards were too many to be broadcast
+    try:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [gram" in plan and "SortMergeJoin [card_id" not in plan
