@@ -138,8 +138,9 @@ WHERE term NOT IN (SELECT term FROM pairs WHERE matched_name OR matched_text OR
 
 def card_search_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each serving card: how many logged requests return it, over how many terms."""
-    term_requests = _term_requests(spark, tables_dir).select("term", "requests")
-    return (_term_matches(spark, tables_dir).select("term", "card_id")
+    # Written first, its size is known: a table of few terms is broadcast, and no match is shuffled.
+    term_requests = storage.materialize(_term_requests(spark, tables_dir).select("term", "requests"), "term-requests")
+    return (match_terms(serving_cards(spark, tables_dir), term_requests.select("term")).select("term", "card_id")
             .join(term_requests, "term")
             .groupBy("card_id")
             .agg(F.sum("requests").cast("bigint").alias("requests"),

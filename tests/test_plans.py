@@ -47,7 +47,7 @@ def test_batch_search_broadcasts_the_term_side(spark, small_dir):
     assert "BroadcastHashJoin" in plan and "EvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [search_jobs.search_match_columns, search_jobs.search_terms_batch, search_jobs.search_outcomes], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [search_jobs.search_match_columns, search_jobs.search_terms_batch, search_jobs.search_outcomes, search_jobs.card_search_exposure], ids=lambda job: job.__name__)
 def test_batch_search_never_shuffles_candidates_by_card(spark, small_dir, job):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the cards were too many to be broadcast
