@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake import storage
@@ -103,13 +106,16 @@ def search_impact(gold: DataFrame, winners: DataFrame, terms: DataFrame) -> Data
     """
     changed = storage.materialize(keys.changes(gold, winners), "gold-changes")
 
-    def side(cards: DataFrame, sign: str) -> DataFrame:
-        return cards.select(F.concat(F.lit(sign), "card_id").alias("card_id"), *SEARCH_COLUMNS)
+    def side(cards: DataFrame, name: str) -> DataFrame:
+        return cards.select("card_id", *[F.col(c).alias(f"{name}_{c}") for c in SEARCH_COLUMNS])
+
+    def found(name: str) -> Column:
+        return reduce(or_, [F.col(f"matched_{name}_{c}") for c in SEARCH_COLUMNS]).cast("int")
 
-    states = side(gold.join(changed.select("card_id"), "card_id", "left_semi"), "-").unionByName(side(changed, "+"))
-    sign = F.when(F.col("card_id").startswith("+"), 1).otherwise(-1)
-    net = (match_terms(states, terms).groupBy("term", F.substr("card_id", F.lit(2)).alias("card_id"))
-           .agg(F.sum(sign).alias("net")).where("net <> 0"))
+    # Both states of a card in one row: a match tells at once which of them it concerns.
+    states = side(changed, "new").join(side(gold, "old"), "card_id", "left")
+    columns = [c for c in states.columns if c != "card_id"]
+    net = match_terms(states, terms, columns=columns).select("term", (found("new") - found("old")).alias("net")).where("net <> 0")
     return net.groupBy("term").agg(F.count_if(F.col("net") > 0).alias("gained"), F.count_if(F.col("net") < 0).alias("lost"))
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from cardlake import storage
 from cardlake.operators import keys
 from cardlake.operators.gram_index import GramIndex
 from cardlake.operators.search import match_terms
 from cardlake.plans.gold import GoldTable
+from cardlake.plans.gold_jobs import search_impact
 from tests.helpers import DAY1, DAY2, records, serving
 
 
@@ -65,3 +68,13 @@ def test_batch_search_uses_the_index_of_any_version(spark):
         assert stored == fresh and len(fresh) > 5
         assert sorted(map(tuple, index.postings(version).collect())) == sorted(
             (r.gram, r.card_id) for r in index.all_versions().where(f"version = {version}").collect())
+
+
+def test_search_impact_compares_both_states_of_a_card_without_a_shuffle(spark):
+    gold = serving(spark, [("a", "Moss Elf", None, None, None), ("b", "Bog", "elf", None, None), ("c", "Elf", None, None, None)])
+    winners = serving(spark, [("a", "Moss Imp", None, None, None), ("b", "Elf", None, None, None), ("d", "Elf", None, None, None)])
+    terms = spark.createDataFrame([("elf",), ("imp",), ("bog",), ("%",)], "term string")
+    impact = search_impact(gold, winners, terms)
+    assert sorted(map(tuple, impact.collect())) == [("%", 1, 0), ("bog", 0, 1), ("elf", 1, 1), ("imp", 1, 0)]
+    # Terms may be grouped with their patterns, but never with the cards they match.
+    assert not re.search(r"hashpartitioning\(term#\d+, (?!pattern)\D", impact._jdf.queryExecution().executedPlan().toString())
