@@ -27,6 +27,7 @@ from cardlake import storage
 from cardlake.llm.batches import map_texts, texts
 from cardlake.llm.forest import roots, unite
 from cardlake.operators.graph import connected_components
+from cardlake.operators.lookup import shuffled
 
 SEED = 42
 SEGMENT = 1 << 16
@@ -78,7 +79,7 @@ def link_fingerprints(classes: DataFrame, distance: int, tile: int = TILE) -> Da
     sizes = coded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     tiles = F.ceil(F.col("size") / tile).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), tiles).cast("int")
-    groups = (coded.join(sizes, "bucket")
+    groups = (coded.join(shuffled(sizes), "bucket")
               .select("node", "fingerprint", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
               .select("node", "fingerprint", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group")))
     node = classes.schema["node"].dataType.simpleString()
@@ -130,9 +131,9 @@ def _groups(docs: DataFrame, words: int, distance: int) -> DataFrame:
                                   "fingerprint-classes")
     named = classes.where("node IS NOT NULL")
     components = connected_components(named, link_fingerprints(named, distance))
-    labels = storage.materialize(classes.join(components, "node", "left").select("fingerprint", F.col("component").alias("first")),
+    labels = storage.materialize(classes.join(shuffled(components), "node", "left").select("fingerprint", F.col("component").alias("first")),
                                  "fingerprint-components")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "first")
+    return prints.join(shuffled(labels), "fingerprint").select("doc_id", "fingerprint", "first")
 
 
 def near_copies(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:

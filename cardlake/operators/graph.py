@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake import storage
-from cardlake.operators.lookup import hot_keys, lookup
+from cardlake.operators.lookup import hot_keys, lookup, shuffled
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     storage.shared_root(nodes.sparkSession)
     nodes = nodes.select("node").distinct()
     links = storage.materialize(
-        _one_way(edges).join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
-        .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst"), "graph-links")
+        _one_way(edges).join(shuffled(nodes.withColumnRenamed("node", "src")), "src", "left_semi")
+        .join(shuffled(nodes.withColumnRenamed("node", "dst")), "dst", "left_semi").select("src", "dst"), "graph-links")
     rounds = []
     while not links.isEmpty():
         steps = storage.materialize(_steps(links), "graph-steps")
@@ -67,9 +67,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while rounds:
         steps = rounds.pop()
         # Nodes that had no link left in the next round stayed where they were.
-        onward = steps.select("to").distinct().withColumnRenamed("to", "node").join(roots, "node", "left").select(
+        onward = steps.select("to").distinct().withColumnRenamed("to", "node").join(shuffled(roots), "node", "left").select(
             F.col("node").alias("to"), F.coalesce("root", "node").alias("root"))
         roots = storage.materialize(lookup(steps, onward, "to", hot_keys(steps, "to")).select("node", "root"), "graph-roots")
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
     named = lookup(roots, names, "root", hot_keys(roots, "root")).select("node", "component")
-    return nodes.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    return nodes.join(shuffled(named), "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -24,6 +24,16 @@ def test_rows_of_a_hot_key_stay_spread(spark):
     assert found.where("double <> 2 * key").isEmpty()
 
 
+def test_stored_tables_are_not_broadcast_by_the_size_of_their_files(spark):
+    rows = storage.materialize(spark.range(3000).select("id", (F.col("id") % 900).alias("key")), "rows")
+    table = storage.materialize(spark.range(900).select(F.col("id").alias("key")), "table")
+    pairs = storage.materialize(spark.range(0, 3000, 2).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")), "pairs")
+    groups = connected_components(rows.select(F.col("id").alias("node")), pairs)
+    for found in (lookup(rows, table, "key", None), groups):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 3000
+
+
 def test_half_of_all_nodes_in_one_group(spark):
     """A hub with 4,000 links, a chain of 300 nodes tied to it, and 2,000 pairs."""
     star = [(i, 9000) for i in range(5, 4005)]
