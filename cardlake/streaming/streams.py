@@ -166,13 +166,10 @@ def gold_upsert_stream(records: DataFrame, run: StreamRun, serving_path: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= gold.batch():
             return
-        # The batch feeds the quarantine and the merge; keep it for the call only.
-        batch.persist()
-        try:
-            keys.quarantine(batch).write.mode("overwrite").parquet(run.path(f"quarantine/batch={batch_id}"))
-            gold.apply(keys.winners(batch, keep_order=True).select(*GOLD_RANKED_COLUMNS), batch_id)
-        finally:
-            batch.unpersist()
+        # The batch is read twice rather than kept: whole records take many times their files' size in memory.
+        keys.quarantine(batch).write.mode("overwrite").parquet(run.path(f"quarantine/batch={batch_id}"))
+        winners = keys.winners(batch, keep_order=True).select(*GOLD_RANKED_COLUMNS)
+        gold.apply(storage.materialize(winners, "batch-winners"), batch_id)
 
     writer = records.writeStream.foreachBatch(apply).option("checkpointLocation", run.checkpoint)
     return _run(writer, available_now)

@@ -100,6 +100,19 @@ def test_stream_gold_upsert_ignores_arrival_order_and_restarts(spark, scratch):
     assert _gold(streams.read_stream_gold(spark, full_run).collect()) == expected
 
 
+def test_stream_gold_upsert_holds_no_batch_in_memory(spark, scratch, monkeypatch):
+    src, stored = f"{scratch}/unheld-src", f"{scratch}/unheld-stored"
+    records(spark, ROWS).write.parquet(src)
+    serving(spark, STORED).write.parquet(stored)
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or df)
+    run = streams.StreamRun(f"{scratch}/unheld-gold")
+    streams.gold_upsert_stream(streams.read_stream(spark, src, CARD_RECORD_SCHEMA), run, stored)
+    assert not kept
+    expected = _gold(keys.upsert(serving(spark, STORED), keys.winners(records(spark, ROWS))).collect())
+    assert _gold(streams.read_stream_gold(spark, run).collect()) == expected
+
+
 def test_stream_dedup_keeps_one_row_per_request(spark, scratch):
     t = dt.datetime(2026, 11, 3, 10, 0)
     lines = [(1, 7, t, t, "page", "red"), (2, None, t, t, "api", ""), (1, 7, t, t, "page", "red"),
