@@ -41,8 +41,11 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
-    """Distinct whole rows, nested columns included (hash aggregate with map-side combine)."""
-    return df.dropDuplicates()
+    """Distinct whole rows, nested columns included (hash aggregate with map-side combine).
+
+    Grouping by the columns in their order, unlike ``distinct``, partitions the rows as tables in buckets of whole rows are.
+    """
+    return df.groupBy(*[f"`{c}`" for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies")).drop("_copies")
 
 
 def _key(key: str, key_alias: str) -> Column:

@@ -6,12 +6,16 @@ The tables are kept as a log of changes, so that a day writes only the rows that
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlake import storage
+from cardlake.buckets import read_buckets, write_buckets
 from cardlake.operators.dependencies import dependencies
 from cardlake.operators.normalize import SILVER_TABLES, silver_cards
 from cardlake.plans.refresh import snapshot_days
@@ -27,39 +31,57 @@ class ChangingTable:
     Each day's entry in the table's log names a folder with the rows that the day
     added (``_sign`` 1) and removed (-1). Stored rows are never written again; a row is
     in the table if its signs add up to 1.
+
+    The folders are kept in buckets of whole rows, as many as the session has shuffle
+    partitions: a day shuffles its snapshot once, and stored rows stay where they are.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.log = spark, storage.VersionedTable(spark, root)
 
-    def _changes(self) -> DataFrame | None:
-        paths = [entry["path"] for entry in self.log.history()]
-        return self.spark.read.schema(self.spark.read.parquet(paths[0]).schema).parquet(*paths) if paths else None
+    def _schema(self) -> StructType:
+        """Columns of the stored folders; those written before there were buckets tell it themselves."""
+        stored = self.log.state().get("schema")
+        return StructType.fromJson(stored) if stored else self.spark.read.parquet(self.log.current_path()).schema
+
+    def _changes(self) -> list[DataFrame]:
+        """The rows that each applied day added or removed, in their buckets."""
+        history = self.log.history()
+        schema = self._schema() if history else StructType()
+        by = [c for c in schema.names if c != "_sign"]
+        return [read_buckets(self.spark, day["path"], schema, by, day["state"]["buckets"]) if "buckets" in day["state"]
+                else self.spark.read.schema(schema).parquet(day["path"]) for day in history]
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        changes = self._changes()
-        if changes is None:
+        paths = [entry["path"] for entry in self.log.history()]
+        if not paths:
             raise FileNotFoundError(f"no day was applied to {self.log.root}")
+        changes = self.spark.read.schema(self._schema()).parquet(*paths)
         columns = [c for c in changes.columns if c != "_sign"]
         return changes.groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where("_sign = 1").select(*columns)
 
+    def changed(self, snapshot: DataFrame) -> DataFrame:
+        """The rows that make the table equal to ``snapshot``: those to add (``_sign`` 1) and to remove (-1)."""
+        # A row's new presence and its stored signs meet in one aggregation, whatever the table's columns. The added column
+        # also makes Spark unite rows bucket by bucket: a union of bare Parquet scans loses the buckets, but not their promise.
+        rows = [snapshot.select("*", F.lit(1).alias("_new"), F.lit(0).alias("_sign")),
+                *[day.withColumn("_new", F.lit(0)) for day in self._changes()]]
+        return (reduce(DataFrame.unionByName, rows).groupBy(*snapshot.columns)
+                .agg((F.max("_new") - F.sum("_sign")).cast("int").alias("_sign")).where("_sign <> 0"))
+
     def follow(self, snapshot: DataFrame, day: dt.date) -> None:
         """Make the table equal to the distinct rows of ``snapshot``; nothing happens if this day or a later one was applied."""
         state = self.log.state()
         if state and day.isoformat() <= state["day"]:
             return
-        # A row's new presence and its stored signs meet in one aggregation, whatever the table's columns.
-        rows, stored = snapshot.select("*", F.lit(1).alias("_new"), F.lit(0).alias("_sign")), self._changes()
-        if stored is not None:
-            rows = rows.unionByName(stored.withColumn("_new", F.lit(0)))
-        changed = (rows.groupBy(*snapshot.columns).agg((F.max("_new") - F.sum("_sign")).cast("int").alias("_sign"))
-                   .where("_sign <> 0"))
-        path = self.log.stage(changed)
+        changed, path = self.changed(snapshot), f"{self.log.root}/data-{uuid.uuid4().hex}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        write_buckets(changed, path, snapshot.columns, buckets)
         added, removed = self.spark.read.schema(changed.schema).parquet(path).agg(
             F.count_if(F.col("_sign") == 1), F.count_if(F.col("_sign") == -1)).first()
-        self.log.point_to(path, {"day": day.isoformat(), "added": added, "removed": removed,
-                                 "rows": state.get("rows", 0) + added - removed})
+        self.log.point_to(path, {"day": day.isoformat(), "added": added, "removed": removed, "rows": state.get("rows", 0) + added - removed,
+                                 "buckets": buckets, "schema": changed.schema.jsonValue()})
 
     def report(self) -> list[tuple]:
         """(day, added, removed, rows) of every applied day."""

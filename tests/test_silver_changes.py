@@ -6,9 +6,10 @@ import pytest
 
 from cardlake import storage
 from cardlake.operators.dependencies import dependencies
+from cardlake.operators.normalize import silver_cards
 from cardlake.plans.gold_jobs import search_impact
 from cardlake.plans.silver_jobs import ChangingTable
-from tests.helpers import DAY1, DAY2, serving
+from tests.helpers import DAY1, DAY2, records, serving
 
 
 def test_table_follows_snapshots_and_takes_each_day_once(spark):
@@ -36,6 +37,17 @@ def test_row_that_leaves_comes_back(spark):
     assert [r.id for r in table.read().collect()] == [0]
 
 
+def test_a_day_shuffles_its_snapshot_once_and_no_stored_rows(spark):
+    table = ChangingTable(spark, storage.new_work_dir(spark, "changing"))
+    days = [silver_cards(records(spark, [{"id": f"c{i}", "name": str(i % n), "cmc": float(i)} for i in range(50)])) for n in (7, 8, 9)]
+    for n, snapshot in enumerate(days[:2]):
+        table.follow(snapshot, DAY1.replace(day=n + 1))
+    changed = table.changed(days[2])
+    assert {r["_sign"] for r in changed.collect()} == {1, -1}
+    plan = changed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
 def test_search_impact_by_hand(spark):
     gold = serving(spark, [("a", "Red Fox", None, "x", None), ("b", "Wolf", "red", None, None), ("c", "Red Owl", None, None, None)])
     winners = serving(spark, [("a", "Fox", None, "x", None), ("b", "Red Wolf", None, None, None), ("d", "New fox", None, None, None)])
