@@ -53,10 +53,15 @@ def _small(df: DataFrame, size: int) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
-def gram_postings(values: DataFrame, keep: Sequence[str], lowered_columns: Sequence[str], longest: int = MAX_GRAM) -> DataFrame:
-    """One row per gram and row, with the columns ``keep``: the row's distinct grams of up to ``longest`` lower-cased characters."""
+def distinct_grams(lowered_columns: Sequence[str], longest: int = MAX_GRAM) -> Column:
+    """A row's distinct grams of up to ``longest`` lower-cased characters, as an array."""
     grams = [ngrams(F.col(c), n) for c in lowered_columns for n in range(1, longest + 1)]
-    return values.select(*keep, F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"))
+    return F.array_distinct(F.flatten(F.array(*grams)))
+
+
+def gram_postings(values: DataFrame, keep: Sequence[str], lowered_columns: Sequence[str], longest: int = MAX_GRAM) -> DataFrame:
+    """One row per gram and row, with the columns ``keep``."""
+    return values.select(*keep, F.explode(distinct_grams(lowered_columns, longest)).alias("gram"))
 
 
 def _prepare_terms(terms: DataFrame, term_col: str) -> DataFrame:

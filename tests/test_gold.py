@@ -70,6 +70,16 @@ def test_batch_search_uses_the_index_of_any_version(spark):
             (r.gram, r.card_id) for r in index.all_versions().where(f"version = {version}").collect())
 
 
+def test_index_works_out_versions_per_card_not_per_gram(spark):
+    index = GramIndex(spark, storage.new_work_dir(spark, "index"))
+    index.add_version(serving(spark, [("a", "Moss Elf", None, None, None), ("b", None, None, None, None)]))
+    index.add_version(serving(spark, [("a", "Imp", None, None, None)]))
+    for read in (index.all_versions(), index.postings(1)):
+        plan = read._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 <= plan.find("Generate explode(grams") < plan.find("Join"), plan
+    assert {r.gram for r in index.postings(1).collect()} == {"i", "m", "p", "im", "mp", "imp"}
+
+
 def test_search_impact_compares_both_states_of_a_card_without_a_shuffle(spark):
     gold = serving(spark, [("a", "Moss Elf", None, None, None), ("b", "Bog", "elf", None, None), ("c", "Elf", None, None, None)])
     winners = serving(spark, [("a", "Moss Imp", None, None, None), ("b", "Elf", None, None, None), ("d", "Elf", None, None, None)])
