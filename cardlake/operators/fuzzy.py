did_you_mean: check name distances before shuffling candidates

Symptom: did_you_mean shuffled 486 MB for 0.04 GB of input, nearly all of it pairs of a term and a name that are not close.
Evidence: each wide search radius paired every remaining term with most names, removed repeated pairs by a shuffle before checking length and distance, and computed the distances twice.
Fix: length and edit distance are checked where the name's values are read, a ranking keeps only the closest names before the one shuffle, short terms skip the piece search, and no radius exceeds the farthest possible closest name.
Effect: at 1 GB of input CPU 1619 -> 701 s, shuffle 3.80 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 537 -> 68 MB; at 6 GB of input CPU 8188 -> 3247 s, shuffle 21.69 -> 0.63 GB, spill 6.01 -> 0.00 GB, read 1.27 -> 1.14 GB, longest task 186 -> 183 s, peak JVM execution memory of a task 927 -> 134 MB; with hot keys, at 1 GB of input CPU 1378 -> 863 s, shuffle 3.45 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 579 -> 68 MB.

@@ -10,13 +10,17 @@ Levenshtein distance. Every name within k is found, so for a term with any
 name within k the smallest distance among the candidates is its true
 minimum. Terms without one try again with a radius four times larger
 (0, 1, 4, 16, ...): typos are found in the first rounds and far-off terms
-need few rounds. When k reaches the term's length a piece may be empty; then
-every name no longer than ``len(term) + k`` is a candidate.
+need few rounds. When k reaches the term's length a piece would be empty; then
+every name of about the term's length is a candidate. No term is farther from its
+closest name than its own length or the shortest name's, so no radius exceeds both.
+
+Candidates arise beside the names' values, where their length and distance are
+checked; only the closest ones found in a partition are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake import storage
@@ -51,10 +55,11 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
     remaining = storage.materialize(
         terms.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull()).distinct()
         .select("term", folded(F.col("term")).alias("lterm")).withColumn("tlen", F.length("lterm")), "fuzzy-terms")
-    index = TermIndex(catalog.select("name", "lname"), key="name", columns=("lname",))
+    index = TermIndex(catalog, key="name", columns=("lname",), carry=("lname", "nlen"))
     found = []
     radius = start_radius
-    if catalog.limit(1).count() == 0:  # no radius would ever reach a name
+    shortest = catalog.agg(F.min("nlen")).first()[0]
+    if shortest is None:  # no radius would ever reach a name
         remaining = remaining.limit(0)
     while True:
         parts = radius + 1
@@ -63,27 +68,21 @@ def closest_names(terms: DataFrame, names: DataFrame, term_col: str = "term",
                                          F.lit(0)).alias("short")).first()
         if sizes["left"] == 0:
             break
-        with_pieces = remaining.select("term", "lterm", "tlen",
-                                       F.explode(_pieces(F.col("lterm"), F.col("tlen"), parts)).alias("piece"))
-        pieces = with_pieces.where(F.length("piece") > 0).select(_escape_like(F.col("piece")).alias("p")).distinct()
-        hits = index.match(pieces, term_col="p")
-        by_piece = (with_pieces.where(F.length("piece") > 0).select("term", "lterm", "tlen",
-                                                                     _escape_like(F.col("piece")).alias("p"))
-                    .join(hits.select(F.col("term").alias("p"), "name"), "p").select("term", "lterm", "tlen", "name").distinct()
-                    .join(catalog, "name"))
+        pieces = (remaining.where(F.col("tlen") >= parts)
+                  .select("term", "lterm", "tlen", F.explode(F.array_distinct(_pieces(F.col("lterm"), F.col("tlen"), parts))).alias("piece"))
+                  .select("term", "lterm", "tlen", _escape_like(F.col("piece")).alias("p")))
+        hits = index.match(pieces.select("p").distinct(), term_col="p").withColumnRenamed("term", "p")
+        by_piece = pieces.join(hits, "p").where(F.abs(F.col("nlen") - F.col("tlen")) <= radius)
         short = remaining.where(F.col("tlen") < parts)
         if sizes["short"] <= BROADCAST_BYTES:
             short = F.broadcast(short)
-        everything = short.join(catalog, F.col("nlen") <= F.col("tlen") + radius).select(
-            "term", "lterm", "tlen", "name", "lname", "nlen")
-        candidates = by_piece.select("term", "lterm", "tlen", "name", "lname", "nlen").unionByName(everything)
-        scored = (candidates.where(F.abs(F.col("nlen") - F.col("tlen")) <= radius)
-                  .select("term", "name", F.levenshtein("lterm", "lname").alias("distance"))
-                  .where(F.col("distance") <= radius).distinct())
-        best = scored.groupBy("term").agg(F.min("distance").alias("best"))
-        winners = storage.materialize(
-            scored.join(best, "term").where(F.col("distance") == F.col("best"))
-            .select("term", "name", F.col("distance").cast("int").alias("distance")), "fuzzy-found")
+        reach = F.least(F.lit(radius), F.greatest("tlen", F.lit(shortest)))
+        everything = short.join(index.values, F.abs(F.col("nlen") - F.col("tlen")) <= reach)
+        candidates = [df.select("term", "name", F.levenshtein("lterm", "lname", radius).alias("distance")) for df in (by_piece, everything)]
+        scored = candidates[0].unionByName(candidates[1]).where(F.col("distance") >= 0)
+        # Ranking drops all but the closest names before the shuffle; a name found by several pieces is repeated until then.
+        closest = scored.withColumn("rank", F.rank().over(Window.partitionBy("term").orderBy("distance"))).where("rank = 1")
+        winners = storage.materialize(closest.select("term", "name", "distance").distinct(), "fuzzy-found")
         found.append(winners)
         remaining = storage.materialize(
             remaining.join(winners.select("term").distinct(), "term", "left_anti"), "fuzzy-remaining")

@@ -4,9 +4,11 @@ each checked against a brute-force answer or held-out accuracy on rows the tests
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from cardlake import storage
 from cardlake.operators.fuzzy import closest_names
 from cardlake.operators.graph import connected_components
 from cardlake.operators.learn import score_rarity, train_rarity_model
@@ -105,6 +107,32 @@ def test_closest_names_match_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_closest_names_of_odd_terms_and_names(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choice("abя%_ ") for _ in range(rng.randrange(0, 14))) for _ in range(120)]
+    names, terms = words[:80] * 2 + [None], [*words[80:], *words[80:90], "", None, "q" * 40]
+    got = sorted(tuple(r) for r in closest_names(spark.createDataFrame([(t,) for t in terms], "term string"),
+                                                 spark.createDataFrame([(n,) for n in names], "name string")).collect())
+    expected = []
+    for t in {t for t in terms if t is not None}:
+        d = {n: _lev(t, n) for n in names if n is not None}
+        expected += [(t, n, v) for n, v in d.items() if v == min(d.values())]
+    assert got == sorted(expected)
+
+
+def test_closest_names_shuffles_no_pairs_but_the_closest(spark, monkeypatch):
+    plans, write = [], storage.materialize
+
+    def noted(df, name):
+        if name == "fuzzy-found":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(storage, "materialize", noted)
+    closest_names(spark.createDataFrame([("mos elf",), ("x",)], "term string"), spark.createDataFrame([("Moss Elf",), ("Bog",)], "name string"))
+    assert plans and all("WindowGroupLimit" in p and not re.search(r"hashpartitioning\([^)]*name#", p) for p in plans)
+
+
 def test_rarity_model_learns_a_clear_signal(spark):
     # Made-up cards whose rarity follows from a keyword in the rules text.
     rng = random.Random(9)
