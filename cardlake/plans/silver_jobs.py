@@ -10,7 +10,7 @@ import uuid
 from functools import reduce
 from itertools import permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,9 +77,10 @@ class ChangingTable:
             return
         changed, path = self.changed(snapshot), f"{self.log.root}/data-{uuid.uuid4().hex}"
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        write_buckets(changed, path, snapshot.columns, buckets)
-        added, removed = self.spark.read.schema(changed.schema).parquet(path).agg(
-            F.count_if(F.col("_sign") == 1), F.count_if(F.col("_sign") == -1)).first()
+        written = Observation()  # counts the rows as they are written, so that they need not be read again
+        write_buckets(changed.observe(written, *[F.count_if(F.col("_sign") == sign).alias(name) for name, sign in (("added", 1), ("removed", -1))]),
+                      path, snapshot.columns, buckets)
+        added, removed = written.get["added"], written.get["removed"]
         self.log.point_to(path, {"day": day.isoformat(), "added": added, "removed": removed, "rows": state.get("rows", 0) + added - removed,
                                  "buckets": buckets, "schema": changed.schema.jsonValue()})
 

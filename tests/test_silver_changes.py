@@ -7,6 +7,7 @@ import pytest
 from cardlake import storage
 from cardlake.operators.dependencies import dependencies
 from cardlake.operators.normalize import silver_cards
+from cardlake.plans import silver_jobs
 from cardlake.plans.gold_jobs import search_impact
 from cardlake.plans.silver_jobs import ChangingTable
 from tests.helpers import DAY1, DAY2, records, serving
@@ -37,6 +38,21 @@ def test_row_that_leaves_comes_back(spark):
     assert [r.id for r in table.read().collect()] == [0]
 
 
+def test_changes_are_counted_without_reading_them_again(spark, monkeypatch):
+    monkeypatch.setattr(silver_jobs, "write_buckets", lambda df, *where: df.write.format("noop").mode("overwrite").save())
+    table = ChangingTable(spark, storage.new_work_dir(spark, "changing"))
+    table.follow(spark.range(3).union(spark.range(2)), DAY1)
+    assert table.report() == [(DAY1, 3, 0, 3)]
+
+
+def test_days_without_rows_or_changes_are_counted(spark):
+    table = ChangingTable(spark, storage.new_work_dir(spark, "changing"))
+    none, rows = spark.createDataFrame([], "a string"), spark.createDataFrame([(None,), ("",), ("",)], "a string")
+    for day, snapshot in enumerate((none, rows, rows, none), 1):
+        table.follow(snapshot, DAY1.replace(day=day))
+    assert [counts[1:] for counts in table.report()] == [(0, 0, 0), (2, 0, 2), (0, 0, 2), (0, 2, 0)]
+
+
 def test_a_day_shuffles_its_snapshot_once_and_no_stored_rows(spark):
     table = ChangingTable(spark, storage.new_work_dir(spark, "changing"))
     days = [silver_cards(records(spark, [{"id": f"c{i}", "name": str(i % n), "cmc": float(i)} for i in range(50)])) for n in (7, 8, 9)]
